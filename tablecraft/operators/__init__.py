@@ -2,6 +2,7 @@
 
 from tablecraft.operators.cleaning import cast_columns, impute_group_mean, impute_mean, null_profile
 from tablecraft.operators.relational import join_dimension, label_codes, latest_year, top_k
+from tablecraft.operators.sql import run_sql
 
 __all__ = [
     "cast_columns",
@@ -11,5 +12,6 @@ __all__ = [
     "label_codes",
     "latest_year",
     "null_profile",
+    "run_sql",
     "top_k",
 ]
