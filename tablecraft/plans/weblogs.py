@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions import local_timestamp, strict_integer, url_path
 from tablecraft.operators import top_k
+from tablecraft.operators.sessions import session_starts
 from tablecraft.sources import load_table
 
 
@@ -146,6 +147,28 @@ def heavy_hitter_ips_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     return heavy_hitter_ips(load_table(spark, tables_dir, "web_logs"))
 
 
+def ip_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits per known address: requests split into sessions at gaps over ``gap_minutes``.
+
+    One row per session with its first and last request time, requests and
+    distinct URLs. Sessions are found with time-bucketed windows, so one very
+    busy address never lands in a single task.
+    """
+    events = logs.select("ip", local_timestamp("timestamp").alias("ts"), "url").where(
+        F.col("ip").isNotNull() & (F.col("ip") != "-") & F.col("ts").isNotNull()
+    )
+    marked = session_starts(events, "ip", "ts", gap_minutes * 60)
+    return marked.groupBy("ip", "session_start").agg(
+        F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("url").alias("distinct_paths"),
+    )
+
+
+def ip_sessions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ip_sessions(load_table(spark, tables_dir, "web_logs"))
+
+
 # Reference SQL (DuckDB).
 LOG_TS = (
     r"CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?') "
@@ -208,3 +231,17 @@ SELECT ip, count(*) AS request_count, count(*) / (SELECT count(*) FROM web_logs)
 FROM web_logs WHERE ip IS NOT NULL AND ip <> '-'
 GROUP BY ip HAVING count(*) / (SELECT count(*) FROM web_logs) >= 0.01
 """
+
+IP_SESSIONS_SQL = f"""
+WITH t AS (
+  SELECT ip, {LOG_TS} AS ts, url FROM web_logs WHERE ip IS NOT NULL AND ip <> '-'
+), g AS (
+  SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY ip ORDER BY ts) IS NULL
+                   OR ts - lag(ts) OVER (PARTITION BY ip ORDER BY ts) > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS s
+  FROM t WHERE ts IS NOT NULL
+), n AS (
+  SELECT *, sum(s) OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g
+)
+SELECT ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests, count(DISTINCT url) AS distinct_paths
+FROM n GROUP BY ip, sid
+"""

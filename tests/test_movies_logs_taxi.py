@@ -33,3 +33,28 @@ CASES = [
 def test_matches_reference_sql(spark, folder, run, sql, ordered):
     d = tables_dir(folder)
     assert_matches_sql(run(spark, d), d, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ip_sessions_match_reference_sql(spark, folder):
+    d = tables_dir(folder)
+    assert_matches_sql(wl.ip_sessions_from_tables(spark, d), d, wl.IP_SESSIONS_SQL)
+
+
+def test_sessions_cross_bucket_edges(spark):
+    # Made-up requests around hour edges: gaps of 30 minutes exactly, just over, and across midnight.
+    from datetime import datetime as dtm
+
+    from tablecraft.operators.sessions import session_starts
+
+    times = ["2024-01-01 00:50:00", "2024-01-01 01:20:00", "2024-01-01 01:50:01", "2024-01-01 02:10:00",
+             "2024-01-01 23:59:00", "2024-01-02 00:29:00", "2024-01-02 00:29:00", "2024-01-02 05:00:00"]
+    rows = [("a", dtm.fromisoformat(t)) for t in times] + [("b", dtm.fromisoformat(times[0]))]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz")
+    got = sorted((r["k"], str(r["ts"]), str(r["session_start"])) for r in session_starts(df, "k", "ts", 1800).collect())
+    starts = {"2024-01-01 00:50:00": "2024-01-01 00:50:00", "2024-01-01 01:20:00": "2024-01-01 00:50:00",
+              "2024-01-01 01:50:01": "2024-01-01 01:50:01", "2024-01-01 02:10:00": "2024-01-01 01:50:01",
+              "2024-01-01 23:59:00": "2024-01-01 23:59:00", "2024-01-02 00:29:00": "2024-01-01 23:59:00",
+              "2024-01-02 05:00:00": "2024-01-02 05:00:00"}
+    want = sorted([("a", t, starts[t]) for t in times] + [("b", times[0], times[0])])
+    assert got == want
