@@ -1,6 +1,7 @@
 """Column-level helpers: strict text parsing, safe statistics and conditional counts."""
 
 from tablecraft.functions.columns import (
+    approx_distinct,
     count_values,
     finite_float,
     iso_date,
@@ -14,6 +15,7 @@ from tablecraft.functions.columns import (
 )
 
 __all__ = [
+    "approx_distinct",
     "count_values",
     "finite_float",
     "iso_date",

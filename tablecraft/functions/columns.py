@@ -86,6 +86,16 @@ def count_values(c: str | Column, values: dict[str, object]) -> list[Column]:
     return [F.count_if(c == F.lit(v)).alias(name) for name, v in values.items()]
 
 
+def approx_distinct(c: str | Column, lg_k: int = 14) -> Column:
+    """Approximate count of distinct non-NULL values, from a mergeable HLL sketch.
+
+    The sketch keeps exact coupons while a group is small and switches to
+    ``2**lg_k`` registers (about ``1.04 / 2**(lg_k/2)`` relative error, 0.8%
+    for the default) as it grows, so memory per group stays bounded.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_col(c), lg_k))
+
+
 def url_path(c: str | Column) -> Column:
     """The URL up to, not including, the first ``?``."""
     return F.substring_index(_col(c), "?", 1)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.functions import count_values, safe_corr
+from tablecraft.functions import approx_distinct, count_values, safe_corr
 from tablecraft.operators import join_dimension, null_profile, top_k
 from tablecraft.sources import load_table
 
@@ -485,11 +485,11 @@ def approx_delay_quantiles_from_tables(spark: SparkSession, tables_dir: str) ->
     return approx_delay_quantiles(load_table(spark, tables_dir, "flights"))
 
 
-def approx_tails_per_airline(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and the approximate number of distinct tail numbers per carrier code (HyperLogLog++)."""
+def approx_tails_per_airline(flights: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Rows and the approximate number of distinct tail numbers per carrier code (HLL sketch)."""
     return flights.groupBy("AIRLINE").agg(
         F.count(F.lit(1)).alias("flights"),
-        F.approx_count_distinct("TAIL_NUMBER", rsd).alias("approx_tails"),
+        approx_distinct("TAIL_NUMBER", lg_k).alias("approx_tails"),
     )
 
 

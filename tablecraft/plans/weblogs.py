@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.functions import local_timestamp, strict_integer, url_path
+from tablecraft.functions import approx_distinct, local_timestamp, strict_integer, url_path
 from tablecraft.operators import top_k
 from tablecraft.operators.sessions import session_starts
 from tablecraft.sources import load_table
@@ -102,11 +102,11 @@ def distinct_ips_per_day_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return distinct_ips_per_day(load_table(spark, tables_dir, "web_logs"))
 
 
-def approx_distinct_ips_per_day(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Requests and approximately counted distinct known addresses per day (HyperLogLog++)."""
+def approx_distinct_ips_per_day(logs: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Requests and approximately counted distinct known addresses per day (HLL sketch)."""
     dated = logs.select(request_date().alias("date"), known_ip().alias("ip")).where(F.col("date").isNotNull())
     return dated.groupBy("date").agg(
-        F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("ip", rsd).alias("approx_ips")
+        F.count(F.lit(1)).alias("requests"), approx_distinct("ip", lg_k).alias("approx_ips")
     )
 
 
