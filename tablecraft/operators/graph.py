@@ -31,30 +31,37 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     ``src``, ``dst`` and ``hops`` for each reachable ordered pair with
     ``src != dst``. It is a breadth-first search from all sources at once:
     each round extends the newest frontier by one edge and drops pairs that
-    were already reached.
+    were already reached. Every round writes only its new pairs; the pairs
+    reached so far are the union of those written tables.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    e = _cut(e)
+    e = _cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     step = e.select(F.col("src").alias("via"), F.col("dst").alias("next"))
-    frontier = _cut(e.select("src", "dst", F.lit(1).alias("hops")))
-    reached = frontier
+    frontier = e.select("src", "dst", F.lit(1).alias("hops"))
+    rounds = [frontier]
     hops = 1
     while hops < max_rounds:
         hops += 1
+        reached = _union(rounds).select("src", "dst")
         grown = (
             frontier.join(step, frontier["dst"] == step["via"])
             .select("src", F.col("next").alias("dst"))
             .where(F.col("src") != F.col("dst"))
             .distinct()
         )
-        fresh = grown.join(reached.select("src", "dst"), ["src", "dst"], "left_anti")
-        fresh = _cut(fresh.withColumn("hops", F.lit(hops)))
+        fresh = _cut(grown.join(reached, ["src", "dst"], "left_anti").withColumn("hops", F.lit(hops)))
         if fresh.isEmpty():
             break
-        reached = _cut(reached.unionByName(fresh))
+        rounds.append(fresh)
         frontier = fresh
-    return reached
+    return _union(rounds)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def pagerank(
@@ -152,29 +159,30 @@ def bipartite_distances(
 
     ``memberships`` has ``node`` and ``group``; ``source`` is a one-row
     DataFrame with column ``node``. Returns ``node`` and ``degree`` (0 for the
-    source). Each round expands the frontier's groups that were never expanded
-    before and keeps the nodes not reached yet.
+    source). Each round expands only the frontier's groups that were never
+    expanded before and keeps the nodes not reached yet; rounds write only
+    their new rows.
     """
     ensure_checkpoint_dir(memberships.sparkSession)
     m = _cut(memberships.select("node", "group").distinct())
     frontier = _cut(source.select("node").distinct())
-    reached = _cut(frontier.withColumn("degree", F.lit(0)))
-    seen_groups = None
+    reached = [frontier.withColumn("degree", F.lit(0))]
+    seen_groups: list[DataFrame] = []
     degree = 0
     while degree < max_rounds:
         groups = m.join(frontier, ["node"], "left_semi").select("group").distinct()
-        if seen_groups is not None:
-            groups = groups.join(seen_groups, ["group"], "left_anti")
+        if seen_groups:
+            groups = groups.join(_union(seen_groups), ["group"], "left_anti")
         groups = _cut(groups)
         nodes = m.join(groups, ["group"], "left_semi").select("node").distinct()
-        fresh = _cut(nodes.join(reached, ["node"], "left_anti"))
+        fresh = _cut(nodes.join(_union(reached).select("node"), ["node"], "left_anti"))
         if fresh.isEmpty():
             break
         degree += 1
-        reached = _cut(reached.unionByName(fresh.withColumn("degree", F.lit(degree))))
-        seen_groups = groups if seen_groups is None else _cut(seen_groups.unionByName(groups))
+        reached.append(fresh.withColumn("degree", F.lit(degree)))
+        seen_groups.append(groups)
         frontier = fresh
-    return reached
+    return _union(reached)
 
 
 def shared_group_pairs(memberships: DataFrame, min_shared: int = 2, max_group_size: int = 1000) -> DataFrame:

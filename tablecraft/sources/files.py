@@ -41,7 +41,6 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
 
