@@ -37,8 +37,10 @@ PAYMENT_CODES = [
 
 
 def code_table(spark: SparkSession, rows: list[tuple[int, str]], id_type: str = "bigint") -> DataFrame:
-    """An ``(id, name)`` table from literal rows, marked for broadcast."""
-    df = spark.createDataFrame(rows, "id bigint, name string")
-    if id_type != "bigint":
-        df = df.select(F.col("id").cast(id_type).alias("id"), "name")
-    return F.broadcast(df)
+    """An ``(id, name)`` table from literal rows, marked for broadcast.
+
+    The rows are literals in the plan, which Spark folds into a local table,
+    so no Python data source takes part in the query.
+    """
+    literal = F.array(*[F.struct(F.lit(i).cast(id_type).alias("id"), F.lit(n).alias("name")) for i, n in rows])
+    return F.broadcast(spark.range(1).select(F.inline(literal)))
