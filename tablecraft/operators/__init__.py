@@ -1,11 +1,12 @@
 """Reusable DataFrame operators built from Spark's relational primitives."""
 
 from tablecraft.operators.cleaning import cast_columns, impute_group_mean, impute_mean, null_profile
-from tablecraft.operators.relational import join_dimension, label_codes, latest_year, top_k
+from tablecraft.operators.relational import count_by, join_dimension, label_codes, latest_year, top_k
 from tablecraft.operators.sql import run_sql
 
 __all__ = [
     "cast_columns",
+    "count_by",
     "impute_group_mean",
     "impute_mean",
     "join_dimension",

@@ -18,6 +18,12 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+def count_by(df: DataFrame, keys: Sequence[str], of: str | None = None, name: str = "count") -> DataFrame:
+    """Rows per group, or with ``of`` the non-NULL values of that column per group."""
+    counted = F.count(F.lit(1)) if of is None else F.count(of)
+    return df.groupBy(*keys).agg(counted.alias(name))
+
+
 def latest_year(df: DataFrame, date_col: str) -> DataFrame:
     """Rows in the calendar year of the table's greatest date (not the clock, not 365 days).
 

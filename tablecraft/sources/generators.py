@@ -1,0 +1,63 @@
+"""Synthetic access logs for load tests.
+
+Rows come from ``spark.range`` and every field is drawn from a hash of the
+seed, the field name and the row id, so the output is the same whatever the
+number of partitions or executors, and generation scales out like any scan.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# HTTP methods and status codes the generator draws from, equally likely.
+METHODS = ["GET", "POST", "PUT", "DELETE"]
+STATUS_CODES = ["200", "301", "404", "500"]
+# Path segments for generated URLs.
+PATH_WORDS = ["app", "blog", "cart", "category", "docs", "explore", "help", "list", "login", "main",
+              "posts", "search", "static", "tag", "tags", "wp-content"]
+MIN_SIZE, MAX_SIZE = 100, 10_000
+
+
+def _draw(seed: int, field: str, modulus: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(field), F.col("id")), F.lit(modulus))
+
+
+def _pick(seed: int, field: str, values: list[str]) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (_draw(seed, field, len(values)) + 1).cast("int"))
+
+
+def generate_web_logs(
+    spark: SparkSession,
+    n: int,
+    seed: int = 0,
+    start: dt.datetime = dt.datetime(2024, 1, 1),
+    end: dt.datetime = dt.datetime(2025, 1, 1),
+    partitions: int | None = None,
+) -> DataFrame:
+    """``n`` access log rows as text, shaped like the web log table.
+
+    ``ip`` is an IPv4 address, ``timestamp`` a time in ``[start, end)`` as
+    ``YYYY-MM-DDTHH:MM:SS``, ``method`` and ``response_code`` one of four
+    values, ``url`` a path of one to three segments, ``response_size`` a whole
+    number of bytes from 100 to 10,000.
+    """
+    span = int((end - start).total_seconds())
+    base = spark.range(0, n, 1, partitions) if partitions else spark.range(n)
+    octets = [_draw(seed, f"ip{i}", 256).cast("string") for i in range(4)]
+    seconds = _draw(seed, "timestamp", span)
+    ts = F.timestamp_add("SECOND", seconds, F.lit(start).cast("timestamp_ntz"))
+    segments = [_pick(seed, f"path{i}", PATH_WORDS) for i in range(3)]
+    depth = _draw(seed, "depth", 3) + 1
+    path = F.concat(F.lit("/"), F.array_join(F.slice(F.array(*segments), 1, depth.cast("int")), "/"))
+    size = _draw(seed, "size", MAX_SIZE - MIN_SIZE + 1) + MIN_SIZE
+    return base.select(
+        F.concat_ws(".", *octets).alias("ip"),
+        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"),
+        _pick(seed, "method", METHODS).alias("method"),
+        path.alias("url"),
+        _pick(seed, "status", STATUS_CODES).alias("response_code"),
+        size.cast("string").alias("response_size"),
+    )

@@ -11,11 +11,12 @@ from tablecraft.streaming.reports import (
     deduplicated_messages,
     payment_report,
     payment_report_messages,
+    running_daily_count,
     status_counts,
     vendor_daily_revenue,
     zone_hourly_watermarked,
 )
-from tablecraft.streaming.sinks import archive_batches, read_archive, start_stream
+from tablecraft.streaming.sinks import archive_batches, read_archive, start_stream, write_console_stream
 
 __all__ = [
     "archive_batches",
@@ -26,8 +27,10 @@ __all__ = [
     "payment_report",
     "payment_report_messages",
     "read_archive",
+    "running_daily_count",
     "start_stream",
     "status_counts",
     "vendor_daily_revenue",
+    "write_console_stream",
     "zone_hourly_watermarked",
 ]

@@ -20,6 +20,11 @@ from tablecraft.sources import PAYMENT_CODES, code_table
 from tablecraft.streaming.messages import decode_messages
 
 
+def running_daily_count(rows: DataFrame, keys: list[str], time_col: str) -> DataFrame:
+    """Rows per key and calendar day of ``time_col``; in a stream, a running total kept in state."""
+    return rows.groupBy(*keys, F.to_date(time_col).alias("dt")).agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def payment_report(spark: SparkSession, decoded: DataFrame, ordered: bool = True) -> DataFrame:
     """Messages per payment type name and pickup day, as ``name, cnt, dt``.
 
@@ -27,9 +32,7 @@ def payment_report(spark: SparkSession, decoded: DataFrame, ordered: bool = True
     then joined to the broadcast code table, so NULL or unknown payment types
     drop out. ``ordered`` sorts by name and day (complete mode only).
     """
-    counts = decoded.groupBy("payment_type", F.to_date("tpep_pickup_datetime").alias("dt")).agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
+    counts = running_daily_count(decoded, ["payment_type"], "tpep_pickup_datetime")
     named = label_codes(counts, [("payment_type", code_table(spark, PAYMENT_CODES, "int"), "name")])
     out = named.select("name", "cnt", "dt")
     return out.orderBy(F.asc("name"), F.asc_nulls_first("dt")) if ordered else out

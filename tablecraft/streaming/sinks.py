@@ -28,6 +28,11 @@ def start_stream(
     return writer.start()
 
 
+def write_console_stream(df: DataFrame, mode: str = "complete") -> DataStreamWriter:
+    """A writer that prints the running result after each batch, values untruncated."""
+    return df.writeStream.format("console").outputMode(mode).option("truncate", False).option("numRows", 2**31 - 1)
+
+
 def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
