@@ -1,8 +1,10 @@
 """Learned models: the chance of a late departure and the tip of a taxi trip.
 
 Both are Spark ML pipelines: categorical columns are indexed and one-hot
-encoded, numeric columns assembled, and the model fitted on executors
-(L-BFGS logistic regression; gradient-boosted trees). Training rows are
+encoded, numeric columns assembled, and the model fitted on executors: an
+L-BFGS logistic regression for delays, and for tips a linear regression whose
+amount features interact with the payment type and rate code, solved from
+the normal equations in a single pass over the rows. Training rows are
 persisted in memory and on disk for the iterations and released afterwards.
 Evaluation is on a later, unseen period. The fitted pipeline is saved when a
 path is given, so it can score new rows with ``PipelineModel.load``.
@@ -16,8 +18,8 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import Imputer, Interaction, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ TIP_NUMBERS = (
     "pickup_hour",
     "pickup_weekday",
 )
+# Amounts whose effect on the tip depends on how the trip is paid and rated.
+TIP_AMOUNTS = ("fare_amount", "extra", "tolls_amount", "trip_distance")
 TIP_TEST_START = dt.datetime(2020, 4, 24)
 TIP_TEST_END = dt.datetime(2020, 5, 1)
 
@@ -74,7 +78,7 @@ def delay_pipeline() -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in DELAY_CATEGORIES] + ["log_distance"], outputCol="features"
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-3)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3)
     return Pipeline(stages=[*_categorical(DELAY_CATEGORIES), assembler, model])
 
 
@@ -125,11 +129,17 @@ def tip_rows(trips: DataFrame) -> DataFrame:
 
 def tip_pipeline() -> Pipeline:
     imputer = Imputer(inputCols=list(TIP_NUMBERS), outputCols=[f"{c}_f" for c in TIP_NUMBERS], strategy="median")
+    amounts = VectorAssembler(inputCols=[f"{c}_f" for c in TIP_AMOUNTS], outputCol="amounts")
+    by_payment = Interaction(inputCols=["payment_type_vec", "amounts"], outputCol="payment_x_amounts")
+    by_rate = Interaction(inputCols=["ratecode_id_vec", "amounts"], outputCol="rate_x_amounts")
     assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in TIP_CATEGORIES] + [f"{c}_f" for c in TIP_NUMBERS], outputCol="features"
+        inputCols=[f"{c}_vec" for c in TIP_CATEGORIES]
+        + [f"{c}_f" for c in TIP_NUMBERS]
+        + ["payment_x_amounts", "rate_x_amounts"],
+        outputCol="features",
     )
-    model = GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=17)
-    return Pipeline(stages=[*_categorical(TIP_CATEGORIES), imputer, assembler, model])
+    model = LinearRegression(featuresCol="features", labelCol="label", solver="normal", regParam=1e-6)
+    return Pipeline(stages=[*_categorical(TIP_CATEGORIES), imputer, amounts, by_payment, by_rate, assembler, model])
 
 
 def tip_model(trips: DataFrame, model_path: str | None = None) -> DataFrame:
