@@ -148,7 +148,7 @@ def country_decade_output_from_tables(spark: SparkSession, tables_dir: str) -> D
     return country_decade_output(load_table(spark, tables_dir, "books"), load_table(spark, tables_dir, "authors"))
 
 
-# Reference SQL: typed and joined books, shared by the queries below.
+# The same answers in DuckDB SQL, for the tests: typed and joined books, shared below.
 BOOKS_TYPED_CTE = r"""
 tb AS (
   SELECT book_id, title, author_id, genre,

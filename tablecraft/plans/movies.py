@@ -127,7 +127,7 @@ def actor_filmography_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-# Reference SQL (DuckDB).
+# The same answers in DuckDB SQL, for the tests.
 TOP_GENRES_BY_MOVIES_SQL = TOP_GENRES_QUERY
 
 BUSIEST_ACTOR_SQL = """

@@ -100,7 +100,7 @@ def costar_pairs_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return costar_pairs(load_table(spark, tables_dir, "movie_actors"))
 
 
-# Reference SQL (DuckDB) where plain SQL states the answer.
+# The same answer in DuckDB SQL, for the tests, where plain SQL states it.
 COSTAR_PAIRS_SQL = """
 WITH c AS (SELECT DISTINCT movie_id, actor_id FROM movie_actors)
 SELECT a.actor_id AS actor_a, b.actor_id AS actor_b, count(*) AS shared_movies

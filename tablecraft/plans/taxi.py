@@ -155,7 +155,7 @@ def approx_trip_distance_quantiles_from_tables(spark: SparkSession, tables_dir:
     return approx_trip_distance_quantiles(load_table(spark, tables_dir, "trips"))
 
 
-# Reference SQL (DuckDB). The code tables are inlined as VALUES lists.
+# The same answers in DuckDB SQL, for the tests. The code tables are inlined as VALUES lists.
 PAYMENT_VALUES = "(VALUES " + ", ".join(f"({i}, '{n}')" for i, n in PAYMENT_CODES) + ") AS p(id, name)"
 RATE_VALUES = "(VALUES " + ", ".join(f"({i}, '{n}')" for i, n in RATE_CODES) + ") AS r(id, name)"
 VENDOR_VALUES = "(VALUES " + ", ".join(f"('{i}', '{n}')" for i, n in VENDOR_CODES) + ") AS v(id, name)"

@@ -139,7 +139,7 @@ def approx_station_temperature_median_from_tables(spark: SparkSession, tables_di
     return approx_station_temperature_median(load_table(spark, tables_dir, "weather"))
 
 
-# Reference SQL: typed readings, shared by the queries below.
+# The same answers in DuckDB SQL, for the tests: typed readings, shared by the statements below.
 WEATHER_TYPED_CTE = r"""
 typed AS (
   SELECT station_id,

@@ -169,7 +169,7 @@ def ip_sessions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ip_sessions(load_table(spark, tables_dir, "web_logs"))
 
 
-# Reference SQL (DuckDB).
+# The same answers in DuckDB SQL, for the tests.
 LOG_TS = (
     r"CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?') "
     r"THEN TRY_CAST(timestamp AS TIMESTAMP) END"

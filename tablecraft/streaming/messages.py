@@ -82,7 +82,7 @@ def publish_trips_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     return encode_trips(load_table(spark, tables_dir, "trips"))
 
 
-# Reference SQL (DuckDB): decoded topic messages, one row per message.
+# The same decoding in DuckDB SQL, for the tests: one row per message.
 _TS = (
     r"CASE WHEN regexp_full_match({t}, '\d{{4}}-\d{{2}}-\d{{2}}[ T]\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?Z?') "
     r"THEN TRY_CAST(replace(regexp_replace({t}, 'Z$', ''), 'T', ' ') AS TIMESTAMP) END"

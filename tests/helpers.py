@@ -1,4 +1,4 @@
-"""Shared test helpers: table folders, DuckDB reference runs and result comparison."""
+"""Shared test helpers: table folders, DuckDB runs and result comparison."""
 
 from __future__ import annotations
 

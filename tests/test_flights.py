@@ -22,6 +22,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("run,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_flights_match_reference_sql(spark, folder, run, sql, ordered):
+def test_flights_match_duckdb_sql(spark, folder, run, sql, ordered):
     d = tables_dir(folder)
     assert_matches_sql(run(spark, d), d, sql, ordered=ordered)

@@ -30,13 +30,13 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("run,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, run, sql, ordered):
+def test_matches_duckdb_sql(spark, folder, run, sql, ordered):
     d = tables_dir(folder)
     assert_matches_sql(run(spark, d), d, sql, ordered=ordered)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_ip_sessions_match_reference_sql(spark, folder):
+def test_ip_sessions_match_duckdb_sql(spark, folder):
     d = tables_dir(folder)
     assert_matches_sql(wl.ip_sessions_from_tables(spark, d), d, wl.IP_SESSIONS_SQL)
 

@@ -127,7 +127,7 @@ def test_actor_separation_equals_breadth_first_search(spark, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_costar_pairs_match_reference_sql(spark, folder):
+def test_costar_pairs_match_duckdb_sql(spark, folder):
     d = tables_dir(folder)
     assert_matches_sql(nw.costar_pairs_from_tables(spark, d), d, nw.COSTAR_PAIRS_SQL)
 

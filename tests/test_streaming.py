@@ -37,7 +37,7 @@ def _drain(result, mode, checkpoint):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_decode_matches_reference_sql(spark, folder):
+def test_decode_matches_duckdb_sql(spark, folder):
     d = tables_dir(folder)
     decoded = decode_trip_messages(load_table(spark, d, "trip_messages"))
     assert_matches_sql(decoded, d, DECODE_TRIP_MESSAGES_SQL)
