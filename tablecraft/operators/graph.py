@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.session import ensure_checkpoint_dir, scratch_path
+from tablecraft.session import checkpoint_root, scratch_path
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     were already reached. Every round writes only its new pairs; the pairs
     reached so far are the union of those written tables.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    checkpoint_root(edges.sparkSession)
     e = _cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     step = e.select(F.col("src").alias("via"), F.col("dst").alias("next"))
     frontier = e.select("src", "dst", F.lit(1).alias("hops"))
@@ -80,7 +80,7 @@ def pagerank(
     ``tol``. Returns ``node`` and ``rank``, which sum to 1.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    checkpoint_root(spark)
     nodes = _cut(nodes.select("node").distinct())
     n = nodes.count()
     if n == 0:
@@ -130,7 +130,7 @@ def connected_components(memberships: DataFrame, max_rounds: int = 10_000) -> Da
     component, so the fixed point is the component minimum. Aggregates
     combine map-side, so a node in very many groups is not a hot spot.
     """
-    ensure_checkpoint_dir(memberships.sparkSession)
+    checkpoint_root(memberships.sparkSession)
     m = _cut(memberships.select("node", "group").distinct())
     labels = _cut(m.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
@@ -163,7 +163,7 @@ def bipartite_distances(
     expanded before and keeps the nodes not reached yet; rounds write only
     their new rows.
     """
-    ensure_checkpoint_dir(memberships.sparkSession)
+    checkpoint_root(memberships.sparkSession)
     m = _cut(memberships.select("node", "group").distinct())
     frontier = _cut(source.select("node").distinct())
     reached = [frontier.withColumn("degree", F.lit(0))]
@@ -200,7 +200,7 @@ def shared_group_pairs(memberships: DataFrame, min_shared: int = 2, max_group_si
       is found from the memberships of a node in pairs of large groups, and
       every pair emitted there belongs to the result.
     """
-    ensure_checkpoint_dir(memberships.sparkSession)
+    checkpoint_root(memberships.sparkSession)
     m = _cut(memberships.select("node", "group").where(F.col("node").isNotNull()).distinct())
     sizes = m.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
     sized = m.join(sizes, ["group"])

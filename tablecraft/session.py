@@ -22,14 +22,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` use the session's checkpoint folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint folder, unique to this call."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"

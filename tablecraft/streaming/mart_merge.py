@@ -20,10 +20,10 @@ to the trips it summarises.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.utils import AnalysisException
 
 MART_KEYS = ("dt", "vendor_id", "payment_type", "ratecode_id")
 STORED_SCHEMA = (
