@@ -69,52 +69,74 @@ def pagerank(
     nodes: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-12,
-    max_rounds: int = 1000,
+    max_rounds: int = 2000,
+    steps_per_write: int = 10,
 ) -> DataFrame:
     """PageRank of a weighted directed graph, by power iteration to a fixed point.
 
     ``edges`` has ``src``, ``dst`` and ``weight``; ``nodes`` has ``node``.
     A node whose out-weight is 0 is dangling and spreads its rank evenly over
-    all nodes. After each power step the ranks are written out together with
-    each node's change; iteration stops when the L1 change falls below
-    ``tol``. Returns ``node`` and ``rank``, which sum to 1.
+    all nodes. Returns ``node`` and ``rank``, which sum to 1.
+
+    Dangling rank travels through one extra sink node (a NULL id): dangling
+    nodes send it their whole rank, and the sink sends ``1/N`` of its rank to
+    every node over ``N`` ordinary edges. A power step is then one join and
+    one aggregate over the previous step alone, so ``steps_per_write`` steps
+    are planned as one job before the ranks are written out. Iteration stops
+    when the L1 distance between two written rank vectors falls below ``tol``.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    nodes = _cut(nodes.select("node").distinct())
+    nodes = _cut(nodes.select("node").where(F.col("node").isNotNull()).distinct())
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     w = edges.where(F.col("weight") > 0).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     out_w = w.groupBy("src").agg(F.sum("weight").alias("out_w"))
+    dangling = nodes.join(out_w, nodes["node"] == out_w["src"], "left_anti")
+    sink = F.lit(None).cast(nodes.schema["node"].dataType)
     trans = _cut(
-        w.join(out_w, ["src"]).select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+        w.join(out_w, ["src"])
+        .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+        .unionByName(dangling.select(F.col("node").alias("src"), sink.alias("dst"), F.lit(1.0).alias("p")))
+        .unionByName(nodes.select(sink.alias("src"), F.col("node").alias("dst"), F.lit(1.0 / n).alias("p")))
     )
-    dangling = _cut(nodes.join(out_w, nodes["node"] == out_w["src"], "left_anti"))
+    every = _cut(nodes.unionByName(spark.range(1).select(sink.alias("node"))))
     base = (1.0 - damping) / n
 
     def step(ranks: DataFrame) -> DataFrame:
-        dangling_mass = ranks.join(dangling, ["node"]).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         flow = (
-            ranks.join(trans, ranks["node"] == trans["src"])
+            ranks.join(trans, ranks["node"].eqNullSafe(trans["src"]))
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        return nodes.join(flow, nodes["node"] == flow["dst"], "left").select(
-            "node",
-            (F.lit(base) + damping * (F.coalesce(F.col("inflow"), F.lit(0.0)) + dangling_mass / n)).alias("rank"),
+        inflow = F.coalesce(F.col("inflow"), F.lit(0.0))
+        return every.join(flow, every["node"].eqNullSafe(flow["dst"]), "left").select(
+            "node", F.when(F.col("node").isNull(), inflow).otherwise(F.lit(base) + damping * inflow).alias("rank")
         )
 
-    ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
-    for _ in range(max_rounds):
-        new = step(ranks).alias("a").join(ranks.alias("b"), "node")
-        change_per_node = F.abs(F.col("a.rank") - F.col("b.rank")).alias("d")
-        new = _cut(new.select("node", F.col("a.rank").alias("rank"), change_per_node))
-        change = new.agg(F.sum("d")).first()[0]
-        ranks = new.select("node", "rank")
+    start = nodes.withColumn("rank", F.lit(1.0 / n)).unionByName(
+        dangling.agg((F.count(F.lit(1)) / n).alias("rank")).select(sink.alias("node"), "rank")
+    )
+    ranks = _cut(start)
+    done = 0
+    while done < max_rounds:
+        new = ranks
+        for _ in range(steps_per_write):
+            new = step(new)
+        new = _cut(new)
+        done += steps_per_write
+        change = (
+            new.alias("a")
+            .join(ranks.alias("b"), F.col("a.node").eqNullSafe(F.col("b.node")))
+            .where(F.col("a.node").isNotNull())
+            .select(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))))
+            .first()[0]
+        )
+        ranks = new
         if change is not None and change < tol:
             break
-    return ranks
+    return ranks.where(F.col("node").isNotNull())
 
 
 def connected_components(memberships: DataFrame, max_rounds: int = 10_000) -> DataFrame:
