@@ -19,16 +19,17 @@ def _gap_exceeds(earlier: str | Column, later: str | Column, gap_seconds: int) -
     return F.timestamp_diff("MICROSECOND", earlier, later) > gap_seconds * 1_000_000
 
 
-def session_starts(events: DataFrame, key: str, ts: str, gap_seconds: int, bucket_hours: int = 1) -> DataFrame:
+def session_starts(events: DataFrame, key: str, ts: str, gap_seconds: int, bucket_minutes: int = 60) -> DataFrame:
     """``events`` with a ``session_start`` column: the time of the first event of its session.
 
     A session starts at a key's first event and again at each event more than
     ``gap_seconds`` after the previous one; a gap of exactly ``gap_seconds``
-    continues it. Windows cover ``bucket_hours`` of wall-clock time, counted
-    from the date and hour of ``ts`` so that no time zone is involved.
+    continues it. Windows cover ``bucket_minutes`` of wall-clock time, counted
+    from the date, hour and minute of ``ts`` so that no time zone is involved;
+    smaller buckets bound the rows of a burst from one key per task.
     """
-    hours = F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)
-    rows = events.withColumn("__bucket", F.floor(hours / bucket_hours))
+    minutes = (F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    rows = events.withColumn("__bucket", F.floor(minutes / bucket_minutes))
     in_bucket = Window.partitionBy(key, "__bucket").orderBy(ts)
     rows = rows.withColumn("__prev", F.lag(ts).over(in_bucket))
     rows = rows.withColumn(

@@ -147,7 +147,7 @@ def heavy_hitter_ips_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     return heavy_hitter_ips(load_table(spark, tables_dir, "web_logs"))
 
 
-def ip_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def ip_sessions(logs: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
     """Visits per known address: requests split into sessions at gaps over ``gap_minutes``.
 
     One row per session with its first and last request time, requests and
@@ -157,7 +157,7 @@ def ip_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     events = logs.select("ip", local_timestamp("timestamp").alias("ts"), "url").where(
         F.col("ip").isNotNull() & (F.col("ip") != "-") & F.col("ts").isNotNull()
     )
-    marked = session_starts(events, "ip", "ts", gap_minutes * 60)
+    marked = session_starts(events, "ip", "ts", gap_minutes * 60, bucket_minutes)
     return marked.groupBy("ip", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("requests"),

@@ -41,6 +41,15 @@ def test_ip_sessions_match_duckdb_sql(spark, folder):
     assert_matches_sql(wl.ip_sessions_from_tables(spark, d), d, wl.IP_SESSIONS_SQL)
 
 
+def test_ip_sessions_do_not_depend_on_bucket_width(spark):
+    from tablecraft.sources import load_table
+
+    d = tables_dir("odd")
+    logs = load_table(spark, d, "web_logs")
+    for width in (5, 180):
+        assert_matches_sql(wl.ip_sessions(logs, bucket_minutes=width), d, wl.IP_SESSIONS_SQL)
+
+
 def test_sessions_cross_bucket_edges(spark):
     # Made-up requests around hour edges: gaps of 30 minutes exactly, just over, and across midnight.
     from datetime import datetime as dtm
@@ -52,6 +61,9 @@ def test_sessions_cross_bucket_edges(spark):
     rows = [("a", dtm.fromisoformat(t)) for t in times] + [("b", dtm.fromisoformat(times[0]))]
     df = spark.createDataFrame(rows, "k string, ts timestamp_ntz")
     got = sorted((r["k"], str(r["ts"]), str(r["session_start"])) for r in session_starts(df, "k", "ts", 1800).collect())
+    for width in (1, 7, 1440):
+        other = session_starts(df, "k", "ts", 1800, bucket_minutes=width).collect()
+        assert sorted((r["k"], str(r["ts"]), str(r["session_start"])) for r in other) == got
     starts = {"2024-01-01 00:50:00": "2024-01-01 00:50:00", "2024-01-01 01:20:00": "2024-01-01 00:50:00",
               "2024-01-01 01:50:01": "2024-01-01 01:50:01", "2024-01-01 02:10:00": "2024-01-01 01:50:01",
               "2024-01-01 23:59:00": "2024-01-01 23:59:00", "2024-01-02 00:29:00": "2024-01-01 23:59:00",
