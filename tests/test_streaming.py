@@ -157,3 +157,61 @@ def test_mart_merge_is_idempotent(spark, scratch):
     assert same_multiset(spark_rows(got), spark_rows(want))
     keys = got.groupBy("dt", "vendor_id", "payment_type", "ratecode_id").count()
     assert keys.where(F.col("count") > 1).isEmpty()
+
+
+def _two_part_run(spark, table, job, mode, scratch):
+    """Run ``job`` over two deliveries of ``table`` with a restart in between; return the final result."""
+    first, second = table.randomSplit([0.5, 0.5], seed=5)
+    src, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "ckpt")
+    _stage(first, os.path.join(src, "part=1"), 2)
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    _drain(job(stream), mode, ckpt)
+    _stage(second, os.path.join(src, "part=2"), 2)
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    return _drain(job(stream), mode, ckpt)
+
+
+def test_dedup_resumes_without_emitting_twice(spark, scratch):
+    messages = load_table(spark, tables_dir("odd"), "trip_messages")
+    got = _two_part_run(spark, messages, deduplicated_messages, "complete", scratch)
+    assert same_multiset(spark_rows(got), spark_rows(deduplicated_messages(messages)))
+    assert got.groupBy("msg_offset").count().where("count > 1").isEmpty()
+
+
+def test_status_counts_resume_losing_and_doubling_nothing(spark, scratch):
+    logs = load_table(spark, tables_dir("odd"), "web_logs")
+    got = _two_part_run(spark, logs, status_counts, "complete", scratch)
+    assert same_multiset(spark_rows(got), spark_rows(status_counts(logs)))
+
+
+def test_zone_hours_close_after_the_allowance(spark, scratch):
+    from datetime import datetime as dtm
+
+    from tablecraft.sources.schemas import TRIP_SCHEMA
+    from tablecraft.streaming import zone_hourly_watermarked
+
+    trips = load_table(spark, tables_dir("odd"), "trips").where(
+        (F.col("tpep_pickup_datetime") >= dtm(2020, 4, 1)) & (F.col("tpep_pickup_datetime") < dtm(2020, 4, 3))
+    )
+    src, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "ckpt")
+    ordered = trips.repartitionByRange(4, "tpep_pickup_datetime").sortWithinPartitions("tpep_pickup_datetime")
+    ordered.write.parquet(os.path.join(src, "part=1"))
+    # A made-up trip far past the allowance for its hour, delivered last.
+    late = spark.createDataFrame([("1", dtm(2020, 4, 1, 0, 5), dtm(2020, 4, 1, 0, 20)) + (None,) * 15],
+                                 TRIP_SCHEMA)
+    late = late.withColumn("pulocation_id", F.lit(999))
+    late.write.parquet(os.path.join(src, "part=2"))
+    stream = spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    got = _drain(zone_hourly_watermarked(stream, "30 minutes"), "append", ckpt)
+    rows = {(r["hour_start"], r["pulocation_id"]): r["trips"] for r in got.collect()}
+    assert rows and (dtm(2020, 4, 1, 0, 0), 999) not in rows
+    want = (
+        trips.groupBy(F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz").alias("h"), "pulocation_id")
+        .count()
+        .collect()
+    )
+    want = {(r["h"], r["pulocation_id"]): r["count"] for r in want}
+    for key, n in rows.items():
+        assert want[key] == n
+    last_emitted = max(h for h, _ in rows)
+    assert last_emitted < max(h for h, _ in want)
