@@ -13,9 +13,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.functions import strict_integer
 from tablecraft.jobs import reports
-from tablecraft.plans import flights, taxi
-from tablecraft.sources import TRIP_SCHEMA, read_csv_typed, read_parquet, write_csv, write_parquet
+from tablecraft.plans import books, flights, models, taxi
+from tablecraft.sources import TRIP_SCHEMA, read_csv, read_csv_typed, read_parquet, write_csv, write_parquet
 from tablecraft.sources.jdbc import write_jdbc
 from tablecraft.sources.kafka import read_kafka_stream, write_kafka, write_kafka_stream
 from tablecraft.streaming import (
@@ -85,6 +86,18 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("airlines")
     p.add_argument("output")
 
+    p = sub.add_parser("books-with-authors", help="type the book and author CSV files, join them and write the result")
+    p.add_argument("books_csv")
+    p.add_argument("authors_csv")
+    p.add_argument("output")
+
+    p = sub.add_parser("delay-model", help="fit the late-departure model, save it and print its evaluation")
+    p.add_argument("flights")
+    p.add_argument("model_path")
+    p = sub.add_parser("tip-model", help="fit the tip model, save it and print its evaluation")
+    p.add_argument("trips")
+    p.add_argument("model_path")
+
     p = sub.add_parser("weather-report", help="print the weather job's null profile and analyses")
     p.add_argument("weather_csv")
     p = sub.add_parser("books-report", help="print the books job's four analyses")
@@ -150,6 +163,14 @@ def main(argv: list[str]) -> int:
     elif a.job == "airline-scorecard":
         df = flights.airline_scorecard(read_parquet(spark, a.flights), read_parquet(spark, a.airlines))
         _write_and_print(spark, df, a.output)
+    elif a.job == "books-with-authors":
+        b = read_csv(spark, a.books_csv).withColumns({c: strict_integer(c) for c in ("book_id", "author_id")})
+        au = read_csv(spark, a.authors_csv).withColumn("author_id", strict_integer("author_id"))
+        _write_and_print(spark, books.books_with_authors(b, au), a.output, show=False)
+    elif a.job == "delay-model":
+        reports.show_all(models.delay_model(read_parquet(spark, a.flights), a.model_path))
+    elif a.job == "tip-model":
+        reports.show_all(models.tip_model(read_parquet(spark, a.trips), a.model_path))
     elif a.job == "weather-report":
         reports.print_report(reports.weather_report(spark, a.weather_csv))
     elif a.job == "books-report":

@@ -54,10 +54,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = False) -> None:
-    """Write CSV, by default without a header line, timestamps to the microsecond."""
+    """Write CSV, by default without a header line, timestamps to the microsecond.
+
+    Text is written exactly: leading and trailing blanks are kept (Spark's CSV
+    writer trims them by default).
+    """
     (
         df.write.mode(mode)
         .option("header", header)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)

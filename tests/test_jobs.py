@@ -116,3 +116,21 @@ def test_report_jobs_print(spark, scratch, capsys, job):
     path = _csv(load_table(spark, ODD, table), os.path.join(scratch, table))
     assert main([job, path]) == 0
     assert "== " in capsys.readouterr().out
+
+
+def test_books_with_authors_job_types_csv(spark, scratch):
+    b = _csv(load_table(spark, ODD, "books"), os.path.join(scratch, "b"))
+    a = _csv(load_table(spark, ODD, "authors"), os.path.join(scratch, "a"))
+    out = os.path.join(scratch, "joined")
+    assert main(["books-with-authors", b, a, out]) == 0
+    want = books.books_with_authors(load_table(spark, ODD, "books"), load_table(spark, ODD, "authors"))
+    got = read_parquet(spark, out)
+    assert got.dtypes == want.dtypes
+    assert same_multiset(spark_rows(got), spark_rows(want))
+
+
+def test_tip_model_job_saves_a_model(spark, scratch, capsys):
+    path = os.path.join(scratch, "model")
+    assert main(["tip-model", os.path.join(ODD, "trips.parquet"), path]) == 0
+    assert os.path.isdir(os.path.join(path, "stages"))
+    assert "r2" in capsys.readouterr().out
