@@ -57,7 +57,7 @@ def top_authors_by_revenue_from_tables(spark: SparkSession, tables_dir: str) ->
 def books_per_genre(books: DataFrame) -> DataFrame:
     """Books per genre as exact text, largest first; the NULL genre counts 0."""
     out = books.groupBy("genre").agg(F.count("genre").alias("count"))
-    return out.orderBy(F.desc("count"))
+    return out.orderBy(F.desc("count"), F.asc_nulls_first("genre"))
 
 
 def books_per_genre_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def author_average_price(books: DataFrame, authors: DataFrame) -> DataFrame:
     named = per_author.join(authors.select("author_id", "name"), ["author_id"], "inner")
     mean = F.when(F.col("price_n") > 0, (F.col("price_sum") / F.col("price_n")).cast(MEAN_PRICE))
     out = named.select("author_id", "name", mean.alias("average_price"))
-    return out.orderBy(F.desc_nulls_last("average_price"))
+    return out.orderBy(F.desc_nulls_last("average_price"), F.asc("author_id"))
 
 
 def author_average_price_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,10 +84,14 @@ def author_average_price_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 
 def books_since(books: DataFrame, authors: DataFrame, year: int = 2000) -> DataFrame:
-    """Joined books published on or after 1 January of ``year``, most expensive first."""
+    """Joined books published on or after 1 January of ``year``, most expensive first.
+
+    Equal prices are ordered by book id, which also lets the range partitioner
+    of the sort split a price shared by very many books across tasks.
+    """
     joined = books_with_authors(books, authors)
     recent = joined.where(F.col("publish_date") >= F.lit(dt.date(year, 1, 1)))
-    return recent.orderBy(F.desc_nulls_last("price"))
+    return recent.orderBy(F.desc_nulls_last("price"), F.asc("book_id"))
 
 
 def books_since_2000_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

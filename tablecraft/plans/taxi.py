@@ -31,7 +31,8 @@ def taxi_daily_mart(trips: DataFrame) -> DataFrame:
         .groupBy(pickup_date().alias("dt"), "vendor_id", "payment_type", "ratecode_id")
         .agg(F.sum("total_amount").alias("sum_amount"), F.avg("tip_amount").alias("avg_tips"))
     )
-    return mart.orderBy(F.desc("dt"), F.asc("vendor_id"))
+    order = [F.desc("dt"), F.asc("vendor_id"), F.asc_nulls_first("payment_type"), F.asc_nulls_first("ratecode_id")]
+    return mart.orderBy(*order)
 
 
 def taxi_daily_mart_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def top_ips_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def requests_per_method(logs: DataFrame) -> DataFrame:
     """Requests per HTTP method as exact text, largest first."""
     out = logs.groupBy("method").agg(F.count(F.lit(1)).alias("method_count"))
-    return out.orderBy(F.desc("method_count"))
+    return out.orderBy(F.desc("method_count"), F.asc_nulls_first("method"))
 
 
 def requests_per_method_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
