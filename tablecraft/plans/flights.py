@@ -568,6 +568,36 @@ WHERE CANCELLED = 1
 GROUP BY MONTH, AIRLINE, CANCELLATION_REASON
 """
 
+# ---------------------------------------------------------------- delays by departure hour
+
+def departure_hour_delays(flights: DataFrame) -> DataFrame:
+    """Per scheduled departure hour (0-23): flights, cancellations, mean delay and late share.
+
+    ``late_share`` is the fraction of rows with a known delay that left more
+    than 15 minutes late, NULL when no delay is known.
+    """
+    delay = F.col("DEPARTURE_DELAY")
+    hour = (F.col("SCHEDULED_DEPARTURE") / 100).cast("int")
+    return flights.groupBy(hour.alias("departure_hour")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.sum("CANCELLED").cast("bigint").alias("cancelled"),
+        F.avg(delay).alias("avg_delay"),
+        F.try_divide(F.count_if(delay > 15), F.count(delay)).alias("late_share"),
+    )
+
+
+def departure_hour_delays_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return departure_hour_delays(load_table(spark, tables_dir, "flights"))
+
+
+DEPARTURE_HOUR_DELAYS_SQL = """
+SELECT CAST(SCHEDULED_DEPARTURE // 100 AS INTEGER) AS departure_hour, count(*) AS flights,
+       CAST(sum(CANCELLED) AS BIGINT) AS cancelled, avg(DEPARTURE_DELAY) AS avg_delay,
+       (count(*) FILTER (WHERE DEPARTURE_DELAY > 15)) / nullif(count(DEPARTURE_DELAY), 0) AS late_share
+FROM flights
+GROUP BY 1
+"""
+
 FLIGHTS_NULL_PROFILE_SQL = """
 SELECT column_name, null_count FROM (
   UNPIVOT (

@@ -139,6 +139,33 @@ def approx_station_temperature_median_from_tables(spark: SparkSession, tables_di
     return approx_station_temperature_median(load_table(spark, tables_dir, "weather"))
 
 
+def station_anomaly_days(weather: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Filled readings more than ``threshold`` standard deviations from their station-month mean.
+
+    The mean and population standard deviation are taken per station and
+    calendar month (all years pooled) over the filled temperatures; readings
+    without a date, and station-months with no spread, are never anomalies.
+    The statistics are one partial aggregate joined back on the station and
+    month, so a station with very many readings is not a hot task.
+    """
+    clean = weather_clean(weather).where(F.col("date").isNotNull()).withColumn("month", F.month("date"))
+    stats = clean.groupBy(F.col("station_id").alias("s_station"), F.col("month").alias("s_month")).agg(
+        F.avg("temperature").alias("month_mean"), F.stddev_pop("temperature").alias("month_std")
+    )
+    joined = clean.join(
+        stats, [F.col("station_id").eqNullSafe(F.col("s_station")), F.col("month") == F.col("s_month")]
+    )
+    z = (F.col("temperature") - F.col("month_mean")) / F.col("month_std")
+    out = joined.select(
+        "station_id", "date", "temperature", "month_mean", "month_std", F.when(F.col("month_std") > 0, z).alias("z")
+    )
+    return out.where(F.abs(F.col("z")) > threshold)
+
+
+def station_anomaly_days_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_anomaly_days(load_table(spark, tables_dir, "weather"))
+
+
 # The same answers in DuckDB SQL, for the tests: typed readings, shared by the statements below.
 WEATHER_TYPED_CTE = r"""
 typed AS (
@@ -257,3 +284,19 @@ GROUP BY station_id, date
 HAVING count(DISTINCT struct_pack(t := temperature, p := precipitation, w := wind_speed)) >= 2
 """
 )
+
+STATION_ANOMALY_DAYS_SQL = (
+    "WITH "
+    + WEATHER_CLEAN_CTE
+    + """,
+dated AS (SELECT *, month(date) AS month FROM clean WHERE date IS NOT NULL),
+stats AS (
+  SELECT station_id, month, avg(temperature) AS month_mean, stddev_pop(temperature) AS month_std
+  FROM dated GROUP BY station_id, month
+)
+SELECT d.station_id, d.date, d.temperature, s.month_mean, s.month_std,
+       (d.temperature - s.month_mean) / s.month_std AS z
+FROM dated d JOIN stats s ON d.station_id IS NOT DISTINCT FROM s.station_id AND d.month = s.month
+WHERE s.month_std > 0 AND abs((d.temperature - s.month_mean) / s.month_std) > 3
+"""
+)

@@ -17,6 +17,7 @@ CASES = [
     (fl.flights_null_profile_from_tables, fl.FLIGHTS_NULL_PROFILE_SQL, False),
     (fl.tail_daily_utilization_from_tables, fl.TAIL_DAILY_UTILIZATION_SQL, False),
     (fl.cancellation_reasons_monthly_from_tables, fl.CANCELLATION_REASONS_MONTHLY_SQL, False),
+    (fl.departure_hour_delays_from_tables, fl.DEPARTURE_HOUR_DELAYS_SQL, False),
 ]
 
 

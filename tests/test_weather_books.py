@@ -13,6 +13,7 @@ CASES = [
     (wx.monthly_avg_temperature_from_tables, wx.MONTHLY_AVG_TEMPERATURE_SQL, True),
     (wx.station_monthly_climate_from_tables, wx.STATION_MONTHLY_CLIMATE_SQL, False),
     (wx.conflicting_readings_from_tables, wx.CONFLICTING_READINGS_SQL, False),
+    (wx.station_anomaly_days_from_tables, wx.STATION_ANOMALY_DAYS_SQL, False),
     (bk.books_with_authors_from_tables, bk.BOOKS_WITH_AUTHORS_SQL, False),
     (bk.top_authors_by_revenue_from_tables, bk.TOP_AUTHORS_BY_REVENUE_SQL, True),
     (bk.books_per_genre_from_tables, bk.BOOKS_PER_GENRE_SQL, False),
