@@ -20,17 +20,21 @@ def pickup_date() -> Column:
     return F.to_date("tpep_pickup_datetime")
 
 
-def taxi_daily_mart(trips: DataFrame) -> DataFrame:
-    """Revenue and mean tip per pickup day, vendor, payment type and rate code.
+def daily_mart_rows(trips: DataFrame) -> DataFrame:
+    """Revenue and mean tip per pickup day, vendor, payment type and rate code, unsorted.
 
     Trips without a vendor drop out; other NULL keys form their own groups.
-    Day descending, then vendor ascending.
     """
-    mart = (
+    return (
         trips.where(F.col("vendor_id").isNotNull())
         .groupBy(pickup_date().alias("dt"), "vendor_id", "payment_type", "ratecode_id")
         .agg(F.sum("total_amount").alias("sum_amount"), F.avg("tip_amount").alias("avg_tips"))
     )
+
+
+def taxi_daily_mart(trips: DataFrame) -> DataFrame:
+    """The daily mart, day descending, then vendor ascending."""
+    mart = daily_mart_rows(trips)
     order = [F.desc("dt"), F.asc("vendor_id"), F.asc_nulls_first("payment_type"), F.asc_nulls_first("ratecode_id")]
     return mart.orderBy(*order)
 
@@ -51,12 +55,7 @@ def label_mart(spark: SparkSession, mart: DataFrame) -> DataFrame:
 
 def taxi_labelled_mart(spark: SparkSession, trips: DataFrame) -> DataFrame:
     """The daily mart with vendor, rate and payment names. Row order is free."""
-    mart = (
-        trips.where(F.col("vendor_id").isNotNull())
-        .groupBy(pickup_date().alias("dt"), "vendor_id", "payment_type", "ratecode_id")
-        .agg(F.sum("total_amount").alias("sum_amount"), F.avg("tip_amount").alias("avg_tips"))
-    )
-    return label_mart(spark, mart)
+    return label_mart(spark, daily_mart_rows(trips))
 
 
 def taxi_labelled_mart_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-MART_KEYS = ("dt", "vendor_id", "payment_type", "ratecode_id")
+from tablecraft.plans.taxi import MART_KEYS, pickup_date
+
 STORED_SCHEMA = (
     "dt date, vendor_id string, payment_type int, ratecode_id int, "
     "trips bigint, sum_amount double, tip_sum double, tip_n bigint"
@@ -37,7 +38,7 @@ def batch_aggregate(trips: DataFrame) -> DataFrame:
     """One batch of trips reduced to stored mart rows (trips without a vendor drop out)."""
     return (
         trips.where(F.col("vendor_id").isNotNull())
-        .groupBy(F.to_date("tpep_pickup_datetime").alias("dt"), "vendor_id", "payment_type", "ratecode_id")
+        .groupBy(pickup_date().alias("dt"), *MART_KEYS[1:])
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.sum("total_amount").alias("sum_amount"),
