@@ -97,3 +97,41 @@ def test_running_daily_count_and_console_sink(spark, scratch, capsys):
     q = start_stream(write_console_stream(running_daily_count(stream, ["k"], "t")),
                      os.path.join(scratch, f"ckpt-{uuid.uuid4().hex}"), available_now=True)
     q.awaitTermination()
+
+
+def test_cast_columns_keeps_rows_and_places(spark):
+    from tablecraft.functions import finite_float
+    from tablecraft.operators import cast_columns
+
+    # Made-up text cells, some of which do not parse.
+    df = spark.createDataFrame([("1", "2.5", "x"), ("n/a", "NaN", "y"), (None, " 7 ", "z")], "a string, b string, c string")
+    out = cast_columns(df, {"a": lambda c: strict_integer(c, "int"), "b": finite_float})
+    assert out.columns == ["a", "b", "c"] and dict(out.dtypes) == {"a": "int", "b": "float", "c": "string"}
+    assert spark_rows(out) == [(1, 2.5, "x"), (None, None, "y"), (None, 7.0, "z")]
+
+
+def test_kafka_options():
+    from tablecraft.sources.kafka import kafka_sink_options, kafka_source_options
+
+    src = kafka_source_options("broker:9092", "taxi", max_offsets=1000)
+    assert src == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "taxi",
+        "startingOffsets": "latest",
+        "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "1000",
+    }
+    assert "maxOffsetsPerTrigger" not in kafka_source_options("b", "t", max_offsets=None)
+    assert kafka_sink_options("b", "report", "/ckpt") == {
+        "kafka.bootstrap.servers": "b",
+        "topic": "report",
+        "checkpointLocation": "/ckpt",
+    }
+
+
+def test_payment_report_messages_omit_missing_day(spark):
+    from tablecraft.streaming import payment_report_messages
+
+    df = spark.createDataFrame([("Cash", 3, dt.date(2020, 4, 1)), ("Dispute", 1, None)], "name string, cnt bigint, dt date")
+    values = [r["value"] for r in payment_report_messages(df).collect()]
+    assert values == ['{"name":"Cash","cnt":3,"dt":"2020-04-01"}', '{"name":"Dispute","cnt":1}']
