@@ -134,10 +134,10 @@ def heavy_hitter_ips(logs: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Known addresses sending at least ``min_share`` of all requests, with exact counts.
 
     Requests are counted per address in one partial aggregate; the total is a
-    scalar subquery over those per-address counts.
+    scalar subquery counting the rows, which needs no shuffle.
     """
     per_ip = logs.groupBy("ip").agg(F.count(F.lit(1)).alias("request_count"))
-    total = per_ip.select(F.sum("request_count")).scalar()
+    total = logs.select(F.count(F.lit(1))).scalar()
     known = per_ip.where(F.col("ip").isNotNull() & (F.col("ip") != "-"))
     shared = known.withColumn("share", F.col("request_count") / total)
     return shared.where(F.col("share") >= min_share)
