@@ -12,6 +12,7 @@ from tablecraft.functions.columns import (
     text_decimal,
     text_double,
     url_path,
+    wall_clock_literal,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "text_decimal",
     "text_double",
     "url_path",
+    "wall_clock_literal",
 ]

@@ -7,6 +7,8 @@ helper returns a Column, so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -96,6 +98,15 @@ def approx_distinct(c: str | Column, lg_k: int = 14) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(_col(c), lg_k))
 
 
+def wall_clock_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly this wall-clock time, in any session time zone.
+
+    ``F.lit`` of a naive ``datetime`` makes a zoned timestamp instead, which
+    moves with the session time zone when compared with wall-clock columns.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def url_path(c: str | Column) -> Column:
     """The URL up to, not including, the first ``?``."""
     return F.substring_index(_col(c), "?", 1)

@@ -23,6 +23,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.functions import wall_clock_literal
 from tablecraft.session import scratch_path
 from tablecraft.sources import load_table
 
@@ -147,8 +148,8 @@ def tip_model(trips: DataFrame, model_path: str | None = None) -> DataFrame:
     spark = trips.sparkSession
     rows = tip_rows(trips)
     pickup = F.col("tpep_pickup_datetime")
-    train = rows.where(pickup < F.lit(TIP_TEST_START)).persist(StorageLevel.MEMORY_AND_DISK)
-    test = rows.where((pickup >= F.lit(TIP_TEST_START)) & (pickup < F.lit(TIP_TEST_END)))
+    train = rows.where(pickup < wall_clock_literal(TIP_TEST_START)).persist(StorageLevel.MEMORY_AND_DISK)
+    test = rows.where((pickup >= wall_clock_literal(TIP_TEST_START)) & (pickup < wall_clock_literal(TIP_TEST_END)))
     try:
         fitted = tip_pipeline().fit(train)
         train_rows = train.count()

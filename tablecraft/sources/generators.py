@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.functions import wall_clock_literal
+
 # HTTP methods and status codes the generator draws from, equally likely.
 METHODS = ["GET", "POST", "PUT", "DELETE"]
 STATUS_CODES = ["200", "301", "404", "500"]
@@ -48,7 +50,7 @@ def generate_web_logs(
     base = spark.range(0, n, 1, partitions) if partitions else spark.range(n)
     octets = [_draw(seed, f"ip{i}", 256).cast("string") for i in range(4)]
     seconds = _draw(seed, "timestamp", span)
-    ts = F.timestamp_add("SECOND", seconds, F.lit(start).cast("timestamp_ntz"))
+    ts = F.timestamp_add("SECOND", seconds, wall_clock_literal(start))
     segments = [_pick(seed, f"path{i}", PATH_WORDS) for i in range(3)]
     depth = _draw(seed, "depth", 3) + 1
     path = F.concat(F.lit("/"), F.array_join(F.slice(F.array(*segments), 1, depth.cast("int")), "/"))

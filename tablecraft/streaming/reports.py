@@ -10,12 +10,12 @@ hour after a lateness allowance, so its state stays bounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.functions import local_timestamp
 from tablecraft.operators import label_codes
 from tablecraft.plans.weblogs import request_date
-from tablecraft.functions import local_timestamp
 from tablecraft.sources import PAYMENT_CODES, code_table
 from tablecraft.streaming.messages import decode_messages
 
@@ -74,6 +74,29 @@ def deduplicated_messages(messages: DataFrame) -> DataFrame:
     return decoded.select("msg_offset", "copies", "vendor_id", "tpep_pickup_datetime", "payment_type", "total_amount")
 
 
+def wall_clock_instant(c: str) -> Column:
+    """A ``timestamp`` whose UTC reading equals the wall-clock ``timestamp_ntz`` value.
+
+    Watermarks need ``timestamp``. The microseconds are built from the date
+    and time fields, which involve no time zone, so hour windows fall on
+    wall-clock hours whatever the session zone and its daylight-saving gaps.
+    """
+    t = F.col(c)
+    micros = (
+        F.unix_date(F.to_date(t)).cast("bigint") * 86_400_000_000
+        + F.hour(t).cast("bigint") * 3_600_000_000
+        + F.minute(t).cast("bigint") * 60_000_000
+        + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+    )
+    return F.timestamp_micros(micros)
+
+
+def hour_floor(c: str) -> Column:
+    """The ``timestamp_ntz`` start of the wall-clock hour of ``c``."""
+    t = F.col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def zone_hourly_watermarked(decoded: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Pickups, passengers and revenue per pickup zone and hour, closed after ``lateness``.
 
@@ -81,19 +104,21 @@ def zone_hourly_watermarked(decoded: DataFrame, lateness: str = "2 hours") -> Da
     when the watermark (latest pickup seen minus ``lateness``) passes its end;
     later rows for a closed hour are dropped and its state is freed.
     """
-    event_time = F.col("tpep_pickup_datetime").cast("timestamp")
-    timed = decoded.where(F.col("tpep_pickup_datetime").isNotNull()).withColumn("event_time", event_time)
+    timed = decoded.where(F.col("tpep_pickup_datetime").isNotNull()).withColumn(
+        "event_time", wall_clock_instant("tpep_pickup_datetime")
+    )
     hourly = (
         timed.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour").alias("w"), "pulocation_id")
         .agg(
+            F.min(hour_floor("tpep_pickup_datetime")).alias("hour_start"),
             F.count(F.lit(1)).alias("trips"),
             F.sum("passenger_count").alias("passengers"),
             F.sum("total_amount").alias("revenue"),
         )
     )
     return hourly.select(
-        F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
+        "hour_start",
         "pulocation_id",
         "trips",
         "passengers",
