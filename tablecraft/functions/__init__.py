@@ -13,6 +13,7 @@ from tablecraft.functions.columns import (
     text_double,
     url_path,
     wall_clock_literal,
+    wall_clock_micros,
 )
 
 __all__ = [
@@ -28,4 +29,5 @@ __all__ = [
     "text_double",
     "url_path",
     "wall_clock_literal",
+    "wall_clock_micros",
 ]

@@ -107,6 +107,21 @@ def wall_clock_literal(value: dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def wall_clock_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz`` wall-clock value.
+
+    Built from the date and time fields, so no session time zone or
+    daylight-saving gap can shift it; differences are wall-clock durations.
+    """
+    t = _col(c)
+    return (
+        F.unix_date(F.to_date(t)).cast("bigint") * 86_400_000_000
+        + F.hour(t).cast("bigint") * 3_600_000_000
+        + F.minute(t).cast("bigint") * 60_000_000
+        + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+    )
+
+
 def url_path(c: str | Column) -> Column:
     """The URL up to, not including, the first ``?``."""
     return F.substring_index(_col(c), "?", 1)

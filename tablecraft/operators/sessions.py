@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecraft.functions import wall_clock_micros
+
 
 def _gap_exceeds(earlier: str | Column, later: str | Column, gap_seconds: int) -> Column:
     earlier = F.col(earlier) if isinstance(earlier, str) else earlier
     later = F.col(later) if isinstance(later, str) else later
-    return F.timestamp_diff("MICROSECOND", earlier, later) > gap_seconds * 1_000_000
+    return wall_clock_micros(later) - wall_clock_micros(earlier) > gap_seconds * 1_000_000
 
 
 def session_starts(events: DataFrame, key: str, ts: str, gap_seconds: int, bucket_minutes: int = 60) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.functions import wall_clock_micros
 from tablecraft.operators import label_codes, top_k
 from tablecraft.sources import PAYMENT_CODES, RATE_CODES, VENDOR_CODES, code_table, load_table
 
@@ -78,7 +79,8 @@ def payment_daily_report_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 def trip_minutes() -> Column:
     """Trip duration in minutes with fractions; negative when the dropoff precedes the pickup."""
-    return F.timestamp_diff("MICROSECOND", "tpep_pickup_datetime", "tpep_dropoff_datetime") / 60_000_000.0
+    micros = wall_clock_micros("tpep_dropoff_datetime") - wall_clock_micros("tpep_pickup_datetime")
+    return micros / 60_000_000.0
 
 
 def zone_hourly_pickups(trips: DataFrame) -> DataFrame:

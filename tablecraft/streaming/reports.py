@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.functions import local_timestamp
+from tablecraft.functions import local_timestamp, wall_clock_micros
 from tablecraft.operators import label_codes
 from tablecraft.plans.weblogs import request_date
 from tablecraft.sources import PAYMENT_CODES, code_table
@@ -77,18 +77,10 @@ def deduplicated_messages(messages: DataFrame) -> DataFrame:
 def wall_clock_instant(c: str) -> Column:
     """A ``timestamp`` whose UTC reading equals the wall-clock ``timestamp_ntz`` value.
 
-    Watermarks need ``timestamp``. The microseconds are built from the date
-    and time fields, which involve no time zone, so hour windows fall on
-    wall-clock hours whatever the session zone and its daylight-saving gaps.
+    Watermarks need ``timestamp``; built from the wall-clock fields, hour
+    windows fall on wall-clock hours whatever the session time zone.
     """
-    t = F.col(c)
-    micros = (
-        F.unix_date(F.to_date(t)).cast("bigint") * 86_400_000_000
-        + F.hour(t).cast("bigint") * 3_600_000_000
-        + F.minute(t).cast("bigint") * 60_000_000
-        + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
-    )
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(wall_clock_micros(c))
 
 
 def hour_floor(c: str) -> Column:

@@ -135,3 +135,30 @@ def test_payment_report_messages_omit_missing_day(spark):
     df = spark.createDataFrame([("Cash", 3, dt.date(2020, 4, 1)), ("Dispute", 1, None)], "name string, cnt bigint, dt date")
     values = [r["value"] for r in payment_report_messages(df).collect()]
     assert values == ['{"name":"Cash","cnt":3,"dt":"2020-04-01"}', '{"name":"Dispute","cnt":1}']
+
+
+def test_wall_clock_arithmetic_ignores_the_session_zone(spark):
+    from tablecraft.operators.sessions import session_starts
+    from tablecraft.plans.taxi import trip_minutes
+    from tablecraft.streaming.reports import zone_hourly_watermarked
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            # Made-up trips around a daylight-saving gap (02:00-03:00 does not exist in New York).
+            trips = spark.createDataFrame(
+                [(dt.datetime(2020, 3, 8, 1, 50), dt.datetime(2020, 3, 8, 3, 10)),
+                 (dt.datetime(2020, 3, 8, 2, 30), dt.datetime(2020, 3, 8, 2, 45))],
+                "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz",
+            )
+            assert [r[0] for r in trips.select(trip_minutes()).collect()] == [80.0, 15.0], tz
+            events = spark.createDataFrame([("a", dt.datetime(2020, 3, 8, 1, 50)), ("a", dt.datetime(2020, 3, 8, 2, 15))],
+                                           "k string, ts timestamp_ntz")
+            starts = {r["session_start"] for r in session_starts(events, "k", "ts", 1800).collect()}
+            assert starts == {dt.datetime(2020, 3, 8, 1, 50)}, tz
+            full = trips.withColumns({"pulocation_id": F.lit(1), "passenger_count": F.lit(1), "total_amount": F.lit(1.0)})
+            hours = sorted(r["hour_start"] for r in zone_hourly_watermarked(full).collect())
+            assert hours == [dt.datetime(2020, 3, 8, 1), dt.datetime(2020, 3, 8, 2)], tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
