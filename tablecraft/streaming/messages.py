@@ -49,9 +49,16 @@ def decode_trip_messages_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 
 def _timestamp_text(c: str) -> Column:
-    base = F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
-    micros = F.date_format(F.col(c), "SSSSSS")
-    return F.when(micros == "000000", base).otherwise(F.concat(base, F.lit("."), micros))
+    """``YYYY-MM-DD HH:MM:SS[.ffffff]`` from the wall-clock fields, with no time zone involved."""
+    t = F.col(c)
+    seconds = F.date_part(F.lit("SECOND"), t)
+    whole = F.floor(seconds).cast("int")
+    micros = ((seconds - whole) * 1_000_000).cast("int")
+    base = F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d", F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), whole
+    )
+    fraction = F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
+    return F.when(t.isNotNull(), F.when(micros == 0, base).otherwise(F.concat(base, fraction)))
 
 
 def encode_trips(trips: DataFrame) -> DataFrame:

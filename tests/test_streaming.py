@@ -215,3 +215,24 @@ def test_zone_hours_close_after_the_allowance(spark, scratch):
         assert want[key] == n
     last_emitted = max(h for h, _ in rows)
     assert last_emitted < max(h for h, _ in want)
+
+
+def test_publish_round_trip_in_a_daylight_saving_zone(spark):
+    from datetime import datetime as dtm
+
+    from tablecraft.sources.schemas import TRIP_SCHEMA
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # Made-up trips inside the daylight-saving gap, one with microseconds.
+        rows = [("1", dtm(2020, 3, 8, 2, 30), dtm(2020, 3, 8, 2, 45, 1, 7)) + (None,) * 15,
+                ("x", dtm(2020, 4, 1, 0, 0), None) + (1,) + (None,) * 14]
+        trips = spark.createDataFrame(rows, TRIP_SCHEMA)
+        values = [r["value"] for r in encode_trips(trips).collect()]
+        assert values[0] == ('{"vendor_id":1,"tpep_pickup_datetime":"2020-03-08 02:30:00",'
+                             '"tpep_dropoff_datetime":"2020-03-08 02:45:01.000007"}')
+        back = decode_messages(encode_trips(trips), "value")
+        assert same_multiset(spark_rows(back), spark_rows(trips))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
