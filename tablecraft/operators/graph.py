@@ -146,31 +146,43 @@ def connected_components(memberships: DataFrame, max_rounds: int = 10_000) -> Da
     nodes are linked when they appear in one group. Returns ``node`` and
     ``component``, the smallest node id of its component.
 
-    Each round takes, per group, the least label of its members and gives
-    each node the least label of its groups; then each node jumps to its
-    label's label. Labels only fall and always name a node of the same
-    component, so the fixed point is the component minimum. Aggregates
-    combine map-side, so a node in very many groups is not a hot spot.
+    Labels start as the node ids and only fall. Each round works on the
+    nodes whose label fell in the round before: the groups holding them take
+    the least label of those nodes, the other members of those groups adopt it
+    when it is lower, and every improved node then jumps to its new label's
+    own label. Later rounds therefore touch only the shrinking part of the
+    graph that still changes. Aggregates combine map-side, so a node in very
+    many groups, or a very large group, is not a hot task.
     """
     checkpoint_root(memberships.sparkSession)
-    m = _cut(memberships.select("node", "group").distinct())
+    m = _cut(memberships.select("node", "group").where(F.col("node").isNotNull()).distinct())
     labels = _cut(m.select("node").distinct().withColumn("label", F.col("node")))
+    changed = labels
     for _ in range(max_rounds):
-        group_min = m.join(labels, ["node"]).groupBy("group").agg(F.min("label").alias("gl"))
-        node_min = m.join(group_min, ["group"]).groupBy("node").agg(F.min("gl").alias("nl"))
-        stepped = labels.join(node_min, ["node"], "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+        group_min = (
+            m.join(changed, ["node"])
+            .groupBy("group")
+            .agg(F.min("label").alias("group_label"))
+        )
+        offered = (
+            m.join(group_min, ["group"])
+            .groupBy("node")
+            .agg(F.min("group_label").alias("offer"))
+        )
+        improved = (
+            offered.join(labels, ["node"])
+            .where(F.col("offer") < F.col("label"))
+            .select("node", F.col("offer").alias("label"))
         )
-        hop = stepped.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
-        jumped = stepped.join(hop, stepped["label"] == hop["via"], "left").select(
+        hop = labels.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
+        improved = improved.join(hop, improved["label"] == hop["via"], "left").select(
             "node", F.least("label", F.coalesce("via_label", "label")).alias("label")
         )
-        jumped = _cut(jumped)
-        changed = jumped.alias("a").join(labels.alias("b"), "node").where(F.col("a.label") != F.col("b.label"))
-        moved = not changed.isEmpty()
-        labels = jumped
-        if not moved:
+        improved = _cut(improved)
+        if improved.isEmpty():
             break
+        labels = _cut(labels.join(improved, ["node"], "left_anti").unionByName(improved))
+        changed = improved
     return labels.select("node", F.col("label").alias("component"))
 
 
