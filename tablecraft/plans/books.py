@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -152,6 +152,35 @@ def country_decade_output_from_tables(spark: SparkSession, tables_dir: str) -> D
     return country_decade_output(load_table(spark, tables_dir, "books"), load_table(spark, tables_dir, "authors"))
 
 
+def author_price_trend(books: DataFrame) -> DataFrame:
+    """Per author and publication year: books, mean price, and its change since the author's previous year.
+
+    Books are first reduced to one row per author and year; the window over
+    an author's years then holds at most one row per year, however many
+    books a prolific author writes. ``price_change`` is NULL in an author's
+    first year or when either mean is NULL.
+    """
+    per_year = (
+        type_books(books)
+        .where(F.col("publish_date").isNotNull())
+        .groupBy("author_id", F.year("publish_date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("books"), F.avg("price").cast(MEAN_PRICE).alias("avg_price"))
+    )
+    earlier = Window.partitionBy("author_id").orderBy("year")
+    return per_year.select(
+        "author_id",
+        "year",
+        "books",
+        "avg_price",
+        F.lag("year").over(earlier).alias("previous_year"),
+        (F.col("avg_price") - F.lag("avg_price").over(earlier)).alias("price_change"),
+    )
+
+
+def author_price_trend_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return author_price_trend(load_table(spark, tables_dir, "books"))
+
+
 # The same answers in DuckDB SQL, for the tests: typed and joined books, shared below.
 BOOKS_TYPED_CTE = r"""
 tb AS (
@@ -236,3 +265,19 @@ FROM joined WHERE publish_date IS NOT NULL
 GROUP BY country, floor(year(publish_date) / 10)
 """
 )
+
+AUTHOR_PRICE_TREND_SQL = (
+    "WITH "
+    + BOOKS_TYPED_CTE
+    + """,
+per_year AS (
+  SELECT author_id, CAST(year(publish_date) AS INTEGER) AS year, count(*) AS books,
+         CAST(avg(price) AS DECIMAL(9,6)) AS avg_price
+  FROM tb WHERE publish_date IS NOT NULL GROUP BY author_id, year(publish_date)
+)
+SELECT author_id, year, books, avg_price,
+       lag(year) OVER (PARTITION BY author_id ORDER BY year) AS previous_year,
+       avg_price - lag(avg_price) OVER (PARTITION BY author_id ORDER BY year) AS price_change
+FROM per_year
+"""
+)

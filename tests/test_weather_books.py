@@ -22,6 +22,7 @@ CASES = [
     (bk.genre_price_stats_from_tables, bk.GENRE_PRICE_STATS_SQL, False),
     (bk.books_without_author_from_tables, bk.BOOKS_WITHOUT_AUTHOR_SQL, False),
     (bk.country_decade_output_from_tables, bk.COUNTRY_DECADE_OUTPUT_SQL, False),
+    (bk.author_price_trend_from_tables, bk.AUTHOR_PRICE_TREND_SQL, False),
 ]
 
 
