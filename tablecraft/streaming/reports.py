@@ -61,17 +61,25 @@ def status_counts(logs: DataFrame) -> DataFrame:
 def deduplicated_messages(messages: DataFrame) -> DataFrame:
     """One row per distinct non-NULL message value: first offset, copies and key fields.
 
-    The aggregate is keyed by the value bytes, so the answer does not depend
-    on how the stream is cut into batches, and a replayed batch after a
-    restart finds its values already in the state.
+    Messages are grouped by the SHA-256 digest of their value bytes (equal
+    bytes, equal digest), and each is decoded before the aggregate, so the
+    state per distinct message is a 32-byte key, the first offset, the count
+    and four decoded fields rather than the whole message. The answer does
+    not depend on how the stream is cut into batches, and a batch replayed
+    after a restart finds its messages already in the state.
     """
-    firsts = (
-        messages.where(F.col("value").isNotNull())
-        .groupBy("value")
-        .agg(F.min("msg_offset").alias("msg_offset"), F.count(F.lit(1)).alias("copies"))
+    fields = ["vendor_id", "tpep_pickup_datetime", "payment_type", "total_amount"]
+    decoded = decode_messages(
+        messages.where(F.col("value").isNotNull()).withColumn("digest", F.unhex(F.sha2(F.col("value"), 256))),
+        "value",
+        keep=["digest", "msg_offset"],
     )
-    decoded = decode_messages(firsts, "value", keep=["msg_offset", "copies"])
-    return decoded.select("msg_offset", "copies", "vendor_id", "tpep_pickup_datetime", "payment_type", "total_amount")
+    firsts = decoded.groupBy("digest").agg(
+        F.min("msg_offset").alias("msg_offset"),
+        F.count(F.lit(1)).alias("copies"),
+        F.first(F.struct(*fields)).alias("fields"),
+    )
+    return firsts.select("msg_offset", "copies", *[F.col(f"fields.{f}").alias(f) for f in fields])
 
 
 def wall_clock_instant(c: str) -> Column:
