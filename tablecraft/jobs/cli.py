@@ -21,11 +21,10 @@ from tablecraft.sources.jdbc import write_jdbc
 from tablecraft.sources.kafka import read_kafka_stream, write_kafka, write_kafka_stream
 from tablecraft.streaming import (
     archive_batches,
-    decode_messages,
     decode_trip_messages,
     encode_trips,
-    payment_report,
-    payment_report_messages,
+    from_topic,
+    payment_report_pipeline,
     start_stream,
 )
 from tablecraft.streaming.mart_merge import merge_stream
@@ -195,12 +194,12 @@ def main(argv: list[str]) -> int:
         write_kafka(encode_trips(read_csv_typed(spark, a.trips, TRIP_SCHEMA)), a.servers, a.topic)
     elif a.job == "payment-report-stream":
         source = read_kafka_stream(spark, a.servers, a.source_topic, a.starting_offsets, a.max_offsets)
-        report = payment_report_messages(payment_report(spark, decode_messages(source)))
+        report = payment_report_pipeline(spark, source)
         writer = write_kafka_stream(report, a.servers, a.target_topic, a.checkpoint, mode="complete")
         start_stream(writer, a.checkpoint, trigger=a.trigger).awaitTermination()
     elif a.job == "trip-archive-stream":
-        source = read_kafka_stream(spark, a.servers, a.topic).withColumnRenamed("offset", "msg_offset")
-        writer = archive_batches(decode_trip_messages(source), a.archive)
+        source = read_kafka_stream(spark, a.servers, a.topic)
+        writer = archive_batches(decode_trip_messages(from_topic(source)), a.archive)
         start_stream(writer, a.checkpoint, trigger=a.trigger).awaitTermination()
     elif a.job == "mart-merge-stream":
         landing = spark.readStream.schema(TRIP_SCHEMA).parquet(a.landing)

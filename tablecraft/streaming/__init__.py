@@ -9,8 +9,10 @@ in checks.
 from tablecraft.streaming.messages import decode_messages, decode_trip_messages, encode_trips
 from tablecraft.streaming.reports import (
     deduplicated_messages,
+    from_topic,
     payment_report,
     payment_report_messages,
+    payment_report_pipeline,
     running_daily_count,
     status_counts,
     vendor_daily_revenue,
@@ -24,8 +26,10 @@ __all__ = [
     "decode_trip_messages",
     "deduplicated_messages",
     "encode_trips",
+    "from_topic",
     "payment_report",
     "payment_report_messages",
+    "payment_report_pipeline",
     "read_archive",
     "running_daily_count",
     "start_stream",

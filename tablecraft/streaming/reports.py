@@ -43,6 +43,16 @@ def payment_report_messages(report: DataFrame) -> DataFrame:
     return report.select(F.to_json(F.struct("name", "cnt", "dt")).alias("value"))
 
 
+def from_topic(records: DataFrame) -> DataFrame:
+    """Topic records (``offset``, ``value``, as a Kafka source gives them) as ``msg_offset``, ``value``."""
+    return records.select(F.col("offset").alias("msg_offset"), "value")
+
+
+def payment_report_pipeline(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Topic records in, the payment report out as one JSON ``value`` per row (complete mode)."""
+    return payment_report_messages(payment_report(spark, decode_messages(from_topic(records))))
+
+
 def vendor_daily_revenue(decoded: DataFrame) -> DataFrame:
     """Messages and revenue per vendor and pickup day; NULL keys form their own groups."""
     return decoded.groupBy("vendor_id", F.to_date("tpep_pickup_datetime").alias("dt")).agg(

@@ -236,3 +236,25 @@ def test_publish_round_trip_in_a_daylight_saving_zone(spark):
         assert same_multiset(spark_rows(back), spark_rows(trips))
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_topic_pipeline_on_kafka_shaped_records(spark, scratch):
+    from tablecraft.streaming import payment_report_messages, payment_report_pipeline
+
+    messages = load_table(spark, tables_dir("odd"), "trip_messages")
+    # The columns a Kafka source yields, filled from the message table.
+    records = messages.select(
+        F.lit(None).cast("binary").alias("key"),
+        "value",
+        F.lit("taxi").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("msg_offset").alias("offset"),
+        F.col("received_at").cast("timestamp").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    src = os.path.join(scratch, "topic")
+    records.repartitionByRange(3, "offset").write.parquet(src)
+    stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    got = _drain(payment_report_pipeline(spark, stream), "complete", os.path.join(scratch, "ckpt"))
+    want = payment_report_messages(payment_report(spark, decode_messages(messages)))
+    assert [r["value"] for r in got.collect()] == [r["value"] for r in want.collect()]
