@@ -79,7 +79,7 @@ def delay_pipeline() -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in DELAY_CATEGORIES] + ["log_distance"], outputCol="features"
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=1e-3)
     return Pipeline(stages=[*_categorical(DELAY_CATEGORIES), assembler, model])
 
 

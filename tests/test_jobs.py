@@ -134,3 +134,23 @@ def test_tip_model_job_saves_a_model(spark, scratch, capsys):
     assert main(["tip-model", os.path.join(ODD, "trips.parquet"), path]) == 0
     assert os.path.isdir(os.path.join(path, "stages"))
     assert "r2" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "job,tables,question",
+    [
+        ("busiest-aircraft", ["flights"], None),
+        ("airport-delay-stats", ["flights"], flights.airport_delay_stats),
+        ("flight-details", ["flights", "airlines", "airports"], flights.flight_details),
+    ],
+)
+def test_flight_jobs(spark, scratch, capsys, job, tables, question):
+    args = [os.path.join(ODD, f"{t}.parquet") for t in tables]
+    if question is None:
+        assert main([job, *args]) == 0
+        assert "TAIL_NUMBER" in capsys.readouterr().out
+        return
+    out = os.path.join(scratch, "out")
+    assert main([job, *args, out]) == 0
+    want = question(*[load_table(spark, ODD, t) for t in tables])
+    assert same_multiset(spark_rows(read_parquet(spark, out)), spark_rows(want))
