@@ -34,7 +34,11 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     were already reached. Every round writes only its new pairs; the pairs
     reached so far are the union of those written tables.
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    # A small frontier can grow by orders of magnitude in one step, so it is
+    # spread over the shuffle partitions before it is expanded.
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = _cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     step = e.select(F.col("src").alias("via"), F.col("dst").alias("next"))
     frontier = e.select("src", "dst", F.lit(1).alias("hops"))
@@ -43,8 +47,9 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     while hops < max_rounds:
         hops += 1
         reached = _union(rounds).select("src", "dst")
+        spread_frontier = frontier.repartition(spread, "src", "dst")
         grown = (
-            frontier.join(step, frontier["dst"] == step["via"])
+            spread_frontier.join(step, spread_frontier["dst"] == step["via"])
             .select("src", F.col("next").alias("dst"))
             .where(F.col("src") != F.col("dst"))
             .distinct()
