@@ -246,7 +246,9 @@ def shared_group_pairs(memberships: DataFrame, min_shared: int = 2, max_group_si
     small = _cut(sized.where(F.col("size") <= max_group_size).select("node", "group"))
     large = _cut(sized.where(F.col("size") > max_group_size).select("node", "group"))
 
-    a, b = small.alias("a"), small.alias("b")
+    # Pairs outnumber memberships, so the expanding side is spread first.
+    spread = int(m.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a, b = small.repartition(spread, "group").alias("a"), small.alias("b")
     small_pairs = (
         a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.node") < F.col("b.node")))
         .groupBy(F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b"))
