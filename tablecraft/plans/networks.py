@@ -1,8 +1,9 @@
 """Network questions: routes between airports and co-star links between actors.
 
-The route graph is small (airports) however many flights there are; the
-co-star graph grows with the cast table. Both are handled by the iterative
-operators in ``tablecraft.operators.graph``.
+The route graph is bounded by the number of airport pairs however many
+flights there are, though it can be dense (tens of thousands of routes among
+a few hundred codes); the co-star graph grows with the cast table. Both are
+handled by the iterative operators in ``tablecraft.operators.graph``.
 """
 
 from __future__ import annotations
