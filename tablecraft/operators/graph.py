@@ -107,17 +107,21 @@ def pagerank(
         .unionByName(nodes.select(sink.alias("src"), F.col("node").alias("dst"), F.lit(1.0 / n).alias("p")))
     )
     every = _cut(nodes.unionByName(spark.range(1).select(sink.alias("node"))))
+    zero = every.select("node", F.lit(0.0).alias("inflow"))
     base = (1.0 - damping) / n
 
     def step(ranks: DataFrame) -> DataFrame:
-        flow = (
-            ranks.join(trans, ranks["node"].eqNullSafe(trans["src"]))
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+        # Every node takes part with a zero contribution, so nodes without
+        # inflow keep a row and a single aggregate yields the next vector.
+        flow = ranks.join(trans, ranks["node"].eqNullSafe(trans["src"])).select(
+            F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("inflow")
         )
-        inflow = F.coalesce(F.col("inflow"), F.lit(0.0))
-        return every.join(flow, every["node"].eqNullSafe(flow["dst"]), "left").select(
-            "node", F.when(F.col("node").isNull(), inflow).otherwise(F.lit(base) + damping * inflow).alias("rank")
+        inflow = F.col("inflow")
+        return (
+            flow.unionByName(zero)
+            .groupBy("node")
+            .agg(F.sum("inflow").alias("inflow"))
+            .select("node", F.when(F.col("node").isNull(), inflow).otherwise(F.lit(base) + damping * inflow).alias("rank"))
         )
 
     start = nodes.withColumn("rank", F.lit(1.0 / n)).unionByName(
