@@ -60,6 +60,7 @@ def _jdbc_properties(a: argparse.Namespace) -> dict[str, str]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The argument parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="python -m tablecraft.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
 
@@ -146,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str]) -> int:
+    """Run the job named by ``argv``; returns the process exit code."""
     a = build_parser().parse_args(argv)
     spark = _session()
     if a.job == "busiest-aircraft":

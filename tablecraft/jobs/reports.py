@@ -79,6 +79,7 @@ def report_records(report: dict[str, DataFrame]) -> DataFrame:
 
 
 def print_report(report: dict[str, DataFrame]) -> None:
+    """Print each analysis of a report under its name, every row untruncated."""
     for name, df in report.items():
         print(f"== {name}")
         show_all(df)

@@ -76,6 +76,7 @@ def delay_rows(flights: DataFrame) -> DataFrame:
 
 
 def delay_pipeline() -> Pipeline:
+    """Index and one-hot encode the categories, add log distance, fit a logistic regression."""
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in DELAY_CATEGORIES] + ["log_distance"], outputCol="features"
     )
@@ -129,6 +130,7 @@ def tip_rows(trips: DataFrame) -> DataFrame:
 
 
 def tip_pipeline() -> Pipeline:
+    """Encode the categories, impute numbers, cross amounts with payment and rate, fit a linear model."""
     imputer = Imputer(inputCols=list(TIP_NUMBERS), outputCols=[f"{c}_f" for c in TIP_NUMBERS], strategy="median")
     amounts = VectorAssembler(inputCols=[f"{c}_f" for c in TIP_AMOUNTS], outputCol="amounts")
     by_payment = Interaction(inputCols=["payment_type_vec", "amounts"], outputCol="payment_x_amounts")

@@ -61,6 +61,7 @@ def airport_rank_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cast_memberships(movie_actors: DataFrame) -> DataFrame:
+    """Cast rows as graph memberships: the actor is the node, the movie its group."""
     return movie_actors.select(F.col("actor_id").alias("node"), F.col("movie_id").alias("group"))
 
 

@@ -18,6 +18,7 @@ MART_KEYS = ("dt", "vendor_id", "payment_type", "ratecode_id")
 
 
 def pickup_date() -> Column:
+    """The calendar date of the pickup time, read without any zone shift."""
     return F.to_date("tpep_pickup_datetime")
 
 

@@ -17,6 +17,7 @@ from tablecraft.sources import load_table
 
 
 def request_date() -> Column:
+    """The calendar date of the request time; NULL when the time does not read."""
     return F.to_date(local_timestamp("timestamp"))
 
 
