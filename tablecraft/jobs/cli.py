@@ -34,8 +34,10 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("tablecraft").getOrCreate()
 
 
-def _write_and_print(spark: SparkSession, df: DataFrame, output: str, show: bool = True) -> None:
-    write_parquet(df, output)
+def _write_and_print(
+    spark: SparkSession, df: DataFrame, output: str, show: bool = True, partition_by: list[str] | None = None
+) -> None:
+    write_parquet(df, output, partition_by=partition_by)
     if show:
         reports.show_all(read_parquet(spark, output))
 
@@ -59,6 +61,10 @@ def _jdbc_properties(a: argparse.Namespace) -> dict[str, str]:
     return props
 
 
+def _partition_arg(p: argparse.ArgumentParser) -> None:
+    p.add_argument("--partition-by", nargs="+", metavar="COLUMN", help="partition the Parquet output by these columns")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The argument parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="python -m tablecraft.jobs")
@@ -74,22 +80,26 @@ def build_parser() -> argparse.ArgumentParser:
         p = sub.add_parser(name, help=help_text)
         p.add_argument("flights")
         p.add_argument("output")
+        _partition_arg(p)
 
     p = sub.add_parser("flight-details", help="write every flight with airline and airport details")
     p.add_argument("flights")
     p.add_argument("airlines")
     p.add_argument("airports")
     p.add_argument("output")
+    _partition_arg(p)
 
     p = sub.add_parser("airline-scorecard", help="write and print the per-airline scorecard")
     p.add_argument("flights")
     p.add_argument("airlines")
     p.add_argument("output")
+    _partition_arg(p)
 
     p = sub.add_parser("books-with-authors", help="type the book and author CSV files, join them and write the result")
     p.add_argument("books_csv")
     p.add_argument("authors_csv")
     p.add_argument("output")
+    _partition_arg(p)
 
     p = sub.add_parser("delay-model", help="fit the late-departure model, save it and print its evaluation")
     p.add_argument("flights")
@@ -114,6 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("trips", help="folder or glob of trip CSV files with a header line")
     p.add_argument("--labelled", action="store_true", help="attach vendor, rate and payment names")
     p.add_argument("--output", help="write the mart as Parquet here")
+    _partition_arg(p)
     p.add_argument("--csv-output", help="write the mart as CSV without a header here")
     _jdbc_args(p)
 
@@ -153,21 +164,22 @@ def main(argv: list[str]) -> int:
     if a.job == "busiest-aircraft":
         reports.show_all(flights.busiest_aircraft(read_parquet(spark, a.flights)))
     elif a.job == "busiest-routes":
-        _write_and_print(spark, flights.busiest_routes(read_parquet(spark, a.flights)), a.output)
+        _write_and_print(spark, flights.busiest_routes(read_parquet(spark, a.flights)), a.output, True, a.partition_by)
     elif a.job == "airport-delay-stats":
-        _write_and_print(spark, flights.airport_delay_stats(read_parquet(spark, a.flights)), a.output)
+        df = flights.airport_delay_stats(read_parquet(spark, a.flights))
+        _write_and_print(spark, df, a.output, True, a.partition_by)
     elif a.job == "flight-details":
         df = flights.flight_details(
             read_parquet(spark, a.flights), read_parquet(spark, a.airlines), read_parquet(spark, a.airports)
         )
-        _write_and_print(spark, df, a.output, show=False)
+        _write_and_print(spark, df, a.output, False, a.partition_by)
     elif a.job == "airline-scorecard":
         df = flights.airline_scorecard(read_parquet(spark, a.flights), read_parquet(spark, a.airlines))
-        _write_and_print(spark, df, a.output)
+        _write_and_print(spark, df, a.output, True, a.partition_by)
     elif a.job == "books-with-authors":
         b = read_csv(spark, a.books_csv).withColumns({c: strict_integer(c) for c in ("book_id", "author_id")})
         au = read_csv(spark, a.authors_csv).withColumn("author_id", strict_integer("author_id"))
-        _write_and_print(spark, books.books_with_authors(b, au), a.output, show=False)
+        _write_and_print(spark, books.books_with_authors(b, au), a.output, False, a.partition_by)
     elif a.job == "delay-model":
         reports.show_all(models.delay_model(read_parquet(spark, a.flights), a.model_path))
     elif a.job == "tip-model":
@@ -184,7 +196,7 @@ def main(argv: list[str]) -> int:
         trips = read_csv_typed(spark, a.trips, TRIP_SCHEMA)
         mart = taxi.taxi_labelled_mart(spark, trips) if a.labelled else taxi.taxi_daily_mart(trips)
         if a.output:
-            write_parquet(mart, a.output)
+            write_parquet(mart, a.output, partition_by=a.partition_by)
             mart = read_parquet(spark, a.output)
         if a.csv_output:
             write_csv(mart, a.csv_output, header=False)

@@ -154,3 +154,13 @@ def test_flight_jobs(spark, scratch, capsys, job, tables, question):
     assert main([job, *args, out]) == 0
     want = question(*[load_table(spark, ODD, t) for t in tables])
     assert same_multiset(spark_rows(read_parquet(spark, out)), spark_rows(want))
+
+
+def test_written_results_can_be_partitioned(spark, scratch):
+    out = os.path.join(scratch, "details")
+    tables = [os.path.join(ODD, f"{t}.parquet") for t in ("flights", "airlines", "airports")]
+    assert main(["flight-details", *tables, out, "--partition-by", "AIRLINE_NAME"]) == 0
+    assert any(name.startswith("AIRLINE_NAME=") for name in os.listdir(out))
+    want = flights.flight_details(*[load_table(spark, ODD, t) for t in ("flights", "airlines", "airports")])
+    got = read_parquet(spark, out).select(*want.columns)
+    assert same_multiset(spark_rows(got), spark_rows(want))
