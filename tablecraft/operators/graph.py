@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.session import checkpoint_root, scratch_path
+from tablecraft.session import checkpoint_root, scratch_path, shuffle_partitions
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     checkpoint_root(spark)
     # A small frontier can grow by orders of magnitude in one step, so it is
     # spread over the shuffle partitions before it is expanded.
-    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = shuffle_partitions(spark)
     e = _cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     step = e.select(F.col("src").alias("via"), F.col("dst").alias("next"))
     frontier = e.select("src", "dst", F.lit(1).alias("hops"))
@@ -251,7 +251,7 @@ def shared_group_pairs(memberships: DataFrame, min_shared: int = 2, max_group_si
     large = _cut(sized.where(F.col("size") > max_group_size).select("node", "group"))
 
     # Pairs outnumber memberships, so the expanding side is spread first.
-    spread = int(m.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = shuffle_partitions(m.sparkSession)
     a, b = small.repartition(spread, "group").alias("a"), small.alias("b")
     small_pairs = (
         a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.node") < F.col("b.node")))
