@@ -9,14 +9,41 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tablecraft.functions import finite_float, iso_date, strict_integer, text_decimal
+
+INTEGRAL = {"tinyint", "smallint", "int", "integer", "bigint", "long", "short", "byte"}
+
+
+def text_parser(type_name: str) -> Callable[[str], Column]:
+    """The strict text parser for a Spark SQL type name; other types use ``try_cast``."""
+    t = type_name.strip().lower()
+    decimal = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", t)
+    if t == "date":
+        return iso_date
+    if t in INTEGRAL:
+        return lambda c: strict_integer(c, "int" if t == "integer" else t)
+    if t in ("float", "double", "real"):
+        return lambda c: finite_float(c, "double" if t == "double" else "float")
+    if decimal:
+        return lambda c: text_decimal(c, int(decimal.group(1)), int(decimal.group(2)))
+    return lambda c: F.col(c).try_cast(t)
 
-def cast_columns(df: DataFrame, parsers: dict[str, Callable[[str], Column]]) -> DataFrame:
-    """Replace each named column by ``parser(name)``; other columns keep their place."""
-    return df.withColumns({name: parse(name).alias(name) for name, parse in parsers.items()})
+
+def cast_columns(df: DataFrame, parsers: dict[str, str | Callable[[str], Column]]) -> DataFrame:
+    """Type text columns; bad or overflowing values become NULL and the row stays.
+
+    Each value is a type name (``"date"``, ``"int"``, ``"float"``,
+    ``"decimal(5,2)"``, ...) or a parser taking the column name. Other
+    columns keep their place.
+    """
+    resolved = {name: text_parser(p) if isinstance(p, str) else p for name, p in parsers.items()}
+    return df.withColumns({name: parse(name).alias(name) for name, parse in resolved.items()})
 
 
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -162,3 +162,17 @@ def test_wall_clock_arithmetic_ignores_the_session_zone(spark):
             assert hours == [dt.datetime(2020, 3, 8, 1), dt.datetime(2020, 3, 8, 2)], tz
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_cast_columns_by_type_name(spark):
+    from tablecraft.operators import cast_columns
+
+    # Made-up text cells, including overflow and junk.
+    df = spark.createDataFrame([("2016-02-29", "12", "3.5", "999.99", "1e3", "x"),
+                                ("2016-02-30", "99999999999", "n/a", "1000.00", "2", "y")],
+                               "d string, i string, f string, p string, l string, s string")
+    out = cast_columns(df, {"d": "date", "i": "int", "f": "float", "p": "decimal(5,2)", "l": "bigint"})
+    assert dict(out.dtypes) == {"d": "date", "i": "int", "f": "float", "p": "decimal(5,2)", "l": "bigint", "s": "string"}
+    rows = [tuple(r) for r in out.collect()]
+    assert rows[0][:3] == (dt.date(2016, 2, 29), 12, 3.5) and str(rows[0][3]) == "999.99" and rows[0][4] is None
+    assert rows[1][:4] == (None, None, None, None) and rows[1][4] == 2
