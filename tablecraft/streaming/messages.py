@@ -4,38 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tablecraft.functions import message_timestamp
 from tablecraft.sources import load_table
 from tablecraft.sources.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 
-# The wire schema: timestamps travel as text and are parsed separately, so
-# that the space, 'T', fraction and trailing 'Z' forms all read the same way.
-WIRE_SCHEMA = StructType(
-    [
-        StructField(f.name, StringType() if isinstance(f.dataType, TimestampNTZType) else f.dataType)
-        for f in TRIP_SCHEMA.fields
-    ]
-)
 TIMESTAMP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields if isinstance(f.dataType, TimestampNTZType)]
+
 CANONICAL_INTEGER = r"^(0|-?[1-9][0-9]*)$"
 
 
-def decode_messages(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
-    """Typed trip columns from a binary or text JSON ``value``.
+def wire_schema(schema: StructType) -> StructType:
+    """``schema`` with timestamp fields as text, parsed separately so that the space,
+    ``T``, fraction and trailing ``Z`` forms all read the same way."""
+    return StructType(
+        [
+            StructField(f.name, StringType() if isinstance(f.dataType, (TimestampNTZType, TimestampType)) else f.dataType)
+            for f in schema.fields
+        ]
+    )
+
+
+def decode_messages(
+    df: DataFrame, value_col: str = "value", keep: list[str] | None = None, schema: StructType = TRIP_SCHEMA
+) -> DataFrame:
+    """Typed columns of ``schema`` (the 18 trip fields by default) from a binary or text JSON ``value``.
 
     Absent fields, JSON nulls and values that do not fit a column are NULL; a
-    number in ``vendor_id`` becomes its decimal text. A NULL value, text that
+    number in a text column becomes its decimal text. A NULL value, text that
     is not a JSON object, or cut-off JSON gives a row of NULLs. Columns named
     in ``keep`` are carried in front.
     """
     text = F.col(value_col).cast("string")
-    parsed = df.select(*(keep or []), F.from_json(text, WIRE_SCHEMA, {"mode": "PERMISSIVE"}).alias("m"))
+    parsed = df.select(*(keep or []), F.from_json(text, wire_schema(schema), {"mode": "PERMISSIVE"}).alias("m"))
     cols: list[Column] = []
-    for name in TRIP_COLUMNS:
-        c = F.col(f"m.{name}")
-        cols.append((message_timestamp(c) if name in TIMESTAMP_COLUMNS else c).alias(name))
+    for f in schema.fields:
+        c = F.col(f"m.{f.name}")
+        if isinstance(f.dataType, (TimestampNTZType, TimestampType)):
+            c = message_timestamp(c).cast(f.dataType)
+        cols.append(c.alias(f.name))
     return parsed.select(*(keep or []), *cols)
 
 

@@ -258,3 +258,16 @@ def test_topic_pipeline_on_kafka_shaped_records(spark, scratch):
     got = _drain(payment_report_pipeline(spark, stream), "complete", os.path.join(scratch, "ckpt"))
     want = payment_report_messages(payment_report(spark, decode_messages(messages)))
     assert [r["value"] for r in got.collect()] == [r["value"] for r in want.collect()]
+
+
+def test_decode_messages_with_another_schema(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+
+    schema = StructType([StructField("user", StringType()), StructField("clicks", LongType()),
+                         StructField("at", TimestampNTZType())])
+    # Made-up click events in the message format.
+    df = spark.createDataFrame([('{"user":7,"clicks":3,"at":"2024-05-01T10:00:00Z"}',), ("{}",)], "value string")
+    rows = [tuple(r) for r in decode_messages(df, schema=schema).collect()]
+    from datetime import datetime as dtm
+
+    assert rows == [("7", 3, dtm(2024, 5, 1, 10, 0)), (None, None, None)]
