@@ -500,9 +500,12 @@ def approx_tails_per_airline_from_tables(spark: SparkSession, tables_dir: str) -
 # ---------------------------------------------------------------- aircraft utilisation
 
 def flight_date() -> Column:
-    """The calendar date ``YEAR-MONTH-DAY`` of a flight row; NULL for an impossible date."""
-    text = F.format_string("%04d-%02d-%02d", F.col("YEAR"), F.col("MONTH"), F.col("DAY"))
-    return F.try_to_date(text, "yyyy-MM-dd")
+    """The calendar date ``YEAR-MONTH-DAY`` of a flight row; NULL for an impossible date.
+
+    Built from the numbers directly, without formatting and parsing text.
+    """
+    zero = F.lit(0)
+    return F.to_date(F.try_make_timestamp_ntz(F.col("YEAR"), F.col("MONTH"), F.col("DAY"), zero, zero, zero))
 
 
 def tail_daily_utilization(flights: DataFrame) -> DataFrame:
