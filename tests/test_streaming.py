@@ -271,3 +271,9 @@ def test_decode_messages_with_another_schema(spark):
     from datetime import datetime as dtm
 
     assert rows == [("7", 3, dtm(2024, 5, 1, 10, 0)), (None, None, None)]
+
+
+def test_vendor_revenue_resumes_with_totals_unchanged(spark, scratch):
+    messages = load_table(spark, tables_dir("odd"), "trip_messages")
+    got = _two_part_run(spark, messages, lambda s: vendor_daily_revenue(decode_messages(s)), "complete", scratch)
+    assert same_multiset(spark_rows(got), spark_rows(vendor_daily_revenue(decode_messages(messages))))
