@@ -164,3 +164,23 @@ def test_written_results_can_be_partitioned(spark, scratch):
     want = flights.flight_details(*[load_table(spark, ODD, t) for t in ("flights", "airlines", "airports")])
     got = read_parquet(spark, out).select(*want.columns)
     assert same_multiset(spark_rows(got), spark_rows(want))
+
+
+def test_typed_csv_binds_columns_by_position(spark, scratch):
+    path = os.path.join(scratch, "renamed.csv")
+    trips = load_table(spark, ODD, "trips").limit(20)
+    # Made-up header names that differ from the schema's.
+    renamed = trips.toDF(*[f"col{i}" for i in range(len(trips.columns))])
+    write_csv(renamed, path, header=True)
+    back = read_csv_typed(spark, path, TRIP_SCHEMA)
+    assert back.columns == trips.columns
+    assert same_multiset(spark_rows(back), spark_rows(trips))
+
+
+def test_text_with_commas_and_quotes_survives_csv(spark, scratch):
+    # Made-up labels with separators, quotes and blanks.
+    df = spark.createDataFrame([(1, 'Nassau, Westchester'), (2, 'say "hi"'), (3, " padded ")], "id int, name string")
+    path = os.path.join(scratch, "labels")
+    write_csv(df, path, header=True)
+    back = read_csv(spark, path).select(F.col("id").cast("int"), "name")
+    assert sorted(spark_rows(back)) == sorted(spark_rows(df))
