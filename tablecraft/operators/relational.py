@@ -59,11 +59,12 @@ def label_codes(df: DataFrame, lookups: Sequence[tuple[str, DataFrame, str]]) ->
     """Add one label per coded column from ``(id, name)`` code tables.
 
     Each lookup is ``(code column, code table, label column)``. The join is
-    inner, so rows with an unknown or NULL code drop out. Code tables are
-    literal and tiny, hence broadcast.
+    inner, so rows with an unknown or NULL code drop out. Tables made by
+    ``code_table`` carry a broadcast hint, their size being fixed by their
+    literal rows; any other table is joined as Spark's size checks decide.
     """
     out = df
     for code_col, table, label in lookups:
-        t = F.broadcast(table.select(F.col("id").alias(f"__{label}_id"), F.col("name").alias(label)))
+        t = table.select(F.col("id").alias(f"__{label}_id"), F.col("name").alias(label))
         out = out.join(t, out[code_col] == t[f"__{label}_id"], "inner").drop(f"__{label}_id")
     return out
