@@ -121,7 +121,10 @@ def pagerank(
             flow.unionByName(zero)
             .groupBy("node")
             .agg(F.sum("inflow").alias("inflow"))
-            .select("node", F.when(F.col("node").isNull(), inflow).otherwise(F.lit(base) + damping * inflow).alias("rank"))
+            .select(
+                "node",
+                F.when(F.col("node").isNull(), inflow).otherwise(F.lit(base) + damping * inflow).alias("rank"),
+            )
         )
 
     start = nodes.withColumn("rank", F.lit(1.0 / n)).unionByName(

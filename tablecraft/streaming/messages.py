@@ -13,6 +13,7 @@ from tablecraft.sources.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 TIMESTAMP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields if isinstance(f.dataType, TimestampNTZType)]
 
 CANONICAL_INTEGER = r"^(0|-?[1-9][0-9]*)$"
+TIME_TYPES = (TimestampNTZType, TimestampType)
 
 
 def wire_schema(schema: StructType) -> StructType:
@@ -20,7 +21,7 @@ def wire_schema(schema: StructType) -> StructType:
     ``T``, fraction and trailing ``Z`` forms all read the same way."""
     return StructType(
         [
-            StructField(f.name, StringType() if isinstance(f.dataType, (TimestampNTZType, TimestampType)) else f.dataType)
+            StructField(f.name, StringType() if isinstance(f.dataType, TIME_TYPES) else f.dataType)
             for f in schema.fields
         ]
     )
@@ -41,7 +42,7 @@ def decode_messages(
     cols: list[Column] = []
     for f in schema.fields:
         c = F.col(f"m.{f.name}")
-        if isinstance(f.dataType, (TimestampNTZType, TimestampType)):
+        if isinstance(f.dataType, TIME_TYPES):
             c = message_timestamp(c).cast(f.dataType)
         cols.append(c.alias(f.name))
     return parsed.select(*(keep or []), *cols)
