@@ -26,7 +26,11 @@ from tablecraft.streaming import (
     from_topic,
     payment_report_pipeline,
     start_stream,
+    status_counts,
 )
+
+# The access log as the jobs receive it: every column is text.
+LOG_SCHEMA = "ip string, timestamp string, method string, url string, response_code string, response_size string"
 from tablecraft.streaming.mart_merge import merge_stream
 
 
@@ -149,6 +153,15 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger", default="10 seconds")
 
+    p = sub.add_parser(
+        "status-counts-stream", help="keep running request counts over access-log CSV files landing in a folder"
+    )
+    p.add_argument("landing", help="folder that receives access-log CSV files with a header line")
+    p.add_argument("--output", required=True, help="folder of result snapshots, one per batch")
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--trigger", default="1 minute")
+    p.add_argument("--available-now", action="store_true", help="process the files present, then stop")
+
     p = sub.add_parser("mart-merge-stream", help="merge trip Parquet files landing in a folder into a stored mart")
     p.add_argument("landing")
     p.add_argument("--mart", required=True)
@@ -215,6 +228,10 @@ def main(argv: list[str]) -> int:
         source = read_kafka_stream(spark, a.servers, a.topic)
         writer = archive_batches(decode_trip_messages(from_topic(source)), a.archive)
         start_stream(writer, a.checkpoint, trigger=a.trigger).awaitTermination()
+    elif a.job == "status-counts-stream":
+        logs = spark.readStream.schema(LOG_SCHEMA).option("header", True).csv(a.landing)
+        writer = archive_batches(status_counts(logs), a.output, "parquet").outputMode("complete")
+        start_stream(writer, a.checkpoint, trigger=a.trigger, available_now=a.available_now).awaitTermination()
     elif a.job == "mart-merge-stream":
         landing = spark.readStream.schema(TRIP_SCHEMA).parquet(a.landing)
         start_stream(merge_stream(landing, a.mart), a.checkpoint, trigger=a.trigger).awaitTermination()

@@ -18,7 +18,13 @@ from tablecraft.streaming.reports import (
     vendor_daily_revenue,
     zone_hourly_watermarked,
 )
-from tablecraft.streaming.sinks import archive_batches, read_archive, start_stream, write_console_stream
+from tablecraft.streaming.sinks import (
+    archive_batches,
+    latest_batch,
+    read_archive,
+    start_stream,
+    write_console_stream,
+)
 
 __all__ = [
     "archive_batches",
@@ -27,6 +33,7 @@ __all__ = [
     "deduplicated_messages",
     "encode_trips",
     "from_topic",
+    "latest_batch",
     "payment_report",
     "payment_report_messages",
     "payment_report_pipeline",

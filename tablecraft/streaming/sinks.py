@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -37,25 +38,34 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
-def archive_batches(rows: DataFrame, path: str) -> DataStreamWriter:
-    """A writer that stores each micro-batch as JSON lines in its own folder.
+def archive_batches(rows: DataFrame, path: str, fmt: str = "json") -> DataStreamWriter:
+    """A writer that stores each micro-batch in its own folder, as JSON lines by default.
 
     The folder is named by the batch id and overwritten when a batch is
     delivered again after a restart, so replays neither lose nor double rows.
-    Timestamps keep their microseconds.
+    Timestamps keep their microseconds. With a complete-mode aggregate, each
+    folder is a full snapshot of the running result.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
             batch.write.mode("overwrite")
+            .format(fmt)
             .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
             .option("timestampFormat", TIMESTAMP_FORMAT)
-            .json(_batch_folder(path, batch_id))
+            .save(_batch_folder(path, batch_id))
         )
 
     return rows.writeStream.foreachBatch(write_batch)
 
 
+def latest_batch(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The rows of the newest batch folder under ``path``, chosen by a scalar subquery."""
+    every = spark.read.format(fmt).load(path.rstrip("/"))
+    newest = every.select(F.max("batch_id")).scalar()
+    return every.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def read_archive(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every archived row, read back with ``schema``; the batch folder name is dropped."""
     return (

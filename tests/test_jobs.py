@@ -184,3 +184,19 @@ def test_text_with_commas_and_quotes_survives_csv(spark, scratch):
     write_csv(df, path, header=True)
     back = read_csv(spark, path).select(F.col("id").cast("int"), "name")
     assert sorted(spark_rows(back)) == sorted(spark_rows(df))
+
+
+def test_status_counts_stream_job_resumes_and_snapshots(spark, scratch):
+    from tablecraft.streaming import latest_batch, status_counts
+
+    logs = load_table(spark, ODD, "web_logs")
+    first, second = logs.randomSplit([0.5, 0.5], seed=3)
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
+    write_csv(first, os.path.join(landing, "part=1"), header=True)
+    args = ["status-counts-stream", landing + "/*", "--output", out, "--checkpoint", ckpt, "--available-now"]
+    assert main(args) == 0
+    write_csv(second, os.path.join(landing, "part=2"), header=True)
+    assert main(args) == 0
+    got = latest_batch(spark, out)
+    want = status_counts(read_csv(spark, os.path.join(landing, "*")))
+    assert same_multiset(spark_rows(got), spark_rows(want))
