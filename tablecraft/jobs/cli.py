@@ -21,12 +21,17 @@ from tablecraft.sources.jdbc import write_jdbc
 from tablecraft.sources.kafka import read_kafka_stream, write_kafka, write_kafka_stream
 from tablecraft.streaming import (
     archive_batches,
+    decode_messages,
     decode_trip_messages,
+    deduplicated_messages,
     encode_trips,
     from_topic,
-    payment_report_pipeline,
+    payment_report,
+    payment_report_messages,
     start_stream,
     status_counts,
+    vendor_daily_revenue,
+    zone_hourly_watermarked,
 )
 
 # The access log as the jobs receive it: every column is text.
@@ -65,6 +70,33 @@ def _jdbc_properties(a: argparse.Namespace) -> dict[str, str]:
     return props
 
 
+def _topic_source_args(p: argparse.ArgumentParser, trigger: str) -> None:
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--servers", help="Kafka bootstrap servers of the taxi topic")
+    source.add_argument("--source-folder", help="folder of message files (msg_offset, value) read instead of a topic")
+    p.add_argument("--max-files", type=int, help="most files per batch from the folder")
+    p.add_argument("--topic", default="taxi", help="topic to read with --servers")
+    p.add_argument("--max-offsets", type=int, default=1000, help="most records per batch from the topic")
+    p.add_argument("--starting-offsets", default="latest")
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--trigger", default=trigger)
+    p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+
+
+def _topic_records(spark: SparkSession, a: argparse.Namespace) -> DataFrame:
+    """The taxi topic's records as ``msg_offset`` and ``value``, from Kafka or a folder."""
+    if a.source_folder:
+        reader = spark.readStream.schema("msg_offset bigint, value binary")
+        if a.max_files:
+            reader = reader.option("maxFilesPerTrigger", a.max_files)
+        return reader.parquet(a.source_folder)
+    return from_topic(read_kafka_stream(spark, a.servers, a.topic, a.starting_offsets, a.max_offsets))
+
+
+def _run(writer, a: argparse.Namespace) -> None:
+    start_stream(writer, a.checkpoint, trigger=a.trigger, available_now=a.available_now).awaitTermination()
+
+
 def _partition_arg(p: argparse.ArgumentParser) -> None:
     p.add_argument("--partition-by", nargs="+", metavar="COLUMN", help="partition the Parquet output by these columns")
 
@@ -138,20 +170,25 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--topic", required=True)
 
     p = sub.add_parser("payment-report-stream", help="republish the running payment report after each batch")
-    p.add_argument("--servers", required=True)
-    p.add_argument("--source-topic", required=True)
-    p.add_argument("--target-topic", required=True)
-    p.add_argument("--checkpoint", required=True)
-    p.add_argument("--trigger", default="10 seconds")
-    p.add_argument("--max-offsets", type=int, default=1000)
-    p.add_argument("--starting-offsets", default="latest")
+    _topic_source_args(p, "10 seconds")
+    sink = p.add_mutually_exclusive_group(required=True)
+    sink.add_argument("--target-topic", help="topic that receives the report as JSON messages (needs --servers)")
+    sink.add_argument("--output", help="folder of report snapshots, one per batch")
 
     p = sub.add_parser("trip-archive-stream", help="archive every decoded message, one folder per batch")
-    p.add_argument("--servers", required=True)
-    p.add_argument("--topic", required=True)
+    _topic_source_args(p, "10 seconds")
     p.add_argument("--archive", required=True)
-    p.add_argument("--checkpoint", required=True)
-    p.add_argument("--trigger", default="10 seconds")
+
+    for name, help_text in (
+        ("vendor-revenue-stream", "keep running trips and revenue per vendor and pickup day"),
+        ("dedup-stream", "keep one row per distinct message with its first offset and copies"),
+        ("zone-hourly-stream", "emit hourly pickups per zone once each hour closes"),
+    ):
+        p = sub.add_parser(name, help=help_text)
+        _topic_source_args(p, "1 minute")
+        p.add_argument("--output", required=True, help="folder of results, one folder per batch")
+        if name == "zone-hourly-stream":
+            p.add_argument("--lateness", default="2 hours", help="how long an hour stays open for late pickups")
 
     p = sub.add_parser(
         "status-counts-stream", help="keep running request counts over access-log CSV files landing in a folder"
@@ -220,14 +257,24 @@ def main(argv: list[str]) -> int:
     elif a.job == "publish-trips":
         write_kafka(encode_trips(read_csv_typed(spark, a.trips, TRIP_SCHEMA)), a.servers, a.topic)
     elif a.job == "payment-report-stream":
-        source = read_kafka_stream(spark, a.servers, a.source_topic, a.starting_offsets, a.max_offsets)
-        report = payment_report_pipeline(spark, source)
-        writer = write_kafka_stream(report, a.servers, a.target_topic, a.checkpoint, mode="complete")
-        start_stream(writer, a.checkpoint, trigger=a.trigger).awaitTermination()
+        report = payment_report(spark, decode_messages(_topic_records(spark, a)))
+        if a.target_topic:
+            values = payment_report_messages(report)
+            writer = write_kafka_stream(values, a.servers, a.target_topic, a.checkpoint, mode="complete")
+        else:
+            writer = archive_batches(report, a.output, "parquet").outputMode("complete")
+        _run(writer, a)
     elif a.job == "trip-archive-stream":
-        source = read_kafka_stream(spark, a.servers, a.topic)
-        writer = archive_batches(decode_trip_messages(from_topic(source)), a.archive)
-        start_stream(writer, a.checkpoint, trigger=a.trigger).awaitTermination()
+        _run(archive_batches(decode_trip_messages(_topic_records(spark, a)), a.archive), a)
+    elif a.job == "vendor-revenue-stream":
+        revenue = vendor_daily_revenue(decode_messages(_topic_records(spark, a)))
+        _run(archive_batches(revenue, a.output, "parquet").outputMode("complete"), a)
+    elif a.job == "dedup-stream":
+        firsts = deduplicated_messages(_topic_records(spark, a))
+        _run(archive_batches(firsts, a.output, "parquet").outputMode("complete"), a)
+    elif a.job == "zone-hourly-stream":
+        hours = zone_hourly_watermarked(decode_messages(_topic_records(spark, a)), a.lateness)
+        _run(archive_batches(hours, a.output, "parquet").outputMode("append"), a)
     elif a.job == "status-counts-stream":
         logs = spark.readStream.schema(LOG_SCHEMA).option("header", True).csv(a.landing)
         writer = archive_batches(status_counts(logs), a.output, "parquet").outputMode("complete")

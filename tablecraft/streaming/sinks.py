@@ -66,11 +66,12 @@ def latest_batch(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return every.where(F.col("batch_id") == newest).drop("batch_id")
 
 
-def read_archive(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, schema: StructType, fmt: str = "json") -> DataFrame:
     """Every archived row, read back with ``schema``; the batch folder name is dropped."""
     return (
         spark.read.schema(schema)
+        .format(fmt)
         .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
-        .json(f"{path.rstrip('/')}/batch_id=*")
+        .load(f"{path.rstrip('/')}/batch_id=*")
     )

@@ -200,3 +200,57 @@ def test_status_counts_stream_job_resumes_and_snapshots(spark, scratch):
     got = latest_batch(spark, out)
     want = status_counts(read_csv(spark, os.path.join(landing, "*")))
     assert same_multiset(spark_rows(got), spark_rows(want))
+
+
+@pytest.mark.parametrize("job", ["payment-report-stream", "vendor-revenue-stream", "dedup-stream", "trip-archive-stream"])
+def test_topic_stream_jobs_from_a_message_folder(spark, scratch, job):
+    from tablecraft.streaming import (
+        decode_messages,
+        decode_trip_messages,
+        deduplicated_messages,
+        latest_batch,
+        payment_report,
+        read_archive,
+        vendor_daily_revenue,
+    )
+
+    messages = load_table(spark, ODD, "trip_messages")
+    first, second = messages.randomSplit([0.5, 0.5], seed=9)
+    folder, out, ckpt = (os.path.join(scratch, x) for x in ("messages", "out", "ckpt"))
+    sink = ["--archive", out] if job == "trip-archive-stream" else ["--output", out]
+    args = [job, "--source-folder", folder, "--checkpoint", ckpt, "--available-now", *sink]
+    first.write.parquet(folder)
+    assert main(args) == 0
+    second.write.mode("append").parquet(folder)
+    assert main(args) == 0
+    if job == "trip-archive-stream":
+        got, want = read_archive(spark, out, decode_trip_messages(messages).schema), decode_trip_messages(messages)
+    else:
+        got = latest_batch(spark, out)
+        want = {
+            "payment-report-stream": lambda: payment_report(spark, decode_messages(messages), ordered=False),
+            "vendor-revenue-stream": lambda: vendor_daily_revenue(decode_messages(messages)),
+            "dedup-stream": lambda: deduplicated_messages(messages),
+        }[job]()
+    assert same_multiset(spark_rows(got.select(*want.columns)), spark_rows(want))
+
+
+def test_zone_hourly_stream_job_emits_closed_hours(spark, scratch):
+    from tablecraft.streaming import decode_messages, read_archive, zone_hourly_watermarked
+
+    messages = load_table(spark, ODD, "trip_messages")
+    folder, out, ckpt = (os.path.join(scratch, x) for x in ("messages", "out", "ckpt"))
+    messages.repartitionByRange(3, "msg_offset").write.parquet(folder)
+    args = ["zone-hourly-stream", "--source-folder", folder, "--max-files", "1", "--checkpoint", ckpt,
+            "--available-now", "--output", out, "--lateness", "1 hour"]
+    assert main(args) == 0
+    hourly = zone_hourly_watermarked(decode_messages(messages))
+    emitted = read_archive(spark, out, hourly.schema, "parquet") if os.path.exists(out) else None
+    assert emitted is not None and emitted.count() > 0
+    # An hour is emitted once it closes; rows arriving after that are dropped,
+    # so an emitted count never exceeds the count over the whole table.
+    want = {(r["hour_start"], r["pulocation_id"]): r["trips"] for r in hourly.collect()}
+    rows = emitted.collect()
+    assert len({(r["hour_start"], r["pulocation_id"]) for r in rows}) == len(rows)
+    for r in rows:
+        assert 0 < r["trips"] <= want[(r["hour_start"], r["pulocation_id"])]
