@@ -204,6 +204,8 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--mart", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger", default="1 minute")
+    p.add_argument("--max-files", type=int, help="most files per batch")
+    p.add_argument("--available-now", action="store_true", help="process the files present, then stop")
     return parser
 
 
@@ -280,6 +282,8 @@ def main(argv: list[str]) -> int:
         writer = archive_batches(status_counts(logs), a.output, "parquet").outputMode("complete")
         start_stream(writer, a.checkpoint, trigger=a.trigger, available_now=a.available_now).awaitTermination()
     elif a.job == "mart-merge-stream":
-        landing = spark.readStream.schema(TRIP_SCHEMA).parquet(a.landing)
-        start_stream(merge_stream(landing, a.mart), a.checkpoint, trigger=a.trigger).awaitTermination()
+        reader = spark.readStream.schema(TRIP_SCHEMA)
+        if a.max_files:
+            reader = reader.option("maxFilesPerTrigger", a.max_files)
+        _run(merge_stream(reader.parquet(a.landing), a.mart), a)
     return 0

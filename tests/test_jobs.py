@@ -254,3 +254,23 @@ def test_zone_hourly_stream_job_emits_closed_hours(spark, scratch):
     assert len({(r["hour_start"], r["pulocation_id"]) for r in rows}) == len(rows)
     for r in rows:
         assert 0 < r["trips"] <= want[(r["hour_start"], r["pulocation_id"])]
+
+
+def test_mart_merge_stream_job(spark, scratch):
+    from tablecraft.streaming.mart_merge import read_mart
+
+    trips = load_table(spark, ODD, "trips")
+    first, second = trips.randomSplit([0.5, 0.5], seed=2)
+    landing, mart, ckpt = (os.path.join(scratch, x) for x in ("landing", "mart", "ckpt"))
+    args = ["mart-merge-stream", landing, "--mart", mart, "--checkpoint", ckpt, "--max-files", "1", "--available-now"]
+    first.repartition(2).write.parquet(landing)
+    assert main(args) == 0
+    second.repartition(2).write.mode("append").parquet(landing)
+    assert main(args) == 0
+    want = (
+        trips.where(F.col("vendor_id").isNotNull())
+        .groupBy(F.to_date("tpep_pickup_datetime").alias("dt"), "vendor_id", "payment_type", "ratecode_id")
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("sum_amount"),
+             F.avg("tip_amount").alias("avg_tips"))
+    )
+    assert same_multiset(spark_rows(read_mart(spark, mart)), spark_rows(want))
