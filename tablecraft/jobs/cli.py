@@ -166,8 +166,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     p = sub.add_parser("publish-trips", help="send every trip of the CSV files to a Kafka topic as JSON")
     p.add_argument("trips")
-    p.add_argument("--servers", required=True)
-    p.add_argument("--topic", required=True)
+    target = p.add_mutually_exclusive_group(required=True)
+    target.add_argument("--servers", help="Kafka bootstrap servers")
+    target.add_argument("--output", help="folder of text files, one JSON message per line, instead of a topic")
+    p.add_argument("--topic", default="taxi")
 
     p = sub.add_parser("payment-report-stream", help="republish the running payment report after each batch")
     _topic_source_args(p, "10 seconds")
@@ -257,7 +259,11 @@ def main(argv: list[str]) -> int:
         if not (a.output or a.csv_output or a.jdbc_url):
             reports.show_all(mart)
     elif a.job == "publish-trips":
-        write_kafka(encode_trips(read_csv_typed(spark, a.trips, TRIP_SCHEMA)), a.servers, a.topic)
+        values = encode_trips(read_csv_typed(spark, a.trips, TRIP_SCHEMA))
+        if a.servers:
+            write_kafka(values, a.servers, a.topic)
+        else:
+            values.write.mode("overwrite").text(a.output)
     elif a.job == "payment-report-stream":
         report = payment_report(spark, decode_messages(_topic_records(spark, a)))
         if a.target_topic:

@@ -274,3 +274,14 @@ def test_mart_merge_stream_job(spark, scratch):
              F.avg("tip_amount").alias("avg_tips"))
     )
     assert same_multiset(spark_rows(read_mart(spark, mart)), spark_rows(want))
+
+
+def test_publish_trips_job_to_a_folder(spark, scratch):
+    from tablecraft.streaming import decode_messages
+
+    trips = load_table(spark, ODD, "trips")
+    csv_path = _csv(trips, os.path.join(scratch, "trips"))
+    out = os.path.join(scratch, "published")
+    assert main(["publish-trips", csv_path, "--output", out]) == 0
+    back = decode_messages(spark.read.text(out), "value")
+    assert same_multiset(spark_rows(back), spark_rows(trips))
