@@ -285,3 +285,20 @@ def test_publish_trips_job_to_a_folder(spark, scratch):
     assert main(["publish-trips", csv_path, "--output", out]) == 0
     back = decode_messages(spark.read.text(out), "value")
     assert same_multiset(spark_rows(back), spark_rows(trips))
+
+
+def test_every_command_has_help(capsys):
+    from tablecraft.jobs.cli import build_parser
+
+    parser = build_parser()
+    commands = [
+        "busiest-aircraft", "busiest-routes", "airport-delay-stats", "flight-details", "airline-scorecard",
+        "books-with-authors", "delay-model", "tip-model", "weather-report", "books-report", "movies-report",
+        "web-log-report", "taxi-mart", "publish-trips", "payment-report-stream", "trip-archive-stream",
+        "vendor-revenue-stream", "dedup-stream", "zone-hourly-stream", "status-counts-stream", "mart-merge-stream",
+    ]
+    for name in commands:
+        with pytest.raises(SystemExit) as stop:
+            parser.parse_args([name, "--help"])
+        assert stop.value.code == 0
+    assert "usage" in capsys.readouterr().out
