@@ -155,6 +155,8 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("cast_csv")
     p = sub.add_parser("web-log-report", help="print the access log job's four analyses")
     p.add_argument("logs_csv")
+    for name in ("weather-report", "books-report", "movies-report", "web-log-report"):
+        sub.choices[name].add_argument("--output", help="also write each analysis as Parquet under this folder")
 
     p = sub.add_parser("taxi-mart", help="build the daily taxi mart from trip CSV files")
     p.add_argument("trips", help="folder or glob of trip CSV files with a header line")
@@ -238,14 +240,17 @@ def main(argv: list[str]) -> int:
         reports.show_all(models.delay_model(read_parquet(spark, a.flights), a.model_path))
     elif a.job == "tip-model":
         reports.show_all(models.tip_model(read_parquet(spark, a.trips), a.model_path))
-    elif a.job == "weather-report":
-        reports.print_report(reports.weather_report(spark, a.weather_csv))
-    elif a.job == "books-report":
-        reports.print_report(reports.books_report(spark, a.books_csv, a.authors_csv))
-    elif a.job == "movies-report":
-        reports.print_report(reports.movies_report(spark, a.movies_csv, a.actors_csv, a.cast_csv))
-    elif a.job == "web-log-report":
-        reports.print_report(reports.web_log_report(spark, a.logs_csv))
+    elif a.job in ("weather-report", "books-report", "movies-report", "web-log-report"):
+        report = {
+            "weather-report": lambda: reports.weather_report(spark, a.weather_csv),
+            "books-report": lambda: reports.books_report(spark, a.books_csv, a.authors_csv),
+            "movies-report": lambda: reports.movies_report(spark, a.movies_csv, a.actors_csv, a.cast_csv),
+            "web-log-report": lambda: reports.web_log_report(spark, a.logs_csv),
+        }[a.job]()
+        if a.output:
+            reports.write_report(report, a.output)
+            report = {name: read_parquet(spark, f"{a.output.rstrip('/')}/{name}") for name in report}
+        reports.print_report(report)
     elif a.job == "taxi-mart":
         trips = read_csv_typed(spark, a.trips, TRIP_SCHEMA)
         mart = taxi.taxi_labelled_mart(spark, trips) if a.labelled else taxi.taxi_daily_mart(trips)

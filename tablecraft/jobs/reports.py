@@ -78,6 +78,12 @@ def report_records(report: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def write_report(report: dict[str, DataFrame], output: str) -> None:
+    """Write each analysis as Parquet to ``<output>/<analysis name>``, replacing it."""
+    for name, df in report.items():
+        df.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{name}")
+
+
 def print_report(report: dict[str, DataFrame]) -> None:
     """Print each analysis of a report under its name, every row untruncated."""
     for name, df in report.items():

@@ -302,3 +302,13 @@ def test_every_command_has_help(capsys):
             parser.parse_args([name, "--help"])
         assert stop.value.code == 0
     assert "usage" in capsys.readouterr().out
+
+
+def test_report_job_writes_each_analysis(spark, scratch, capsys):
+    path = _csv(load_table(spark, ODD, "web_logs"), os.path.join(scratch, "logs"))
+    out = os.path.join(scratch, "report")
+    assert main(["web-log-report", path, "--output", out]) == 0
+    assert sorted(os.listdir(out)) == ["daily_response_size", "not_found_count", "requests_per_method", "top_ips"]
+    assert spark_rows(read_parquet(spark, os.path.join(out, "top_ips"))) == spark_rows(
+        weblogs.top_ips(load_table(spark, ODD, "web_logs")))
+    assert "== top_ips" in capsys.readouterr().out
