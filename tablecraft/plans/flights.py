@@ -457,13 +457,13 @@ def flights_null_profile_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 # ---------------------------------------------------------------- approximate statistics
 
-def approx_delay_quantiles(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_delay_quantiles(flights: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median, 90th and 99th percentile departure delay per origin airport.
 
     ``percentile_approx`` keeps a bounded quantile summary per group and task
     and merges summaries, so a hub airport costs no more memory than any other.
-    Each value is one of the airport's delays, within ``1/accuracy`` of the
-    requested rank.
+    Each value is one of the airport's delays, within ``n/accuracy`` positions
+    of the requested rank (0.1% of the airport's delays by default).
     """
     delay = F.col("DEPARTURE_DELAY")
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)

@@ -141,7 +141,7 @@ def tip_share_by_payment_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return tip_share_by_payment(spark, load_table(spark, tables_dir, "trips"))
 
 
-def approx_trip_distance_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_trip_distance_quantiles(trips: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Trips and approximate 50th, 90th and 99th percentile distance per vendor (NULL a group)."""
     q = F.percentile_approx("trip_distance", [0.5, 0.9, 0.99], accuracy)
     stats = trips.groupBy("vendor_id").agg(F.count(F.lit(1)).alias("trips"), q.alias("q"))

@@ -125,7 +125,7 @@ def conflicting_readings_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return conflicting_readings(load_table(spark, tables_dir, "weather"))
 
 
-def approx_station_temperature_median(weather: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_station_temperature_median(weather: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Readings and approximate median temperature per station, from a bounded quantile summary."""
     t = F.col("temperature")
     typed = type_weather(weather).where(t.isNotNull())
