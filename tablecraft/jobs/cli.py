@@ -298,3 +298,10 @@ def main(argv: list[str]) -> int:
             reader = reader.option("maxFilesPerTrigger", a.max_files)
         _run(merge_stream(reader.parquet(a.landing), a.mart), a)
     return 0
+
+
+def run() -> None:
+    """Console entry point: ``tablecraft <job> ...``."""
+    import sys
+
+    sys.exit(main(sys.argv[1:]))
