@@ -1,7 +1,7 @@
 """Movie questions over ``movies``, ``actors`` and the ``movie_actors`` bridge.
 
-The four original questions are answered in SQL over named views, as the
-movies job does; the others use the DataFrame API. Cast rows are aggregated
+The four questions of the movies report are answered in SQL over named
+views; the others use the DataFrame API. Cast rows are aggregated
 per actor or movie before they meet the larger dimensions.
 """
 

@@ -2,7 +2,7 @@
 
 Readers are lazy; writers are the only actions in the library besides the
 stream starters. Parquet keeps column pruning and filter pushdown; CSV and JSON
-are row formats kept for interchange with the original jobs.
+are row formats for interchange with systems that produce or expect text files.
 """
 
 from __future__ import annotations
