@@ -312,3 +312,15 @@ def test_report_job_writes_each_analysis(spark, scratch, capsys):
     assert spark_rows(read_parquet(spark, os.path.join(out, "top_ips"))) == spark_rows(
         weblogs.top_ips(load_table(spark, ODD, "web_logs")))
     assert "== top_ips" in capsys.readouterr().out
+
+
+def test_books_and_movies_report_jobs_print(spark, scratch, capsys):
+    def csv_of(table):
+        return _csv(load_table(spark, ODD, table), os.path.join(scratch, table))
+
+    assert main(["books-report", csv_of("books"), csv_of("authors")]) == 0
+    out = capsys.readouterr().out
+    assert "== top_authors_by_revenue" in out and "== books_since_2000" in out
+    assert main(["movies-report", csv_of("movies"), csv_of("actors"), csv_of("movie_actors")]) == 0
+    out = capsys.readouterr().out
+    assert "== busiest_actor" in out and "== compatriot_casts" in out
