@@ -67,8 +67,8 @@ def test_imputation_and_null_profile(spark):
     filled = [r["x"] for r in impute_mean(df, ["x", "y"]).collect()]
     assert filled == [1.0, 3.0, 5.0, 3.0]
     assert all(r["y"] is None for r in impute_mean(df, ["x", "y"]).collect())
-    by_group = [r["x"] for r in impute_group_mean(df, ["k"], ["x"]).collect()]
-    assert by_group == [1.0, 1.0, 5.0, 3.0]
+    by_group = sorted(map(tuple, impute_group_mean(df, ["k"], ["x"]).select("k", "x").collect()), key=str)
+    assert by_group == sorted([("s1", 1.0), ("s1", 1.0), ("s2", 5.0), (None, 3.0)], key=str)
 
 
 def test_top_k_latest_year_and_count_by(spark):
@@ -176,3 +176,14 @@ def test_cast_columns_by_type_name(spark):
     rows = [tuple(r) for r in out.collect()]
     assert rows[0][:3] == (dt.date(2016, 2, 29), 12, 3.5) and str(rows[0][3]) == "999.99" and rows[0][4] is None
     assert rows[1][:4] == (None, None, None, None) and rows[1][4] == 2
+
+
+def test_mean_imputation_keeps_integer_columns_integral(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("a", None), ("b", 4), (None, None)], "k string, n int")
+    filled = impute_mean(df, ["n"])
+    assert dict(filled.dtypes)["n"] == "int"
+    assert sorted(map(tuple, filled.collect()), key=str) == sorted(
+        [("a", 1), ("a", 2), ("a", 2), ("b", 4), (None, 2)], key=str)
+    by_group = impute_group_mean(df, ["k"], ["n"])
+    assert sorted(map(tuple, by_group.collect()), key=str) == sorted(
+        [("a", 1), ("a", 2), ("a", 1), ("b", 4), (None, 2)], key=str)
