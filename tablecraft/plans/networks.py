@@ -109,3 +109,44 @@ SELECT a.actor_id AS actor_a, b.actor_id AS actor_b, count(*) AS shared_movies
 FROM c a JOIN c b ON a.movie_id = b.movie_id AND a.actor_id < b.actor_id
 GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+ROUTE_HOPS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT ORIGIN_AIRPORT AS src, DESTINATION_AIRPORT AS dst FROM flights
+  WHERE CANCELLED = 0 AND ORIGIN_AIRPORT IS NOT NULL AND DESTINATION_AIRPORT IS NOT NULL
+    AND ORIGIN_AIRPORT <> DESTINATION_AIRPORT
+), bfs(src, dst, hops) USING KEY (src, dst) AS (
+  SELECT src, dst, 1 FROM e
+  UNION
+  SELECT b.src, e.dst, b.hops + 1
+  FROM bfs b JOIN e ON b.dst = e.src
+  WHERE b.src <> e.dst AND NOT EXISTS (SELECT 1 FROM recurring.bfs r WHERE r.src = b.src AND r.dst = e.dst)
+)
+SELECT src AS from_airport, dst AS to_airport, CAST(hops AS INTEGER) AS hops FROM bfs
+"""
+
+ACTOR_SEPARATION_SQL = """
+WITH RECURSIVE m AS (SELECT DISTINCT actor_id, movie_id FROM movie_actors),
+bfs(actor_id, degree) USING KEY (actor_id) AS (
+  SELECT min(actor_id), 0 FROM movie_actors
+  UNION
+  SELECT DISTINCT m2.actor_id, b.degree + 1
+  FROM bfs b JOIN m m1 ON m1.actor_id = b.actor_id JOIN m m2 ON m2.movie_id = m1.movie_id
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.bfs r WHERE r.actor_id = m2.actor_id)
+)
+SELECT actor_id, CAST(degree AS INTEGER) AS degree FROM bfs
+"""
+
+COSTAR_COMPONENTS_SQL = """
+WITH RECURSIVE m AS (SELECT DISTINCT actor_id, movie_id FROM movie_actors),
+cc(actor_id, comp) USING KEY (actor_id) AS (
+  SELECT DISTINCT actor_id, actor_id FROM m
+  UNION
+  SELECT m2.actor_id, min(c.comp)
+  FROM cc c JOIN m m1 ON m1.actor_id = c.actor_id JOIN m m2 ON m2.movie_id = m1.movie_id
+  JOIN recurring.cc r ON r.actor_id = m2.actor_id
+  GROUP BY m2.actor_id, r.comp
+  HAVING min(c.comp) < r.comp
+)
+SELECT actor_id, comp AS component, count(*) OVER (PARTITION BY comp) AS component_size FROM cc
+"""

@@ -150,3 +150,18 @@ def test_costar_pairs_through_large_casts(spark):
     for max_cast in (2, 3, 1000):
         got = sorted(map(norm_row, spark_rows(nw.costar_pairs(df, 2, max_cast))))
         assert got == want, max_cast
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize(
+    "run,sql",
+    [
+        (nw.route_hops_from_tables, nw.ROUTE_HOPS_SQL),
+        (nw.actor_separation_from_tables, nw.ACTOR_SEPARATION_SQL),
+        (nw.costar_components_from_tables, nw.COSTAR_COMPONENTS_SQL),
+    ],
+    ids=["route_hops", "actor_separation", "costar_components"],
+)
+def test_graph_answers_match_duckdb_sql(spark, folder, run, sql):
+    d = tables_dir(folder)
+    assert_matches_sql(run(spark, d), d, sql)
