@@ -21,7 +21,7 @@ def _gap_exceeds(earlier: str | Column, later: str | Column, gap_seconds: int) -
     return wall_clock_micros(later) - wall_clock_micros(earlier) > gap_seconds * 1_000_000
 
 
-def session_starts(events: DataFrame, key: str, ts: str, gap_seconds: int, bucket_minutes: int = 60) -> DataFrame:
+def session_starts(events: DataFrame, key: str, ts: str, gap_seconds: int, bucket_minutes: int = 10) -> DataFrame:
     """``events`` with a ``session_start`` column: the time of the first event of its session.
 
     A session starts at a key's first event and again at each event more than

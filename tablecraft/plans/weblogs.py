@@ -148,7 +148,7 @@ def heavy_hitter_ips_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     return heavy_hitter_ips(load_table(spark, tables_dir, "web_logs"))
 
 
-def ip_sessions(logs: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
+def ip_sessions(logs: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 10) -> DataFrame:
     """Visits per known address: requests split into sessions at gaps over ``gap_minutes``.
 
     One row per session with its first and last request time, requests and
