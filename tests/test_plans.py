@@ -76,7 +76,7 @@ def test_table_means_are_subqueries_not_joins(spark):
     assert "Join" not in plan and "CartesianProduct" not in plan
 
 
-def test_sessions_shuffle_requests_by_address_and_hour(spark):
+def test_sessions_shuffle_requests_by_address_and_time_bucket(spark):
     plan = plan_of(weblogs.ip_sessions_from_tables(spark, tables_dir("sf0.01")))
     shuffles = [line for line in plan.splitlines() if "hashpartitioning(" in line]
     by_bucket = [line for line in shuffles if "hashpartitioning(ip#" in line and "__bucket#" in line]
