@@ -67,3 +67,40 @@ def test_date_parsing(spark, values):
     # Compared as text: year 0 is a valid date here but not a Python date.
     for row in df.select("t", iso_date("t").cast("string").alias("d")).collect():
         assert row["d"] == py_date(row["t"]), row
+
+
+TIMEISH = st.one_of(
+    st.builds(
+        lambda y, mo, d, h, mi, s, f, sep: f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{f}",
+        st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25), st.integers(0, 61),
+        st.integers(0, 61), st.sampled_from(["", ".5", ".05", ".123456", ".000000", ".1234"]),
+        st.sampled_from(["T", "T", " ", "t"]),
+    ),
+    st.text(alphabet="0123456789-:T. ", max_size=22),
+)
+
+
+def py_local_timestamp(text):
+    """The ISO local date-time ``YYYY-MM-DDTHH:MM:SS[.fraction]`` as text, else None."""
+    import datetime as dt
+
+    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?", text):
+        return None
+    try:
+        value = dt.datetime.fromisoformat(text)
+    except ValueError:
+        return None
+    text = value.isoformat(sep=" ", timespec="seconds")
+    if value.microsecond:
+        text += "." + f"{value.microsecond:06d}".rstrip("0")
+    return text
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(TIMEISH, min_size=1, max_size=60))
+def test_local_timestamp_parsing(spark, values):
+    from tablecraft.functions import local_timestamp
+
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    for row in df.select("t", local_timestamp("t").cast("string").alias("ts")).collect():
+        assert row["ts"] == py_local_timestamp(row["t"]), row
