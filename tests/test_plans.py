@@ -82,3 +82,19 @@ def test_sessions_shuffle_requests_by_address_and_time_bucket(spark):
     by_bucket = [line for line in shuffles if "hashpartitioning(ip#" in line and "__bucket#" in line]
     assert by_bucket, shuffles
     assert "CartesianProduct" not in plan
+
+
+def _tree(plan: str) -> list[str]:
+    return plan.split("\n\n")[0].splitlines()
+
+
+def test_flight_details_never_shuffles_the_fact(spark):
+    tree = _tree(plan_of(flights.flight_details_from_tables(spark, tables_dir("sf0.01"))))
+    assert not [line for line in tree if "Exchange (" in line and "BroadcastExchange" not in line]
+    assert sum("BroadcastHashJoin" in line for line in tree) == 3
+
+
+def test_scorecard_joins_the_aggregate_not_the_fact(spark):
+    tree = _tree(plan_of(flights.airline_scorecard_from_tables(spark, tables_dir("sf0.01"))))
+    join = next(i for i, line in enumerate(tree) if "BroadcastHashJoin" in line)
+    assert "HashAggregate" in tree[join + 1]
