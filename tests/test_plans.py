@@ -98,3 +98,21 @@ def test_scorecard_joins_the_aggregate_not_the_fact(spark):
     tree = _tree(plan_of(flights.airline_scorecard_from_tables(spark, tables_dir("sf0.01"))))
     join = next(i for i, line in enumerate(tree) if "BroadcastHashJoin" in line)
     assert "HashAggregate" in tree[join + 1]
+
+
+@pytest.mark.parametrize(
+    "run",
+    [
+        flights.state_pair_flows_from_tables,
+        books.top_authors_by_revenue_from_tables,
+        books.country_decade_output_from_tables,
+        movies.busiest_actor_from_tables,
+        taxi.payment_daily_report_from_tables,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_facts_are_aggregated_before_the_first_join(spark, run):
+    tree = _tree(plan_of(run(spark, tables_dir("sf0.01"))))
+    joins = [i for i, line in enumerate(tree) if "Join" in line]
+    assert joins
+    assert "HashAggregate" in tree[joins[-1] + 1]
