@@ -187,3 +187,16 @@ def test_mean_imputation_keeps_integer_columns_integral(spark):
     by_group = impute_group_mean(df, ["k"], ["n"])
     assert sorted(map(tuple, by_group.collect()), key=str) == sorted(
         [("a", 1), ("a", 2), ("a", 1), ("b", 4), (None, 2)], key=str)
+
+
+def test_every_web_log_question_accepts_generated_logs(spark):
+    logs = generate_web_logs(spark, 3000, seed=5)
+    questions = [
+        weblogs.top_ips, weblogs.requests_per_method, weblogs.status_count, weblogs.daily_response_size,
+        weblogs.hourly_status_mix, weblogs.distinct_ips_per_day, weblogs.approx_distinct_ips_per_day,
+        weblogs.top_error_paths, weblogs.heavy_hitter_ips, weblogs.ip_sessions,
+    ]
+    for question in questions:
+        assert question(logs).count() >= 0
+    sessions = weblogs.ip_sessions(logs)
+    assert sessions.agg(F.sum("requests")).first()[0] == 3000
