@@ -158,6 +158,33 @@ def approx_trip_distance_quantiles_from_tables(spark: SparkSession, tables_dir:
     return approx_trip_distance_quantiles(load_table(spark, tables_dir, "trips"))
 
 
+def trip_quality_issues(trips: DataFrame) -> DataFrame:
+    """Data check: trips per quality problem, for the problems that occur.
+
+    One pass: a single aggregate counts every problem, then the row is
+    unpivoted to ``(issue, trips)``. Payment and rate codes are checked
+    against the fixed code tables' ids.
+    """
+    payment_ids = [i for i, _ in PAYMENT_CODES]
+    rate_ids = [i for i, _ in RATE_CODES]
+    wall = wall_clock_micros
+    checks = {
+        "dropoff_before_pickup": wall("tpep_dropoff_datetime") < wall("tpep_pickup_datetime"),
+        "zero_distance": F.col("trip_distance") == 0,
+        "negative_total": F.col("total_amount") < 0,
+        "missing_vendor": F.col("vendor_id").isNull(),
+        "unknown_payment_type": F.col("payment_type").isNotNull() & ~F.col("payment_type").isin(*payment_ids),
+        "unknown_ratecode": F.col("ratecode_id").isNotNull() & ~F.col("ratecode_id").isin(*rate_ids),
+    }
+    counts = trips.agg(*[F.count_if(cond).alias(name) for name, cond in checks.items()])
+    issues = counts.unpivot([], list(checks), "issue", "trips")
+    return issues.where(F.col("trips") > 0)
+
+
+def trip_quality_issues_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_quality_issues(load_table(spark, tables_dir, "trips"))
+
+
 # The same answers in DuckDB SQL, for the tests. The code tables are inlined as VALUES lists.
 PAYMENT_VALUES = "(VALUES " + ", ".join(f"({i}, '{n}')" for i, n in PAYMENT_CODES) + ") AS p(id, name)"
 RATE_VALUES = "(VALUES " + ", ".join(f"({i}, '{n}')" for i, n in RATE_CODES) + ") AS r(id, name)"
@@ -216,3 +243,19 @@ FROM trips LEFT JOIN {PAYMENT_VALUES} ON trips.payment_type = p.id
 WHERE fare_amount > 0
 GROUP BY payment_type, p.name
 """
+
+TRIP_QUALITY_ISSUES_SQL = f"""
+SELECT issue, trips FROM (
+  UNPIVOT (
+    SELECT count(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime) AS dropoff_before_pickup,
+           count(*) FILTER (WHERE trip_distance = 0) AS zero_distance,
+           count(*) FILTER (WHERE total_amount < 0) AS negative_total,
+           count(*) FILTER (WHERE vendor_id IS NULL) AS missing_vendor,
+           count(*) FILTER (WHERE payment_type NOT IN ({", ".join(str(i) for i, _ in PAYMENT_CODES)}))
+             AS unknown_payment_type,
+           count(*) FILTER (WHERE ratecode_id NOT IN ({", ".join(str(i) for i, _ in RATE_CODES)}))
+             AS unknown_ratecode
+    FROM trips
+  ) ON COLUMNS(*) INTO NAME issue VALUE trips
+) WHERE trips > 0
+"""

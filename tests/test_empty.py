@@ -40,6 +40,7 @@ QUESTIONS = [
     (weblogs.approx_distinct_ips_per_day, ["web_logs"]),
     (taxi.taxi_daily_mart, ["trips"]),
     (taxi.zone_hourly_pickups, ["trips"]),
+    (taxi.trip_quality_issues, ["trips"]),
     (decode_trip_messages, ["trip_messages"]),
     (deduplicated_messages, ["trip_messages"]),
     (encode_trips, ["trips"]),

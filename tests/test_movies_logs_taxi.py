@@ -25,6 +25,7 @@ CASES = [
     (tx.zone_hourly_pickups_from_tables, tx.ZONE_HOURLY_PICKUPS_SQL, False),
     (tx.top_zone_pairs_from_tables, tx.TOP_ZONE_PAIRS_SQL, True),
     (tx.tip_share_by_payment_from_tables, tx.TIP_SHARE_BY_PAYMENT_SQL, False),
+    (tx.trip_quality_issues_from_tables, tx.TRIP_QUALITY_ISSUES_SQL, False),
 ]
 
 
