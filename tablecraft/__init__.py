@@ -7,4 +7,6 @@ strategies. Readers and writers live in ``sources``, column helpers in
 ``plans``, stream jobs in ``streaming`` and command-line jobs in ``jobs``.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
