@@ -104,3 +104,40 @@ def test_local_timestamp_parsing(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     for row in df.select("t", local_timestamp("t").cast("string").alias("ts")).collect():
         assert row["ts"] == py_local_timestamp(row["t"]), row
+
+
+MESSAGE_TIMEISH = st.one_of(
+    st.builds(
+        lambda y, mo, d, h, mi, s, f, sep, z: f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{f}{z}",
+        st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25), st.integers(0, 61),
+        st.integers(0, 61), st.sampled_from(["", ".000", ".5", ".123456"]), st.sampled_from([" ", "T", "t", "_"]),
+        st.sampled_from(["", "Z", "z", "+00:00"]),
+    ),
+    st.text(alphabet="0123456789-: TZ.", max_size=24),
+)
+
+
+def py_message_timestamp(text):
+    """``YYYY-MM-DD HH:MM:SS`` with ``T`` or space, optional fraction and ``Z``, as text, else None."""
+    import datetime as dt
+
+    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?", text):
+        return None
+    try:
+        value = dt.datetime.fromisoformat(text.rstrip("Z").replace("T", " "))
+    except ValueError:
+        return None
+    out = value.isoformat(sep=" ", timespec="seconds")
+    if value.microsecond:
+        out += "." + f"{value.microsecond:06d}".rstrip("0")
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(MESSAGE_TIMEISH, min_size=1, max_size=60))
+def test_message_timestamp_parsing(spark, values):
+    from tablecraft.functions import message_timestamp
+
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    for row in df.select("t", message_timestamp("t").cast("string").alias("ts")).collect():
+        assert row["ts"] == py_message_timestamp(row["t"]), row
