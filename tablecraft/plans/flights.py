@@ -3,9 +3,10 @@
 The fact table is ``flights`` (one row per scheduled leg); ``airlines`` and
 ``airports`` are small dimensions keyed by ``IATA_CODE``. Codes are compared as
 exact text. Wherever the answer is per carrier, route or airport, the fact is
-aggregated first and the small result is joined, so the big table never
-crosses a join. A hub airport that originates a tenth of the rows only
-affects partial aggregates, which Spark combines map-side.
+aggregated first and only the small result is joined; per-flight enrichment
+joins the fact to broadcast dimensions map-side, with no shuffle. A hub
+airport that originates a tenth of the rows only affects partial aggregates,
+which Spark combines map-side.
 """
 
 from __future__ import annotations
