@@ -1,8 +1,11 @@
 """Movie questions over ``movies``, ``actors`` and the ``movie_actors`` bridge.
 
 The four questions of the movies report are answered in SQL over named
-views; the others use the DataFrame API. Cast rows are aggregated
-per actor or movie before they meet the larger dimensions.
+views; the others use the DataFrame API. Per-actor answers reduce the cast
+rows first (counted per actor, or made distinct per actor and movie) before
+they meet the actor and movie tables; pairs of title and country need the
+cast rows themselves, and adaptive execution splits a hot actor's partition
+in those joins.
 """
 
 from __future__ import annotations
