@@ -19,6 +19,10 @@ QUESTIONS = [
     (flights.approx_delay_quantiles, ["flights"]),
     (flights.tail_daily_utilization, ["flights"]),
     (flights.cancellation_reasons_monthly, ["flights"]),
+    (flights.route_performance, ["flights"]),
+    (flights.monthly_carrier_performance, ["flights"]),
+    (flights.approx_tails_per_airline, ["flights"]),
+    (flights.departure_hour_delays, ["flights"]),
     (networks.route_hops, ["flights"]),
     (networks.airport_rank, ["flights"]),
     (networks.costar_pairs, ["movie_actors"]),
@@ -30,16 +34,32 @@ QUESTIONS = [
     (weather.wettest_station_latest_year, ["weather"]),
     (weather.conflicting_readings, ["weather"]),
     (weather.station_anomaly_days, ["weather"]),
+    (weather.monthly_avg_temperature, ["weather"]),
+    (weather.station_monthly_climate, ["weather"]),
+    (weather.approx_station_temperature_median, ["weather"]),
+    (weather.weather_null_profile, ["weather"]),
     (books.top_authors_by_revenue, ["books", "authors"]),
     (books.author_average_price, ["books", "authors"]),
     (books.country_decade_output, ["books", "authors"]),
     (books.author_price_trend, ["books"]),
+    (books.books_with_authors, ["books", "authors"]),
+    (books.books_per_genre, ["books"]),
+    (books.genre_price_stats, ["books"]),
+    (books.books_without_author, ["books", "authors"]),
     (movies.actor_filmography, ["actors", "movie_actors", "movies"]),
     (weblogs.ip_sessions, ["web_logs"]),
     (weblogs.heavy_hitter_ips, ["web_logs"]),
     (weblogs.approx_distinct_ips_per_day, ["web_logs"]),
+    (weblogs.top_ips, ["web_logs"]),
+    (weblogs.requests_per_method, ["web_logs"]),
+    (weblogs.daily_response_size, ["web_logs"]),
+    (weblogs.hourly_status_mix, ["web_logs"]),
+    (weblogs.distinct_ips_per_day, ["web_logs"]),
+    (weblogs.top_error_paths, ["web_logs"]),
     (taxi.taxi_daily_mart, ["trips"]),
     (taxi.zone_hourly_pickups, ["trips"]),
+    (taxi.top_zone_pairs, ["trips"]),
+    (taxi.approx_trip_distance_quantiles, ["trips"]),
     (taxi.trip_quality_issues, ["trips"]),
     (decode_trip_messages, ["trip_messages"]),
     (deduplicated_messages, ["trip_messages"]),
