@@ -87,8 +87,12 @@ def books_since(books: DataFrame, authors: DataFrame, year: int = 2000) -> DataF
     """Joined books published on or after 1 January of ``year``, most expensive first.
 
     Equal prices are ordered by book id, which also lets the range partitioner
-    of the sort split a price shared by very many books across tasks.
+    of the sort split a price shared by very many books across tasks. Only
+    ``YYYY-MM-DD`` text types to a date, and for it text order is date order,
+    so a text comparison runs first: it drops nothing that qualifies and it
+    reaches the Parquet scan, which can skip row groups.
     """
+    books = books.where(F.col("publish_date") >= F.lit(f"{year:04d}-01-01"))
     joined = books_with_authors(books, authors)
     recent = joined.where(F.col("publish_date") >= F.lit(dt.date(year, 1, 1)))
     return recent.orderBy(F.desc_nulls_last("price"), F.asc("book_id"))

@@ -68,6 +68,8 @@ def test_filters_reach_the_scan(spark):
     assert "IsNotNull(DEPARTURE_DELAY)" in plan
     plan = plan_of(taxi.tip_share_by_payment_from_tables(spark, tables_dir("sf0.01")))
     assert "GreaterThan(fare_amount,0.0)" in plan
+    plan = plan_of(books.books_since_2000_from_tables(spark, tables_dir("sf0.01")))
+    assert "GreaterThanOrEqual(publish_date,2000-01-01)" in plan
 
 
 def test_table_means_are_subqueries_not_joins(spark):
