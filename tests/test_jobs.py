@@ -240,9 +240,13 @@ def test_zone_hourly_stream_job_emits_closed_hours(spark, scratch):
 
     messages = load_table(spark, ODD, "trip_messages")
     folder, out, ckpt = (os.path.join(scratch, x) for x in ("messages", "out", "ckpt"))
-    messages.repartitionByRange(3, "msg_offset").write.parquet(folder)
+    cut = messages.approxQuantile("msg_offset", [0.5], 0.0)[0]
+    first, second = messages.where(F.col("msg_offset") <= cut), messages.where(F.col("msg_offset") > cut)
     args = ["zone-hourly-stream", "--source-folder", folder, "--max-files", "1", "--checkpoint", ckpt,
             "--available-now", "--output", out, "--lateness", "1 hour"]
+    first.repartitionByRange(2, "msg_offset").write.parquet(folder)
+    assert main(args) == 0
+    second.repartitionByRange(2, "msg_offset").write.mode("append").parquet(folder)
     assert main(args) == 0
     hourly = zone_hourly_watermarked(decode_messages(messages))
     emitted = read_archive(spark, out, hourly.schema, "parquet") if os.path.exists(out) else None
