@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,6 +98,23 @@ def _run(writer, a: argparse.Namespace) -> None:
     start_stream(writer, a.checkpoint, trigger=a.trigger, available_now=a.available_now).awaitTermination()
 
 
+def table_questions() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every question that reads ``<tables>/<name>.parquet``, by name (its runner without ``_from_tables``)."""
+    from tablecraft.plans import books as books_plans
+    from tablecraft.plans import flights as flight_plans
+    from tablecraft.plans import models as model_plans
+    from tablecraft.plans import movies, networks, weather, weblogs
+    from tablecraft.plans import taxi as taxi_plans
+    from tablecraft.streaming import messages
+
+    found = {}
+    for module in (flight_plans, networks, model_plans, weather, books_plans, movies, weblogs, taxi_plans, messages):
+        for attr in dir(module):
+            if attr.endswith("_from_tables"):
+                found[attr.removesuffix("_from_tables")] = getattr(module, attr)
+    return found
+
+
 def _partition_arg(p: argparse.ArgumentParser) -> None:
     p.add_argument("--partition-by", nargs="+", metavar="COLUMN", help="partition the Parquet output by these columns")
 
@@ -106,6 +124,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m tablecraft.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
 
+    p = sub.add_parser("question", help="run any question over a folder of Parquet tables and write the answer")
+    p.add_argument("name", help="the question, for example airline_scorecard or ip_sessions")
+    p.add_argument("tables", help="folder holding <table>.parquet for each table the question reads")
+    p.add_argument("output", help="Parquet folder for the answer (replaced)")
+    _partition_arg(p)
+
     p = sub.add_parser("busiest-aircraft", help="print the ten busiest tail numbers")
     p.add_argument("flights")
 
@@ -217,7 +241,12 @@ def main(argv: list[str]) -> int:
     """Run the job named by ``argv``; returns the process exit code."""
     a = build_parser().parse_args(argv)
     spark = _session()
-    if a.job == "busiest-aircraft":
+    if a.job == "question":
+        questions = table_questions()
+        if a.name not in questions:
+            raise SystemExit(f"unknown question {a.name!r}; known: {', '.join(sorted(questions))}")
+        write_parquet(questions[a.name](spark, a.tables), a.output, partition_by=a.partition_by)
+    elif a.job == "busiest-aircraft":
         reports.show_all(flights.busiest_aircraft(read_parquet(spark, a.flights)))
     elif a.job == "busiest-routes":
         _write_and_print(spark, flights.busiest_routes(read_parquet(spark, a.flights)), a.output, True, a.partition_by)

@@ -296,7 +296,7 @@ def test_every_command_has_help(capsys):
 
     parser = build_parser()
     commands = [
-        "busiest-aircraft", "busiest-routes", "airport-delay-stats", "flight-details", "airline-scorecard",
+        "question", "busiest-aircraft", "busiest-routes", "airport-delay-stats", "flight-details", "airline-scorecard",
         "books-with-authors", "delay-model", "tip-model", "weather-report", "books-report", "movies-report",
         "web-log-report", "taxi-mart", "publish-trips", "payment-report-stream", "trip-archive-stream",
         "vendor-revenue-stream", "dedup-stream", "zone-hourly-stream", "status-counts-stream", "mart-merge-stream",
@@ -328,3 +328,19 @@ def test_books_and_movies_report_jobs_print(spark, scratch, capsys):
     assert main(["movies-report", csv_of("movies"), csv_of("actors"), csv_of("movie_actors")]) == 0
     out = capsys.readouterr().out
     assert "== busiest_actor" in out and "== compatriot_casts" in out
+
+
+@pytest.mark.parametrize("name", ["airline_scorecard", "ip_sessions", "costar_pairs", "not_found_count"])
+def test_question_command_runs_any_table_question(spark, scratch, name):
+    from tablecraft.jobs.cli import table_questions
+
+    out = os.path.join(scratch, name)
+    assert main(["question", name, ODD, out]) == 0
+    want = table_questions()[name](spark, ODD)
+    assert same_multiset(spark_rows(read_parquet(spark, out).select(*want.columns)), spark_rows(want))
+
+
+def test_question_command_names_unknown_questions(spark, scratch):
+    with pytest.raises(SystemExit) as stop:
+        main(["question", "no_such_question", ODD, os.path.join(scratch, "x")])
+    assert "airline_scorecard" in str(stop.value.code)
