@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.functions import strict_integer
 from tablecraft.jobs import reports
-from tablecraft.plans import books, flights, models, taxi
+from tablecraft.plans import books, flights, models, movies, networks, taxi, weather, weblogs
 from tablecraft.sources import TRIP_SCHEMA, read_csv, read_csv_typed, read_parquet, write_csv, write_parquet
 from tablecraft.sources.jdbc import write_jdbc
 from tablecraft.sources.kafka import read_kafka_stream, write_kafka, write_kafka_stream
@@ -35,9 +35,11 @@ from tablecraft.streaming import (
     zone_hourly_watermarked,
 )
 
+from tablecraft.streaming import messages as message_jobs
+from tablecraft.streaming.mart_merge import merge_stream
+
 # The access log as the jobs receive it: every column is text.
 LOG_SCHEMA = "ip string, timestamp string, method string, url string, response_code string, response_size string"
-from tablecraft.streaming.mart_merge import merge_stream
 
 
 def _session() -> SparkSession:
@@ -100,15 +102,8 @@ def _run(writer, a: argparse.Namespace) -> None:
 
 def table_questions() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every question that reads ``<tables>/<name>.parquet``, by name (its runner without ``_from_tables``)."""
-    from tablecraft.plans import books as books_plans
-    from tablecraft.plans import flights as flight_plans
-    from tablecraft.plans import models as model_plans
-    from tablecraft.plans import movies, networks, weather, weblogs
-    from tablecraft.plans import taxi as taxi_plans
-    from tablecraft.streaming import messages
-
     found = {}
-    for module in (flight_plans, networks, model_plans, weather, books_plans, movies, weblogs, taxi_plans, messages):
+    for module in (flights, networks, models, weather, books, movies, weblogs, taxi, message_jobs):
         for attr in dir(module):
             if attr.endswith("_from_tables"):
                 found[attr.removesuffix("_from_tables")] = getattr(module, attr)
