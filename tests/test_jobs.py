@@ -344,3 +344,20 @@ def test_question_command_names_unknown_questions(spark, scratch):
     with pytest.raises(SystemExit) as stop:
         main(["question", "no_such_question", ODD, os.path.join(scratch, "x")])
     assert "airline_scorecard" in str(stop.value.code)
+
+
+def test_module_entry_point_runs_in_a_fresh_process(spark, scratch):
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    out = os.path.join(scratch, "top_ips")
+    root = Path(__file__).resolve().parents[1]
+    env = dict(os.environ, PYTHONPATH=str(root))
+    done = subprocess.run(
+        [sys.executable, "-m", "tablecraft.jobs", "question", "top_ips", ODD, out],
+        cwd=scratch, env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    want = weblogs.top_ips(load_table(spark, ODD, "web_logs"))
+    assert same_multiset(spark_rows(read_parquet(spark, out)), spark_rows(want))
