@@ -3,7 +3,8 @@
 Every job takes its input and output locations as arguments and uses the
 session that ``spark-submit`` configures. Written results replace their
 target folder; printed results are read back from what was written, so the
-plan runs once.
+plan runs once. Besides one command per job, ``question NAME TABLES OUTPUT``
+runs any question that reads ``<TABLES>/<table>.parquet`` files.
 """
 
 from __future__ import annotations
