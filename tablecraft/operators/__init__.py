@@ -1,11 +1,21 @@
 """Reusable DataFrame operators built from Spark's relational primitives."""
 
 from tablecraft.operators.cleaning import cast_columns, impute_group_mean, impute_mean, null_profile
+from tablecraft.operators.graph import (
+    bipartite_distances,
+    connected_components,
+    pagerank,
+    shared_group_pairs,
+    shortest_hops,
+)
 from tablecraft.operators.relational import count_by, join_dimension, label_codes, latest_year, top_k
+from tablecraft.operators.sessions import session_starts
 from tablecraft.operators.sql import run_sql
 
 __all__ = [
+    "bipartite_distances",
     "cast_columns",
+    "connected_components",
     "count_by",
     "impute_group_mean",
     "impute_mean",
@@ -13,6 +23,10 @@ __all__ = [
     "label_codes",
     "latest_year",
     "null_profile",
+    "pagerank",
     "run_sql",
+    "session_starts",
+    "shared_group_pairs",
+    "shortest_hops",
     "top_k",
 ]
