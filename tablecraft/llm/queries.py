@@ -48,7 +48,7 @@ def toxicity_scores_from_tables(spark: SparkSession, tables: str) -> DataFrame:
     docs = load_table(spark, tables, "documents")
     labels = load_table(spark, tables, "labels")
     model = toxicity.train(docs, labels.where(~_held_out()))
-    return toxicity.score(docs, model, "doc_id").select(
+    return toxicity.score(docs.select("doc_id", "text"), model).select(
         "doc_id",
         _held_out().alias("held_out"),
         F.col("toxicity").alias("score"),

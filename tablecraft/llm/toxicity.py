@@ -238,19 +238,20 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> Toxicity
     return fit(((r["text"], r["toxic"]) for r in sample.select("text", "toxic").toLocalIterator()), share or 0.0)
 
 
-def score(docs: DataFrame, model: ToxicityModel, *keep: str, text_col: str = "text") -> DataFrame:
-    """The columns ``keep`` and ``text_col`` of every row plus ``toxicity``, from 0 to 1.
+def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with a column ``toxicity``, from 0 to 1; a column of that name is replaced.
 
     Only the text decides. A NULL text is scored as an empty one.
     """
     sent = docs.sparkSession.sparkContext.broadcast((model.table, model.slope, model.offset))
-    rows = docs.select(F.coalesce(text_col, F.lit("")).alias("judged"), F.struct(*keep, text_col).alias("row"))
+    kept = [c for c in docs.columns if c != "toxicity"]
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(text_col).alias("text"))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, toxicity double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = ToxicityModel(*sent.value)
-        for piece in pieces(batches, column=0):
-            judged = pa.array(fitted.scores(piece.column(0).to_pylist()))
-            yield pa.RecordBatch.from_arrays([piece.column(1), judged], names=["row", "toxicity"])
+        for piece in pieces(batches):
+            judged = pa.array(fitted.scores(piece.column(1).to_pylist()))
+            yield pa.RecordBatch.from_arrays([piece.column(0), judged], names=["row", "toxicity"])
 
     return rows.mapInArrow(run, schema).select("row.*", "toxicity")
