@@ -3,16 +3,19 @@
 A long text need not be encoded in one piece. Two neighbouring bytes that no
 token of the vocabulary has inside it can never be merged, so a cut between
 them is certain where the tokenizer also ends a word. Texts are split at such
-cuts, each distinct fragment is encoded once per task by the ``tokenizers``
-library, and the token ids are put together again. The result equals encoding
-the whole text.
+cuts, distinct fragments are encoded once, and the token ids are put together
+again. The result equals encoding the whole text.
+
+The ``tokenizers`` library supplies the vocabulary and its merges, prepares
+the text and encodes fragments that hold anything but letters. Plain words,
+by far the most, are merged together in arrays, one merge per word and step.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,7 @@ from tablecraft.llm.batches import pieces
 REMEMBERED = 1 << 20
 ASCII = [chr(b) for b in range(128)]
 SPACE_THEN_WORD = re.compile(r" (?=\S)")
+LONE_BREAK = re.compile(r"(?<=\S)(\n)(?=\S)")
 SPACE_THEN_SPACE = re.compile(r" \s")
 
 
@@ -57,6 +61,75 @@ def certain_cuts(tokenizer: Tokenizer, keeps_spaces: bool) -> set[str]:
     return pairs
 
 
+class WordMerger:
+    """Applies a vocabulary's merges to many words at once."""
+
+    def __init__(self, definition: str):
+        model = json.loads(definition)["model"]
+        vocab, suffix = model["vocab"], model["end_of_word_suffix"] or ""
+        letters = byte_letters()
+        self.inner = np.array([vocab[c] for c in letters])
+        self.last = np.array([vocab[c + suffix] for c in letters])
+        pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+        keys = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs])
+        self.merged = np.array([vocab[a + b] for a, b in pairs])
+        self.ranks = np.argsort(keys)
+        self.keys = keys[self.ranks]
+        self.none = len(pairs)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place of each pair among the merges, ``none`` if it is not one."""
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, wanted), self.none - 1)
+        return np.where(self.keys[at] == wanted, self.ranks[at], self.none)
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word (none empty) as unsigned 32-bit integers."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        raw = np.frombuffer(b"".join(words), np.uint8)
+        own, tokens = np.repeat(np.arange(len(words)), lengths), self.inner[raw]
+        ends = np.cumsum(lengths) - 1
+        tokens[ends] = self.last[raw[ends]]
+        rank = np.append(self._rank(tokens[:-1], tokens[1:]), self.none)
+        rank[ends] = self.none
+        done = []
+        while len(own):
+            starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+            best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(own))))
+            over = best == self.none
+            done.append((own[over], tokens[over]))
+            own, tokens, rank, best = (x[~over] for x in (own, tokens, rank, best))
+            # In every word left, the first pair of the best rank becomes one token.
+            at = np.flatnonzero(rank == best)
+            at = at[np.append(True, own[at][1:] != own[at][:-1])[: len(at)]]
+            tokens[at] = self.merged[rank[at]]
+            rank[at] = rank[at + 1]
+            stay = np.ones(len(own), bool)
+            stay[at + 1] = False
+            own, tokens, rank = own[stay], tokens[stay], rank[stay]
+            at -= np.arange(len(at))
+            for left in (at, at - 1):
+                left = left[(left >= 0) & (left + 1 < len(own))]
+                left = left[own[left] == own[left + 1]]
+                rank[left] = self._rank(tokens[left], tokens[left + 1])
+        own, tokens = (np.concatenate(x) for x in zip(*done, strict=True)) if done else (ends, ends)
+        ids = tokens[np.argsort(own, kind="stable")].astype(np.uint32).tobytes()
+        cuts = [0, *(4 * np.cumsum(np.bincount(own, minlength=len(words)))).tolist()]
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+
+def _is_word(text: str) -> bool:
+    """Whether a text is letters only, a space before them allowed."""
+    return text.isalpha() or text[:1] == " " and text[1:].isalpha()
+
+
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if printable, else one from U+0100 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
+
+
 class FragmentEncoder:
     """Encodes texts by their fragments and remembers the ids of the words it has met."""
 
@@ -66,6 +139,7 @@ class FragmentEncoder:
         self.keeps_spaces = self.tokenizer.encode(" a").ids != self.tokenizer.encode("a").ids
         self.cuts = certain_cuts(self.tokenizer, self.keeps_spaces)
         self.added = [token["content"] for token in json.loads(definition)["added_tokens"]]
+        self.merger = WordMerger(definition)
         self.known: dict[str, bytes] = {}
 
     def words(self, text: str) -> list[str]:
@@ -80,19 +154,33 @@ class FragmentEncoder:
 
     def fragments(self, word: str) -> list[str]:
         """A word cut further, at every certain pair; special tokens stay whole."""
-        if word.isalpha() or any(a in word for a in self.added):
+        if word[-2:] in self.cuts and word[1:-1].isalpha():
+            return [word[:-1], word[-1]]
+        if any(a in word for a in self.added):
             return [word]
+        if LONE_BREAK.search(word):
+            # A single line break between words is a word of its own in every tokenizer.
+            return [f for part in LONE_BREAK.split(word) if part for f in self.fragments(part)]
         cuts = [0, *(i + 1 for i in range(len(word) - 1) if word[i : i + 2] in self.cuts), len(word)]
         return [word[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
-    def _learn(self, words: Iterable[str]) -> None:
-        parts = {word: self.fragments(word) for word in words}
-        new = list({f for fragments in parts.values() for f in fragments} - self.known.keys())
-        for fragment, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words and remember their ids."""
+        plain = {w for w in words if _is_word(w)}
+        parts = {word: self.fragments(word) for word in words - plain}
+        new = {f for fragments in parts.values() for f in fragments} - self.known.keys() - plain
+        letters = {f for f in new if _is_word(f)}
+        plain = [*plain, *letters]
+        ready = plain
+        if plain and self.tokenizer.normalizer:
+            # No step of the preparation looks across a line of letters and a space.
+            ready = self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ")
+        self.known.update(zip(plain, self.merger.encode([w.encode() for w in ready]), strict=True))
+        others = list(new - letters)
+        for fragment, encoded in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False), strict=True):
             self.known[fragment] = np.array(encoded.ids, np.uint32).tobytes()
         for word, fragments in parts.items():
-            if len(fragments) > 1:
-                self.known[word] = b"".join(map(self.known.__getitem__, fragments))
+            self.known[word] = b"".join(map(self.known.__getitem__, fragments))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers."""

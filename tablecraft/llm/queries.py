@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import bpe, decontamination, secret_scan, sharding, simhash, toxicity
+from tablecraft.llm import bpe, decontamination, secret_scan, sharding, simhash, token_files, toxicity
 from tablecraft.session import scratch_path
 from tablecraft.sources import load_table
 
@@ -119,3 +119,13 @@ def shards_from_tables(spark: SparkSession, tables: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         F.col("slot").alias("virtual_slot"),
     )
+
+
+def token_files_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from compact token files."""
+    path = scratch_path(spark, "token-files")
+    docs = load_table(spark, tables, "documents")
+    token_files.write_tokens(docs, tokenizer_definition("byte_bpe_50k.json"), path, end_id=2)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
+    )
