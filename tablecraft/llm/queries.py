@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import bpe, decontamination, secret_scan, sharding, simhash, token_files, toxicity
+from tablecraft.llm import bpe, decontamination, secret_scan, sharding, simhash, token_files, toxicity, warc
 from tablecraft.session import scratch_path
 from tablecraft.sources import load_table
 
@@ -129,3 +129,21 @@ def token_files_from_tables(spark: SparkSession, tables: str) -> DataFrame:
     return token_files.read_tokens(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
     )
+
+
+def web_archive_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Payload size, digest and record type of every page after archiving all pages and reading them back."""
+    path = scratch_path(spark, "web-archive")
+    warc.write_pages(load_table(spark, tables, "pages"), path, date="2024-01-01T00:00:00Z")
+    captures = warc.captures(warc.read_records(spark, path))
+
+    def noted(name: str) -> Column:
+        return F.try_element_at("metadata", F.lit(name)).cast("bigint")
+
+    return captures.select(
+        noted("page-id").alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        F.col("response.type").alias("record_type"),
+        noted("repeats-page").alias("refers_to"),
+    )
