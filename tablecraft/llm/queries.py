@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import bpe, decontamination, secret_scan, sharding, simhash, token_files, toxicity, warc
+from tablecraft.llm import bpe, chat, decontamination, secret_scan, sharding, simhash, token_files, toxicity, warc
 from tablecraft.session import scratch_path
 from tablecraft.sources import load_table
 
@@ -147,3 +147,14 @@ def web_archive_from_tables(spark: SparkSession, tables: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         noted("repeats-page").alias("refers_to"),
     )
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation after formatting all turns, writing them and reading them back.
+
+    ``conversations`` has a text message per row: ``conv_id``, ``turn``, ``role`` and ``text``.
+    """
+    spark, path = conversations.sparkSession, scratch_path(conversations.sparkSession, "chat-text")
+    messages = conversations.select("conv_id", "turn", "role", chat.text_part("text").alias("parts"))
+    chat.format_turns(messages).write.parquet(path)
+    return chat.conversation_digests(chat.read_turns(spark.read.parquet(path)))
