@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,9 @@ from tokenizers import Tokenizer
 
 from tablecraft.llm.batches import pieces
 
-# Distinct words whose ids a task remembers, about 200 bytes each.
-REMEMBERED = 1 << 20
+# Distinct fragments whose ids a task remembers, about 200 bytes each.
+REMEMBERED = 1 << 19
 ASCII = [chr(b) for b in range(128)]
-SPACE_THEN_WORD = re.compile(r" (?=\S)")
-LONE_BREAK = re.compile(r"(?<=\S)(\n)(?=\S)")
-SPACE_THEN_SPACE = re.compile(r" \s")
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -48,7 +46,9 @@ def certain_cuts(tokenizer: Tokenizer, keeps_spaces: bool) -> set[str]:
     between the two. Where white space is kept, its own grouping depends on
     what follows, so there is no cut after it.
     """
-    inside = {pair for token in tokenizer.get_vocab() for pair in zip(token, token[1:], strict=False)}
+    suffix = tokenizer.model.end_of_word_suffix or ""
+    tokens = [token.removesuffix(suffix) for token in tokenizer.get_vocab(False)]
+    inside = {pair for token in tokens for pair in zip(token, token[1:], strict=False)}
     pairs = set()
     for a in ASCII:
         for b in ASCII:
@@ -61,6 +61,20 @@ def certain_cuts(tokenizer: Tokenizer, keeps_spaces: bool) -> set[str]:
     return pairs
 
 
+def fragment_pattern(cuts: set[str]) -> re.Pattern | None:
+    """A pattern whose matches divide a text at certain cuts only, or None if words cannot be cut off.
+
+    It matches a word with the space before it, or other characters up to the
+    next word. Characters that may share a token with letters after them, such
+    as an apostrophe, keep those letters.
+    """
+    letters, others = [c for c in ASCII if c.isalpha()], [c for c in ASCII if not c.isalpha()]
+    if any(a + b not in cuts for a in letters for b in others):
+        return None
+    sticky = "".join(re.escape(b) for b in others if b != " " and any(b + a not in cuts for a in letters))
+    return re.compile(rf" ?[^\W\d_]+|[\W\d_]*(?:[{sticky}]|[^\S ])[^\W\d_]+|[\W\d_]+?(?= ?[^\W\d_]|\Z)")
+
+
 class WordMerger:
     """Applies a vocabulary's merges to many words at once."""
 
@@ -76,6 +90,10 @@ class WordMerger:
         self.ranks = np.argsort(keys)
         self.keys = keys[self.ranks]
         self.none = len(pairs)
+        bytes_ = np.arange(256)
+        # Ranks of single-byte pairs, looked up directly: most of all lookups.
+        self.first = self._rank(self.inner[bytes_[:, None]], self.inner[bytes_])
+        self.first_last = self._rank(self.inner[bytes_[:, None]], self.last[bytes_])
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The place of each pair among the merges, ``none`` if it is not one."""
@@ -90,7 +108,9 @@ class WordMerger:
         own, tokens = np.repeat(np.arange(len(words)), lengths), self.inner[raw]
         ends = np.cumsum(lengths) - 1
         tokens[ends] = self.last[raw[ends]]
-        rank = np.append(self._rank(tokens[:-1], tokens[1:]), self.none)
+        rank = np.append(self.first[raw[:-1], raw[1:]], self.none)
+        longer = ends[lengths > 1]
+        rank[longer - 1] = self.first_last[raw[longer - 1], raw[longer]]
         rank[ends] = self.none
         done = []
         while len(own):
@@ -118,11 +138,6 @@ class WordMerger:
         return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
-def _is_word(text: str) -> bool:
-    """Whether a text is letters only, a space before them allowed."""
-    return text.isalpha() or text[:1] == " " and text[1:].isalpha()
-
-
 def byte_letters() -> list[str]:
     """The letter that stands for each byte in byte-level vocabularies: itself if printable, else one from U+0100 on."""
     plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -131,64 +146,48 @@ def byte_letters() -> list[str]:
 
 
 class FragmentEncoder:
-    """Encodes texts by their fragments and remembers the ids of the words it has met."""
+    """Encodes texts by their fragments and remembers the ids of those it has met."""
 
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
+        self.merger = WordMerger(definition)
+        self.added = [token["content"] for token in json.loads(definition)["added_tokens"]]
         # Some tokenizers make a space part of the next word's tokens, others drop white space.
         self.keeps_spaces = self.tokenizer.encode(" a").ids != self.tokenizer.encode("a").ids
-        self.cuts = certain_cuts(self.tokenizer, self.keeps_spaces)
-        self.added = [token["content"] for token in json.loads(definition)["added_tokens"]]
-        self.merger = WordMerger(definition)
+        self.pattern = fragment_pattern(certain_cuts(self.tokenizer, self.keeps_spaces))
+        normalizer = self.tokenizer.normalizer
+        self.composes = normalizer is not None and normalizer.normalize_str("e\u0301") == "\u00e9"
         self.known: dict[str, bytes] = {}
 
-    def words(self, text: str) -> list[str]:
-        """The text cut at spaces: these pairs are certain cuts in every vocabulary handled here."""
-        if not self.keeps_spaces:
-            return text.split(" ")
-        if SPACE_THEN_SPACE.search(text):
-            first, *rest = SPACE_THEN_WORD.split(text)
-        else:
-            first, *rest = text.split(" ")
-        return [first, *map(" ".__add__, rest)]
-
-    def fragments(self, word: str) -> list[str]:
-        """A word cut further, at every certain pair; special tokens stay whole."""
-        if word[-2:] in self.cuts and word[1:-1].isalpha():
-            return [word[:-1], word[-1]]
-        if any(a in word for a in self.added):
-            return [word]
-        if LONE_BREAK.search(word):
-            # A single line break between words is a word of its own in every tokenizer.
-            return [f for part in LONE_BREAK.split(word) if part for f in self.fragments(part)]
-        cuts = [0, *(i + 1 for i in range(len(word) - 1) if word[i : i + 2] in self.cuts), len(word)]
-        return [word[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words and remember their ids."""
-        plain = {w for w in words if _is_word(w)}
-        parts = {word: self.fragments(word) for word in words - plain}
-        new = {f for fragments in parts.values() for f in fragments} - self.known.keys() - plain
-        letters = {f for f in new if _is_word(f)}
-        plain = [*plain, *letters]
-        ready = plain
-        if plain and self.tokenizer.normalizer:
-            # No step of the preparation looks across a line of letters and a space.
-            ready = self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ")
-        self.known.update(zip(plain, self.merger.encode([w.encode() for w in ready]), strict=True))
-        others = list(new - letters)
+    def fragments(self, text: str) -> list[str]:
+        """The text in pieces that can be encoded on their own; one with special tokens stays whole."""
+        if self.pattern is None or any(a in text for a in self.added):
+            return [text]
+        if self.composes and not text.isascii():
+            # An accent must not be cut from the letter that it will join.
+            text = unicodedata.normalize("NFC", text)
+        return self.pattern.findall(text)
+
+    def _learn(self, fragments: set[str]) -> None:
+        """Encode new fragments and remember their ids."""
+        words = [f for f in fragments if f.isalpha() or f[:1] == " " and f[1:].isalpha()]
+        ready = words
+        if self.tokenizer.normalizer:
+            # No step of the preparation looks from one word into the next.
+            ready = self.tokenizer.normalizer.normalize_str(" ".join(map(str.strip, words))).split(" ")
+        if words:
+            self.known.update(zip(words, self.merger.encode([w.encode() for w in ready]), strict=True))
+        others = list(fragments.difference(words))
         for fragment, encoded in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False), strict=True):
             self.known[fragment] = np.array(encoded.ids, np.uint32).tobytes()
-        for word, fragments in parts.items():
-            self.known[word] = b"".join(map(self.known.__getitem__, fragments))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        split = [self.words(text) for text in texts]
+        split = [self.fragments(text) for text in texts]
         self._learn(set().union(*split) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return [b"".join(map(self.known.__getitem__, fragments)) for fragments in split]
 
 
 def encode(docs: DataFrame, definition: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -216,6 +215,25 @@ def encode(docs: DataFrame, definition: str, text_col: str = "text", ids_col: st
     return rows.mapInArrow(run, schema).select(*[F.col("row")[c].alias(c) for c in others], F.col("ids").alias(ids_col))
 
 
+def decoder(definition: str) -> Callable[[Sequence[int]], str]:
+    """A function from token ids to text that spells out special tokens."""
+    tokenizer = load_tokenizer(definition)
+    if tokenizer.decoder:
+        return lambda ids: tokenizer.decode(list(ids), skip_special_tokens=False)
+    # Without a decoder the library sets a space between tokens and skips unknown ids.
+    vocab = tokenizer.get_vocab()
+    spelled = np.full(max(vocab.values()) + 1, None, object)
+    spelled[list(vocab.values())] = list(vocab)
+    known = np.array([s is not None for s in spelled])
+
+    def join(ids: Sequence[int]) -> str:
+        ids = np.asarray(ids, np.int64)
+        ids = ids[(ids >= 0) & (ids < len(spelled))]
+        return " ".join(spelled[ids[known[ids]]].tolist())
+
+    return join
+
+
 def decode(tokens: DataFrame, definition: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """``tokens`` with a column ``text_col`` holding the decoded ``ids_col``; special tokens are spelled out.
 
@@ -226,11 +244,11 @@ def decode(tokens: DataFrame, definition: str, ids_col: str = "ids", text_col: s
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(sent.value)
+        decode_one = decoder(sent.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 100):
                 some = batch.slice(first, 100)
-                texts = [tokenizer.decode(ids.as_py() or [], skip_special_tokens=False) for ids in some.column(1)]
+                texts = [decode_one(ids.values.to_numpy() if ids.is_valid else []) for ids in some.column(1)]
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array(texts, pa.string())], names=["row", "text"])
 
     return rows.mapInArrow(run, schema).select("row.*", F.col("text").alias(text_col))
