@@ -20,14 +20,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablecraft.llm.batches import pieces
 
-# Distinct fragments whose ids a task remembers, about 200 bytes each.
-REMEMBERED = 1 << 19
+# Distinct fragments whose ids a worker remembers, about 200 bytes each.
+REMEMBERED = 800_000
 ASCII = [chr(b) for b in range(128)]
 
 
@@ -190,6 +191,18 @@ class FragmentEncoder:
         return [b"".join(map(self.known.__getitem__, fragments)) for fragments in split]
 
 
+def shared_encoder(sent: Broadcast) -> FragmentEncoder:
+    """The encoder for a broadcast ``{"definition": text}``.
+
+    A Python worker keeps broadcast values from task to task, so the encoder
+    stored there serves all tasks of a worker with what it remembers.
+    """
+    held = sent.value
+    if "encoder" not in held:
+        held["encoder"] = FragmentEncoder(held["definition"])
+    return held["encoder"]
+
+
 def encode(docs: DataFrame, definition: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with ``text_col`` replaced by ``ids_col``, the token ids of the whole text.
 
@@ -197,13 +210,13 @@ def encode(docs: DataFrame, definition: str, text_col: str = "text", ids_col: st
     are not added, but recognised where a text spells them. A NULL or empty
     text has no tokens. All other columns are kept.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(definition)
+    sent = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     others = [c for c in docs.columns if c != text_col]
     rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), F.col(text_col).alias("text"))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FragmentEncoder(sent.value)
+        encoder = shared_encoder(sent)
         for piece in pieces(batches):
             ids = encoder.encode(piece.column(1).to_pylist())
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)

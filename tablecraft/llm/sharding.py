@@ -3,7 +3,7 @@
 Every record hashes to one of a few thousand slots, and that never changes. A
 small map says which shard holds each slot. The map is versioned: to
 rebalance, or to add a shard, the bytes per slot are summed and a new version
-of the map is written that moves as few slots as it needs to. Only the
+of the map is written that moves hardly more bytes than it must. Only the
 records of moved slots change their shard.
 
 Everything is built from Spark's own expressions; the map has one row per

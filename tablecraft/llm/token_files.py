@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablecraft.llm.batches import pieces
-from tablecraft.llm.bpe import FragmentEncoder
+from tablecraft.llm.bpe import shared_encoder
 from tablecraft.session import scratch_path, shuffle_partitions
 
 # For each control byte, how many bytes its four numbers take.
@@ -70,18 +70,18 @@ def write_tokens(
     # One row per token of the vocabulary, so the order fits on the driver.
     order = np.array([row["token"] for row in by_count.collect()], np.int64)
     spark.createDataFrame([(order.tolist(),)], "tokens array<int>").coalesce(1).write.parquet(f"{path}/ranks")
-    _ranked_blocks(blocks, order).write.option("compression", "zstd").parquet(f"{path}/blocks")
+    _ranked_blocks(blocks, order).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def _encoded_blocks(docs: DataFrame, definition: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
     spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(definition)
+    sent = spark.sparkContext.broadcast({"definition": definition})
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.repartitionByRange(shuffle_partitions(spark), "id").sortWithinPartitions("id")
     id_type = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, part = FragmentEncoder(sent.value), np.uint32(end_id).tobytes(), TaskContext.get().partitionId()
+        encoder, end, part = shared_encoder(sent), np.uint32(end_id).tobytes(), TaskContext.get().partitionId()
         for block, piece in enumerate(pieces(batches)):
             ids = encoder.encode(piece.column(1).to_pylist())
             flat = np.frombuffer(end.join([*ids, b""]), np.uint32)

@@ -92,11 +92,12 @@ class ToxicityModel:
     offset: float
 
     def margins(self, strings: list[str]) -> np.ndarray:
-        """The machine's output for each string."""
+        """The machine's output for each string; -1, as for a clean one, if it is too short to have subsequences."""
         if not strings:
             return np.empty(0)
         owner, code, weight = subsequences(strings)
-        return np.bincount(owner, self.table[code] * weight, len(strings))
+        output = np.bincount(owner, self.table[code] * weight, len(strings))
+        return np.where(np.bincount(owner, minlength=len(strings)) > 0, output, -1.0)
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         """Probability that each text is toxic; an empty text is judged as an empty stretch."""
