@@ -18,6 +18,7 @@ ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 LOCAL_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 MESSAGE_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
 INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 PLAIN_DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 
 
@@ -52,9 +53,14 @@ def strict_integer(c: str | Column, dtype: str = "bigint") -> Column:
 
 
 def finite_float(c: str | Column, dtype: str = "float") -> Column:
-    """Floating-point number from text, blanks around it ignored; NaN and infinities are NULL."""
-    v = F.trim(_col(c)).try_cast(dtype)
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf")).cast(dtype)), v)
+    """Floating-point number from decimal text, an exponent allowed and blanks around it ignored.
+
+    Anything else is NULL: other text that a cast would take (``12.5f``,
+    ``0x1p3``, ``NaN``) and numbers too large for the type.
+    """
+    c = _col(c)
+    v = F.trim(c).try_cast(dtype)
+    return F.when(c.rlike(NUMBER_PATTERN) & (F.abs(v) != F.lit(float("inf")).cast(dtype)), v)
 
 
 def text_double(c: str | Column) -> Column:

@@ -24,6 +24,11 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _unfinished(rounds: int) -> RuntimeError:
+    """The error for a search that its round limit would cut short."""
+    return RuntimeError(f"not finished after {rounds} rounds; raise max_rounds")
+
+
 def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Fewest edges from every node to every other node it can reach.
 
@@ -59,6 +64,8 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             break
         rounds.append(fresh)
         frontier = fresh
+    else:
+        raise _unfinished(max_rounds)
     return _union(rounds)
 
 
@@ -148,6 +155,8 @@ def pagerank(
         ranks = new
         if change is not None and change < tol:
             break
+    else:
+        raise _unfinished(max_rounds)
     return ranks.where(F.col("node").isNotNull())
 
 
@@ -195,6 +204,8 @@ def connected_components(memberships: DataFrame, max_rounds: int = 10_000) -> Da
             break
         labels = _cut(labels.join(improved, ["node"], "left_anti").unionByName(improved))
         changed = improved
+    else:
+        raise _unfinished(max_rounds)
     return labels.select("node", F.col("label").alias("component"))
 
 
@@ -228,73 +239,37 @@ def bipartite_distances(
         reached.append(fresh.withColumn("degree", F.lit(degree)))
         seen_groups.append(groups)
         frontier = fresh
+    else:
+        raise _unfinished(max_rounds)
     return _union(reached)
 
 
-def shared_group_pairs(memberships: DataFrame, min_shared: int = 2, max_group_size: int = 1000) -> DataFrame:
+def shared_group_pairs(memberships: DataFrame, min_shared: int = 2, block_size: int = 1000) -> DataFrame:
     """Unordered node pairs sharing at least ``min_shared`` distinct groups.
 
     ``memberships`` has ``node`` and ``group``. Returns ``node_a < node_b``
-    and ``shared``. Pairs are enumerated only inside groups of at most
-    ``max_group_size`` members, so no task expands one huge group. Larger
-    groups are handled exactly in two other ways:
-
-    * for a pair already found in a small group, the large groups it shares
-      are counted by joining the pair with the large-group memberships of
-      both sides;
-    * pairs that share only large groups must share two of them; such a pair
-      is found from the memberships of a node in pairs of large groups, and
-      every pair emitted there belongs to the result.
+    and ``shared``. Nodes in fewer than ``min_shared`` groups are dropped
+    first. A group's members are spread over blocks of about ``block_size``,
+    and every two blocks of a group meet under their own key, so no task has to
+    pair up a whole large group.
     """
-    checkpoint_root(memberships.sparkSession)
-    m = _cut(memberships.select("node", "group").where(F.col("node").isNotNull()).distinct())
-    sizes = m.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-    sized = m.join(sizes, ["group"])
-    small = _cut(sized.where(F.col("size") <= max_group_size).select("node", "group"))
-    large = _cut(sized.where(F.col("size") > max_group_size).select("node", "group"))
-
+    m = memberships.select("node", "group").where(F.col("node").isNotNull() & F.col("group").isNotNull()).distinct()
+    able = m.groupBy("node").count().where(F.col("count") >= min_shared).select("node")
+    m = _cut(m.join(able, "node", "left_semi"))
+    blocks = m.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias("blocks"))
+    placed = m.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # Pairs outnumber memberships, so the expanding side is spread first.
     spread = shuffle_partitions(m.sparkSession)
-    a, b = small.repartition(spread, "group").alias("a"), small.alias("b")
-    small_pairs = (
-        a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.node") < F.col("b.node")))
-        .groupBy(F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b"))
-        .agg(F.count(F.lit(1)).alias("small_shared"))
-    )
-    small_pairs = _cut(small_pairs)
-
-    la = large.select(F.col("node").alias("node_a"), F.col("group"))
-    lb = large.select(F.col("node").alias("node_b"), F.col("group"))
-    large_of_found = (
-        small_pairs.select("node_a", "node_b")
-        .join(la, ["node_a"])
-        .join(lb, ["node_b", "group"], "left_semi")
-        .groupBy("node_a", "node_b")
-        .agg(F.count(F.lit(1)).alias("large_shared"))
-    )
-    found = small_pairs.join(large_of_found, ["node_a", "node_b"], "left").select(
-        "node_a",
-        "node_b",
-        (F.col("small_shared") + F.coalesce(F.col("large_shared"), F.lit(0))).alias("shared"),
-    )
-
-    g1, g2 = large.alias("g1"), large.alias("g2")
-    node_group_pairs = g1.join(g2, (F.col("g1.node") == F.col("g2.node")) & (F.col("g1.group") < F.col("g2.group")))
-    node_group_pairs = node_group_pairs.select(
-        F.col("g1.node").alias("node"), F.col("g1.group").alias("h1"), F.col("g2.group").alias("h2")
-    )
-    x, y = node_group_pairs.alias("x"), node_group_pairs.alias("y")
-    only_large = (
-        x.join(
-            y,
-            (F.col("x.h1") == F.col("y.h1")) & (F.col("x.h2") == F.col("y.h2")) & (F.col("x.node") < F.col("y.node")),
-        )
-        .select(F.col("x.node").alias("node_a"), F.col("y.node").alias("node_b"), F.col("x.h1"), F.col("x.h2"))
-        .join(small_pairs.select("node_a", "node_b"), ["node_a", "node_b"], "left_anti")
+    left = placed.select(
+        F.col("node").alias("a"), "group", F.col("block").alias("i"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j")
+    ).repartition(spread, "group", "i", "j")
+    right = placed.select(
+        F.col("node").alias("b"), "group", F.explode(F.sequence(F.lit(0), "block")).alias("i"), F.col("block").alias("j")
     )
-    only_large = (
-        only_large.select("node_a", "node_b", F.explode(F.array("h1", "h2")).alias("group"))
-        .groupBy("node_a", "node_b")
-        .agg(F.count_distinct("group").alias("shared"))
+    return (
+        left.join(right, ["group", "i", "j"])
+        .where((F.col("i") < F.col("j")) | (F.col("a") < F.col("b")))
+        .groupBy(F.least("a", "b").alias("node_a"), F.greatest("a", "b").alias("node_b"))
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .where(F.col("shared") >= min_shared)
     )
-    return found.unionByName(only_large).where(F.col("shared") >= min_shared)

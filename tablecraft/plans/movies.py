@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions import iso_date, text_double
+from tablecraft.functions.columns import NUMBER_PATTERN
 from tablecraft.operators import run_sql
 from tablecraft.sources import load_table
 
@@ -37,12 +38,12 @@ LIMIT 1
 
 GENRE_AVERAGE_BUDGET_QUERY = """
 SELECT genre,
-       avg(CASE WHEN NOT isnan(try_cast(trim(budget) AS DOUBLE))
+       avg(CASE WHEN budget RLIKE r'{number}'
                  AND abs(try_cast(trim(budget) AS DOUBLE)) <> double('infinity')
                 THEN try_cast(trim(budget) AS DOUBLE) END) AS avg_budget
 FROM movies
 GROUP BY genre
-"""
+""".replace("{number}", NUMBER_PATTERN)
 
 COMPATRIOT_CASTS_QUERY = """
 SELECT m.title, a.country, count(*) AS num_actors

@@ -14,12 +14,15 @@ from pyspark.sql.streaming import DataStreamWriter
 def kafka_source_options(
     servers: str, topic: str, starting_offsets: str = "latest", max_offsets: int | None = 1000
 ) -> dict[str, str]:
-    """Options that subscribe to ``topic`` with at most ``max_offsets`` records per batch."""
+    """Options that subscribe to ``topic`` with at most ``max_offsets`` records per batch.
+
+    The source's own check stays on: a stream stops with an error when records
+    expired before they were read.
+    """
     opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
     if max_offsets is not None:
         opts["maxOffsetsPerTrigger"] = str(max_offsets)

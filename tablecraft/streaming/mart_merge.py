@@ -9,10 +9,10 @@ tip stays exact across batches.
 Layout under ``mart_path``:
 
 * ``version=N/`` – the whole mart after the N-th merge (Parquet);
-* ``_batches/`` – one row per merged batch id and the version it produced.
+* ``_batches/`` – one row per merged batch of a stream and the version it produced.
 
-A merge writes the next version first and records the batch id last. A
-batch id already recorded is skipped, and a version without a record (a
+A merge writes the next version first and records the batch last. A
+batch already recorded for its stream is skipped, and a version without a record (a
 merge cut short) is simply rewritten, so retries and replays change nothing.
 The mart has a few rows per day, so rewriting it per batch stays cheap next
 to the trips it summarises.
@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablecraft.plans.taxi import MART_KEYS, pickup_date
+from tablecraft.streaming.sinks import stream_identity
 
 STORED_SCHEMA = (
     "dt date, vendor_id string, payment_type int, ratecode_id int, "
     "trips bigint, sum_amount double, tip_sum double, tip_n bigint"
 )
-LOG_SCHEMA = "batch_id bigint, version bigint"
+LOG_SCHEMA = "batch_id bigint, version bigint, stream string"
 
 
 def batch_aggregate(trips: DataFrame) -> DataFrame:
@@ -51,7 +52,9 @@ def batch_aggregate(trips: DataFrame) -> DataFrame:
 def _log(spark: SparkSession, mart_path: str) -> DataFrame:
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(f"{mart_path}/_batches")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
@@ -67,11 +70,11 @@ def _stored(spark: SparkSession, mart_path: str, version: int) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(f"{mart_path}/version={version}")
 
 
-def merge_batch(spark: SparkSession, trips: DataFrame, batch_id: int, mart_path: str) -> bool:
-    """Merge one batch of trips into the mart; False when ``batch_id`` was merged before."""
+def merge_batch(spark: SparkSession, trips: DataFrame, batch_id: int, mart_path: str, stream: str = "none") -> bool:
+    """Merge one batch of trips into the mart; False when ``stream`` merged its ``batch_id`` before."""
     mart_path = mart_path.rstrip("/")
     log = _log(spark, mart_path)
-    if not log.where(F.col("batch_id") == batch_id).isEmpty():
+    if not log.where((F.col("batch_id") == batch_id) & (F.col("stream") == stream)).isEmpty():
         return False
     version = current_version(spark, mart_path)
     merged = (
@@ -86,7 +89,7 @@ def merge_batch(spark: SparkSession, trips: DataFrame, batch_id: int, mart_path:
         )
     )
     merged.write.mode("overwrite").parquet(f"{mart_path}/version={version + 1}")
-    record = spark.createDataFrame([(int(batch_id), version + 1)], LOG_SCHEMA)
+    record = spark.createDataFrame([(int(batch_id), version + 1, stream)], LOG_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(f"{mart_path}/_batches")
     return True
 
@@ -104,9 +107,9 @@ def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
 
 
 def merge_stream(trips: DataFrame, mart_path: str) -> DataStreamWriter:
-    """A writer that merges every micro-batch of a trip stream, keyed by its batch id."""
+    """A writer that merges every micro-batch of a trip stream, keyed by stream and batch id."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, batch_id, mart_path)
+        merge_batch(batch.sparkSession, batch, batch_id, mart_path, stream_identity(batch))
 
     return trips.writeStream.foreachBatch(merge)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tablecraft.functions import message_timestamp
 from tablecraft.sources import load_table
@@ -34,11 +34,13 @@ def decode_messages(
 
     Absent fields, JSON nulls and values that do not fit a column are NULL; a
     number in a text column becomes its decimal text. A NULL value, text that
-    is not a JSON object, or cut-off JSON gives a row of NULLs. Columns named
+    is not one whole JSON object, or cut-off JSON gives a row of NULLs. Columns named
     in ``keep`` are carried in front.
     """
-    text = F.col(value_col).cast("string")
-    parsed = df.select(*(keep or []), F.from_json(text, wire_schema(schema), {"mode": "PERMISSIVE"}).alias("m"))
+    # Read as the one element of a list, so text after the object or a second object spoils it.
+    listed = F.concat(F.lit("["), F.col(value_col).cast("string"), F.lit("]"))
+    objects = F.from_json(listed, ArrayType(wire_schema(schema)), {"mode": "PERMISSIVE"})
+    parsed = df.select(*(keep or []), F.when((F.size(objects) == 1) & listed.rlike(r"\}\s*\]$"), F.get(objects, F.lit(0))).alias("m"))
     cols: list[Column] = []
     for f in schema.fields:
         c = F.col(f"m.{f.name}")

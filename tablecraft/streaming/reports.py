@@ -107,14 +107,22 @@ def hour_floor(c: str) -> Column:
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
-def zone_hourly_watermarked(decoded: DataFrame, lateness: str = "2 hours") -> DataFrame:
+def zone_hourly_watermarked(decoded: DataFrame, lateness: str = "2 hours", arrival: str | None = None) -> DataFrame:
     """Pickups, passengers and revenue per pickup zone and hour, closed after ``lateness``.
 
     The event time is the pickup time. In append mode an hour is emitted once,
     when the watermark (latest pickup seen minus ``lateness``) passes its end;
     later rows for a closed hour are dropped and its state is freed.
+
+    With ``arrival``, the column that says when a row came in, pickups more than
+    a day after it are taken for clock errors and left out. One of them would
+    otherwise close all hours up to its own.
     """
-    timed = decoded.where(F.col("tpep_pickup_datetime").isNotNull()).withColumn(
+    timed = decoded.where(F.col("tpep_pickup_datetime").isNotNull())
+    if arrival is not None:
+        latest = F.col(arrival).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+        timed = timed.where(F.col("tpep_pickup_datetime") <= latest)
+    timed = timed.withColumn(
         "event_time", wall_clock_instant("tpep_pickup_datetime")
     )
     hourly = (

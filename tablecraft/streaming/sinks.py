@@ -34,15 +34,22 @@ def write_console_stream(df: DataFrame, mode: str = "complete") -> DataStreamWri
     return df.writeStream.format("console").outputMode(mode).option("truncate", False).option("numRows", 2**31 - 1)
 
 
-def _batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/batch_id={batch_id}"
+def stream_identity(batch: DataFrame) -> str:
+    """The id of the stream that delivers ``batch``: the same after a restart, another with a new checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
+def _batch_folder(path: str, batch_id: int, stream: str) -> str:
+    return f"{path.rstrip('/')}/batch_id={batch_id}/stream={stream}"
 
 
 def archive_batches(rows: DataFrame, path: str, fmt: str = "json") -> DataStreamWriter:
     """A writer that stores each micro-batch in its own folder, as JSON lines by default.
 
-    The folder is named by the batch id and overwritten when a batch is
-    delivered again after a restart, so replays neither lose nor double rows.
+    The folder is named by the batch and the stream and overwritten when a
+    batch is delivered again after a restart, so replays neither lose nor
+    double rows. Batch numbers start again with a new checkpoint, which makes
+    a new stream, so rows archived before stay.
     Timestamps keep their microseconds. With a complete-mode aggregate, each
     folder is a full snapshot of the running result.
     """
@@ -53,7 +60,7 @@ def archive_batches(rows: DataFrame, path: str, fmt: str = "json") -> DataStream
             .format(fmt)
             .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
             .option("timestampFormat", TIMESTAMP_FORMAT)
-            .save(_batch_folder(path, batch_id))
+            .save(_batch_folder(path, batch_id, stream_identity(batch)))
         )
 
     return rows.writeStream.foreachBatch(write_batch)
@@ -63,7 +70,7 @@ def latest_batch(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """The rows of the newest batch folder under ``path``, chosen by a scalar subquery."""
     every = spark.read.format(fmt).load(path.rstrip("/"))
     newest = every.select(F.max("batch_id")).scalar()
-    return every.where(F.col("batch_id") == newest).drop("batch_id")
+    return every.where(F.col("batch_id") == newest).drop("batch_id", "stream")
 
 
 def read_archive(spark: SparkSession, path: str, schema: StructType, fmt: str = "json") -> DataFrame:
@@ -73,5 +80,5 @@ def read_archive(spark: SparkSession, path: str, schema: StructType, fmt: str =
         .format(fmt)
         .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
-        .load(f"{path.rstrip('/')}/batch_id=*")
+        .load(f"{path.rstrip('/')}/batch_id=*/stream=*")
     )

@@ -165,3 +165,26 @@ def test_costar_pairs_through_large_casts(spark):
 def test_graph_answers_match_duckdb_sql(spark, folder, run, sql):
     d = tables_dir(folder)
     assert_matches_sql(run(spark, d), d, sql)
+
+
+@pytest.mark.parametrize("min_shared", [1, 2, 3])
+@pytest.mark.parametrize("block_size", [3, 1000])
+def test_shared_pairs_match_a_plain_count(spark, min_shared, block_size):
+    from collections import Counter
+    from itertools import combinations
+
+    from tablecraft.operators.graph import shared_group_pairs
+
+    groups = {g: [n for n in range(25) if (n * 7 + g * g) % 5 < 1 + g % 4] for g in range(8)}
+    rows = [(n, g) for g, nodes in groups.items() for n in nodes]
+    got = shared_group_pairs(spark.createDataFrame(rows + rows[:5], "node int, group int"), min_shared, block_size)
+    counts = Counter(pair for nodes in groups.values() for pair in combinations(nodes, 2))
+    assert {(r["node_a"], r["node_b"]): r["shared"] for r in got.collect()} == {p: n for p, n in counts.items() if n >= min_shared}
+
+
+def test_a_search_cut_short_is_an_error(spark):
+    from tablecraft.operators.graph import shortest_hops
+
+    edges = spark.createDataFrame([(i, i + 1) for i in range(6)], "src int, dst int")
+    with pytest.raises(RuntimeError, match="max_rounds"):
+        shortest_hops(edges, max_rounds=3)

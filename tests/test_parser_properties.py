@@ -141,3 +141,11 @@ def test_message_timestamp_parsing(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     for row in df.select("t", message_timestamp("t").cast("string").alias("ts")).collect():
         assert row["ts"] == py_message_timestamp(row["t"]), row
+
+
+def test_only_decimal_text_is_a_number(spark):
+    from tablecraft.functions import text_double
+
+    cells = {"12.5f": None, "12.5d": None, "0x1p3": None, "NaN": None, "Infinity": None, "1e3": 1000.0, " 2.5 ": 2.5, " ": None, "1e999": None}
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    assert {r[0]: r[1] for r in df.select("c", text_double("c")).collect()} == cells

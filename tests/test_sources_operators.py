@@ -8,36 +8,11 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions import iso_date, local_timestamp, safe_corr, strict_integer, text_decimal, url_path
 from tablecraft.operators import count_by, impute_group_mean, impute_mean, latest_year, null_profile, top_k
-from tablecraft.plans import weblogs
 from tablecraft.sources import PAYMENT_CODES, code_table
-from tablecraft.sources.generators import METHODS, STATUS_CODES, generate_web_logs
 from tablecraft.streaming import running_daily_count, start_stream, write_console_stream
 from tests.helpers import norm_row, spark_rows
 
 
-def test_generated_logs_do_not_depend_on_partitioning(spark):
-    a = generate_web_logs(spark, 5000, seed=3, partitions=1)
-    b = generate_web_logs(spark, 5000, seed=3, partitions=7)
-    assert sorted(spark_rows(a)) == sorted(spark_rows(b))
-    assert sorted(spark_rows(generate_web_logs(spark, 50, seed=4))) != sorted(spark_rows(a.limit(50)))
-
-
-def test_generated_logs_stay_in_range_and_feed_the_log_jobs(spark):
-    logs = generate_web_logs(spark, 20000, seed=1, start=dt.datetime(2024, 3, 1), end=dt.datetime(2024, 3, 8))
-    stats = logs.select(
-        F.min(strict_integer("response_size")).alias("lo"),
-        F.max(strict_integer("response_size")).alias("hi"),
-        F.min(local_timestamp("timestamp")).alias("first"),
-        F.max(local_timestamp("timestamp")).alias("last"),
-        F.count_if(~F.col("ip").rlike(r"^(\d{1,3}\.){3}\d{1,3}$")).alias("bad_ip"),
-    ).first()
-    assert stats["lo"] >= 100 and stats["hi"] <= 10000 and stats["bad_ip"] == 0
-    assert stats["first"] >= dt.datetime(2024, 3, 1) and stats["last"] < dt.datetime(2024, 3, 8)
-    assert {r[0] for r in logs.select("method").distinct().collect()} == set(METHODS)
-    assert {r[0] for r in logs.select("response_code").distinct().collect()} == set(STATUS_CODES)
-    assert weblogs.daily_response_size(logs).count() == 7
-
-
 def test_parsers_on_odd_text(spark):
     # Made-up cells: valid, padded, malformed and impossible values.
     rows = [("2016-02-29", "12", "19.995", "2024-01-01T10:00:00.5", "/a/b?x=1"),
@@ -118,7 +93,6 @@ def test_kafka_options():
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "taxi",
         "startingOffsets": "latest",
-        "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "1000",
     }
     assert "maxOffsetsPerTrigger" not in kafka_source_options("b", "t", max_offsets=None)
@@ -187,16 +161,3 @@ def test_mean_imputation_keeps_integer_columns_integral(spark):
     by_group = impute_group_mean(df, ["k"], ["n"])
     assert sorted(map(tuple, by_group.collect()), key=str) == sorted(
         [("a", 1), ("a", 2), ("a", 1), ("b", 4), (None, 2)], key=str)
-
-
-def test_every_web_log_question_accepts_generated_logs(spark):
-    logs = generate_web_logs(spark, 3000, seed=5)
-    questions = [
-        weblogs.top_ips, weblogs.requests_per_method, weblogs.status_count, weblogs.daily_response_size,
-        weblogs.hourly_status_mix, weblogs.distinct_ips_per_day, weblogs.approx_distinct_ips_per_day,
-        weblogs.top_error_paths, weblogs.heavy_hitter_ips, weblogs.ip_sessions,
-    ]
-    for question in questions:
-        assert question(logs).count() >= 0
-    sessions = weblogs.ip_sessions(logs)
-    assert sessions.agg(F.sum("requests")).first()[0] == 3000

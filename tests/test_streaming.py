@@ -277,3 +277,46 @@ def test_vendor_revenue_resumes_with_totals_unchanged(spark, scratch):
     messages = load_table(spark, tables_dir("odd"), "trip_messages")
     got = _two_part_run(spark, messages, lambda s: vendor_daily_revenue(decode_messages(s)), "complete", scratch)
     assert same_multiset(spark_rows(got), spark_rows(vendor_daily_revenue(decode_messages(messages))))
+
+
+def test_new_checkpoints_add_to_the_same_mart_and_archive(spark, scratch):
+    from tablecraft.streaming.mart_merge import merge_stream, read_mart
+
+    trips = load_table(spark, tables_dir("odd"), "trips").where(F.col("vendor_id").isNotNull())
+    mart, archive = os.path.join(scratch, "mart"), os.path.join(scratch, "archive")
+    for name, part in zip("ab", trips.randomSplit([0.5, 0.5], seed=5), strict=True):
+        source = os.path.join(scratch, name)
+        part.write.parquet(source)
+        for _ in range(2):  # the second run resumes and finds nothing new
+            stream = spark.readStream.schema(trips.schema).parquet(source)
+            for kind, writer in (("m", merge_stream(stream, mart)), ("r", archive_batches(stream, archive))):
+                start_stream(writer, os.path.join(scratch, kind + name), available_now=True).awaitTermination()
+    total = trips.count()
+    assert read_mart(spark, mart).agg(F.sum("trips")).first()[0] == total
+    assert read_archive(spark, archive, trips.schema).count() == total
+
+
+def test_only_whole_json_objects_are_decoded(spark):
+    # Made-up messages: one good, the others with something after, around or missing from the object.
+    texts = ['{"vendor_id":2}', '{"vendor_id":2} more', '{"vendor_id":2}{"vendor_id":3}', '{"vendor_id":2},{"vendor_id":3}',
+             '[{"vendor_id":2}]', '{"vendor_id":2', '{"vendor_id":2}]', "", None]
+    rows = decode_messages(spark.createDataFrame([(t,) for t in texts], "value string")).collect()
+    assert [r["vendor_id"] for r in rows] == ["2"] + [None] * 8
+
+
+def test_pickups_from_the_future_do_not_close_hours(spark, scratch):
+    from datetime import datetime as dtm
+
+    from tablecraft.streaming import zone_hourly_watermarked
+
+    # Made-up pickups: the second, delivered before the third, claims to be a year ahead.
+    times = [dtm(2020, 4, 1, 1), dtm(2021, 4, 1, 1), dtm(2020, 4, 1, 2), dtm(2020, 4, 2, 2), dtm(2020, 4, 2, 3)]
+    columns = "tpep_pickup_datetime timestamp_ntz, pulocation_id int, passenger_count int, total_amount double, came timestamp_ntz"
+    source = os.path.join(scratch, "in")
+    for t in times:
+        row = spark.createDataFrame([(t, 1, 1, 1.0, t.replace(year=2020))], columns)
+        row.coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(row.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    got = _drain(zone_hourly_watermarked(stream, arrival="came"), "append", os.path.join(scratch, "ckpt")).collect()
+    # Every pickup is emitted, still open (the last two) or from the future.
+    assert sorted(r["hour_start"] for r in got) == [times[0], times[2]]
