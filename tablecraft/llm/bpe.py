@@ -187,7 +187,8 @@ class FragmentEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split = [self.fragments(text) for text in texts]
-        self._learn(set().union(*split) - self.known.keys())
+        # Subtracting the keys instead would go through all that is known.
+        self._learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, fragments)) for fragments in split]
 
 
