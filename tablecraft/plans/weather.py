@@ -7,7 +7,7 @@ scalar subquery) or by the station mean (a partial aggregate joined back).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions import finite_float, iso_date
@@ -166,6 +166,33 @@ def station_anomaly_days_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return station_anomaly_days(load_table(spark, tables_dir, "weather"))
 
 
+def station_daily_series(weather: DataFrame) -> DataFrame:
+    """Mean temperature per station and calendar day, missing days on the line between their neighbours.
+
+    Readings are reduced to one row per station and day first, so a
+    station's window holds days, not readings.
+    """
+    known = type_weather(weather).where(F.col("date").isNotNull() & F.col("temperature").isNotNull())
+    days = known.groupBy("station_id", "date").agg(F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("mean"))
+    by_date = Window.partitionBy("station_id").orderBy("date")
+    days = days.select(
+        "*",
+        F.coalesce(F.date_diff(F.lead("date").over(by_date), "date"), F.lit(1)).alias("gap"),
+        F.coalesce(F.lead("mean").over(by_date), "mean").alias("next_mean"),
+    )
+    filled = days.select("*", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)).alias("step"))
+    return filled.select(
+        "station_id",
+        F.date_add("date", F.col("step")).alias("date"),
+        F.when(F.col("step") == 0, F.col("n")).otherwise(0).cast("bigint").alias("readings"),
+        (F.col("mean") + (F.col("next_mean") - F.col("mean")) * F.col("step") / F.col("gap")).alias("temperature"),
+    )
+
+
+def station_daily_series_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_daily_series(load_table(spark, tables_dir, "weather"))
+
+
 # The same answers in DuckDB SQL, for the tests: typed readings, shared by the statements below.
 WEATHER_TYPED_CTE = r"""
 typed AS (
@@ -300,3 +327,23 @@ FROM dated d JOIN stats s ON d.station_id IS NOT DISTINCT FROM s.station_id AND
 WHERE s.month_std > 0 AND abs((d.temperature - s.month_mean) / s.month_std) > 3
 """
 )
+
+STATION_DAILY_SERIES_SQL = (
+    "WITH "
+    + WEATHER_TYPED_CTE
+    + """,
+days AS (
+  SELECT station_id, date, count(*) AS n, avg(temperature) AS t
+  FROM typed WHERE date IS NOT NULL AND temperature IS NOT NULL GROUP BY ALL
+),
+calendar AS (
+  SELECT station_id, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM days GROUP BY station_id
+)
+SELECT c.station_id, c.date, CASE WHEN a.date = c.date THEN a.n ELSE 0 END,
+       CASE WHEN a.date = c.date THEN a.t ELSE a.t + (b.t - a.t) * (c.date - a.date) / (b.date - a.date) END
+FROM calendar AS c
+ASOF JOIN days AS a ON a.station_id = c.station_id AND a.date <= c.date
+ASOF JOIN days AS b ON b.station_id = c.station_id AND b.date >= c.date
+"""
+)

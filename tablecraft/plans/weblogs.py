@@ -7,7 +7,7 @@ compared as exact text; NULL and ``'-'`` mean an unknown client.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions import approx_distinct, local_timestamp, strict_integer, url_path
@@ -170,6 +170,26 @@ def ip_sessions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ip_sessions(load_table(spark, tables_dir, "web_logs"))
 
 
+def visitor_retention(logs: DataFrame) -> DataFrame:
+    """Addresses that return in later months, by the month of their first request, and their share.
+
+    Each address is reduced to the set of its active months, which is small
+    even for one that sends a third of all requests.
+    """
+    seen = logs.select(known_ip().alias("ip"), F.trunc(request_date(), "month").alias("month")).dropna()
+    months = seen.groupBy("ip").agg(F.min("month").alias("first_month"), F.collect_set("month").alias("months"))
+    active = months.select("first_month", F.explode("months").alias("month"))
+    later = (F.year("month") - F.year("first_month")) * 12 + F.month("month") - F.month("first_month")
+    cohorts = active.groupBy("first_month", later.alias("months_later")).agg(F.count(F.lit(1)).alias("visitors"))
+    # Every address is active in its first month, so that is the largest count of its cohort.
+    size = F.max("visitors").over(Window.partitionBy("first_month"))
+    return cohorts.withColumn("share", F.col("visitors") / size)
+
+
+def visitor_retention_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitor_retention(load_table(spark, tables_dir, "web_logs"))
+
+
 # The same answers in DuckDB SQL, for the tests.
 LOG_TS = (
     r"CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?') "
@@ -246,3 +266,13 @@ WITH t AS (
 SELECT ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests, count(DISTINCT url) AS distinct_paths
 FROM n GROUP BY ip, sid
 """
+
+VISITOR_RETENTION_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT ip, CAST(date_trunc('month', {LOG_TS}) AS DATE) AS month FROM web_logs
+  WHERE ip <> '-' AND {LOG_TS} IS NOT NULL
+), f AS (SELECT ip, min(month) AS first_month FROM t GROUP BY ip),
+sizes AS (SELECT first_month, count(*) AS n FROM f GROUP BY first_month)
+SELECT first_month, CAST(date_diff('month', first_month, month) AS INTEGER), count(*), count(*) / any_value(n)
+FROM t JOIN f USING (ip) JOIN sizes USING (first_month) GROUP BY 1, 2
+"""
