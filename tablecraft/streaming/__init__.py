@@ -17,6 +17,8 @@ from tablecraft.streaming.reports import (
     status_counts,
     vendor_daily_revenue,
     zone_hourly_watermarked,
+    zone_pair_hourly,
+    zone_pair_totals,
 )
 from tablecraft.streaming.sinks import (
     archive_batches,
@@ -44,4 +46,6 @@ __all__ = [
     "vendor_daily_revenue",
     "write_console_stream",
     "zone_hourly_watermarked",
+    "zone_pair_hourly",
+    "zone_pair_totals",
 ]

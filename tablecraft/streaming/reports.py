@@ -19,6 +19,8 @@ from tablecraft.plans.weblogs import request_date
 from tablecraft.sources import PAYMENT_CODES, code_table
 from tablecraft.streaming.messages import decode_messages
 
+ZONE_PAIR_KEYS = ("pickup_date", "pickup_hour", "pulocation_id", "dolocation_id")
+
 
 def running_daily_count(rows: DataFrame, keys: list[str], time_col: str) -> DataFrame:
     """Rows per key and calendar day of ``time_col``; in a stream, a running total kept in state."""
@@ -142,3 +144,41 @@ def zone_hourly_watermarked(decoded: DataFrame, lateness: str = "2 hours", arriv
         "passengers",
         "revenue",
     )
+
+
+def zone_pair_hourly(decoded: DataFrame, arrival: str, allowance_hours: int = 24) -> DataFrame:
+    """Running trips per pickup hour, pickup zone and dropoff zone, for a stream in order of ``arrival``.
+
+    A trip counts if it came in at most ``allowance_hours`` after the end of
+    its pickup hour. That depends on the trip alone, so the counts do not
+    depend on how the stream is cut into batches. Run it in update mode;
+    :func:`zone_pair_totals` turns the updates into totals.
+
+    State is kept by the hour ``opened`` and freed after the allowance. A pickup
+    later than its own arrival is kept under the hour it came in, so it cannot
+    close other hours early.
+    """
+    hour, came = hour_floor("tpep_pickup_datetime"), F.col(arrival).cast("timestamp_ntz")
+    counted = decoded.where(came <= hour + F.make_dt_interval(hours=F.lit(allowance_hours + 1))).withColumn(
+        "event", F.least("tpep_pickup_datetime", came)
+    )
+    return (
+        counted.withColumn("event_time", wall_clock_instant("event"))
+        # Closed an hour later than the rule above needs, so it never drops a trip that counts.
+        .withWatermark("event_time", f"{allowance_hours + 1} hours")
+        .groupBy(
+            F.window("event_time", "1 hour").alias("w"),
+            F.to_date("tpep_pickup_datetime").alias("pickup_date"),
+            F.hour("tpep_pickup_datetime").alias("pickup_hour"),
+            "pulocation_id",
+            "dolocation_id",
+        )
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .select(F.col("w.start").alias("opened"), *ZONE_PAIR_KEYS, "trips")
+    )
+
+
+def zone_pair_totals(updates: DataFrame) -> DataFrame:
+    """Trips per hour and zone pair from all stored updates of one stream; a running count only grows."""
+    latest = updates.groupBy("opened", *ZONE_PAIR_KEYS).agg(F.max("trips").alias("trips"))
+    return latest.groupBy(*ZONE_PAIR_KEYS).agg(F.sum("trips").alias("trips"))

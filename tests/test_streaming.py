@@ -320,3 +320,29 @@ def test_pickups_from_the_future_do_not_close_hours(spark, scratch):
     got = _drain(zone_hourly_watermarked(stream, arrival="came"), "append", os.path.join(scratch, "ckpt")).collect()
     # Every pickup is emitted, still open (the last two) or from the future.
     assert sorted(r["hour_start"] for r in got) == [times[0], times[2]]
+
+
+def test_zone_pairs_count_by_arrival_alone(spark, scratch):
+    from datetime import datetime as dtm
+
+    from tablecraft.streaming import zone_pair_hourly, zone_pair_totals
+
+    # Made-up pickups and arrivals: one a year ahead, one just in time, one too late.
+    trips = [
+        (dtm(2020, 4, 1, 1, 5), dtm(2020, 4, 1, 1, 30)),
+        (dtm(2021, 4, 1, 1), dtm(2020, 4, 1, 2)),
+        (dtm(2020, 4, 1, 1, 50), dtm(2020, 4, 2, 2)),
+        (dtm(2020, 4, 1, 1, 55), dtm(2020, 4, 2, 2, 1)),
+        (dtm(2021, 4, 1, 1), dtm(2020, 4, 5)),
+    ]
+    columns = "tpep_pickup_datetime timestamp_ntz, came timestamp_ntz, pulocation_id int, dolocation_id int"
+    source, updates = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    for pickup, came in trips:
+        row = spark.createDataFrame([(pickup, came, 1, None)], columns)
+        row.coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(row.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    counts = zone_pair_hourly(stream, arrival="came")
+    writer = archive_batches(counts, updates, "parquet").outputMode("update")
+    start_stream(writer, os.path.join(scratch, "ckpt"), available_now=True).awaitTermination()
+    got = zone_pair_totals(read_archive(spark, updates, counts.schema, "parquet")).collect()
+    assert sorted((r["pickup_date"].year, r["pickup_hour"], r["trips"]) for r in got) == [(2020, 1, 2), (2021, 1, 2)]
