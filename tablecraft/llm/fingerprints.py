@@ -7,8 +7,9 @@ adding or subtracting its vector, without the rest of the text.
 
 The first ``EXACT`` numbers, modulo 2**64, come from a cryptographic hash of
 the whole paragraph: they tell whether two texts hold the same paragraphs. The
-other ``LIKE`` numbers, modulo 2**16, gain or lose one for each pair of
-neighbouring words: their angle tells how much two texts share.
+other ``LIKE`` numbers, modulo 2**32, gain or lose one for each pair of
+neighbouring words: their angle tells how much two texts share. A text of up to
+2 GB has fewer than 2**31 pairs, so none of these numbers overflows.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tablecraft.llm.batches import pieces
 
 EXACT, LIKE = 8, 256
-BYTES = 8 * EXACT + 2 * LIKE
+BYTES = 8 * EXACT + 4 * LIKE
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -47,14 +48,14 @@ def fingerprints(texts: list[str | None]) -> np.ndarray:
     pairs = (hashes * MIX ^ np.where(last, 0, np.roll(hashes, -1)).astype(np.uint64)) * MIX
     place = np.repeat(owner, counts) * LIKE + (pairs >> np.uint64(56)).astype(np.int64)
     signs = np.where(pairs >> np.uint64(55) & np.uint64(1), 1, -1)
-    like = np.bincount(place, signs, len(texts) * LIKE).astype(np.int64).astype("<u2").reshape(-1, LIKE)
+    like = np.bincount(place, signs, len(texts) * LIKE).astype(np.int64).astype("<u4").reshape(-1, LIKE)
     return np.concatenate([exact.view(np.uint8), like.view(np.uint8)], axis=1)
 
 
 def _parts(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     prints = np.ascontiguousarray(np.atleast_2d(prints))
     cut = 8 * EXACT
-    return np.ascontiguousarray(prints[:, :cut]).view("<u8"), np.ascontiguousarray(prints[:, cut:]).view("<u2")
+    return np.ascontiguousarray(prints[:, :cut]).view("<u8"), np.ascontiguousarray(prints[:, cut:]).view("<u4")
 
 
 def inserted(prints: np.ndarray, paragraphs: np.ndarray) -> np.ndarray:
@@ -70,7 +71,7 @@ def deleted(prints: np.ndarray, paragraphs: np.ndarray) -> np.ndarray:
 def likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """From 0 for texts with nothing in common to 1 for the same paragraphs in any order."""
     (exact_a, a), (exact_b, b) = _parts(left), _parts(right)
-    a, b = a.view("<i2").astype(np.float64), b.view("<i2").astype(np.float64)
+    a, b = a.view("<i4").astype(np.float64), b.view("<i4").astype(np.float64)
     sizes = np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
     angle = np.clip((a * b).sum(axis=1) / np.maximum(sizes, 1e-9), 0, 1)
     return np.where((exact_a == exact_b).all(axis=1), 1.0, angle)

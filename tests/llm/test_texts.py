@@ -34,6 +34,12 @@ def test_fingerprints_follow_insertions_and_ignore_order():
     assert 0 < fingerprints.likeness(whole, second)[0] < 1
 
 
+def test_a_line_repeated_very_often_still_counts_as_shared():
+    whole, edited = fingerprints.fingerprints(["same line\n" * 40_000, "same line\n" * 26_666 + "another text\n" * 13_334])
+    # Two pairs of words per line: the angle between (3, 0) and (2, 1).
+    assert fingerprints.likeness(whole, edited)[0] == pytest.approx(2 / 5**0.5, abs=0.01)
+
+
 def test_compared_texts_keep_other_columns(spark):
     rows = documents(spark, ODD).withColumnRenamed("fingerprint", "other")
     got = fingerprints.compare_texts(rows, "text", "other").collect()
