@@ -9,6 +9,7 @@ in checks.
 from tablecraft.streaming.messages import decode_messages, decode_trip_messages, encode_trips
 from tablecraft.streaming.reports import (
     deduplicated_messages,
+    deduplicated_totals,
     from_topic,
     payment_report,
     payment_report_messages,
@@ -33,6 +34,7 @@ __all__ = [
     "decode_messages",
     "decode_trip_messages",
     "deduplicated_messages",
+    "deduplicated_totals",
     "encode_trips",
     "from_topic",
     "latest_batch",

@@ -20,6 +20,7 @@ from tablecraft.sources import PAYMENT_CODES, code_table
 from tablecraft.streaming.messages import decode_messages
 
 ZONE_PAIR_KEYS = ("pickup_date", "pickup_hour", "pulocation_id", "dolocation_id")
+DEDUPLICATED_FIELDS = ("vendor_id", "tpep_pickup_datetime", "payment_type", "total_amount")
 
 
 def running_daily_count(rows: DataFrame, keys: list[str], time_col: str) -> DataFrame:
@@ -70,7 +71,7 @@ def status_counts(logs: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("requests"))
 
 
-def deduplicated_messages(messages: DataFrame) -> DataFrame:
+def deduplicated_messages(messages: DataFrame, keep_digest: bool = False) -> DataFrame:
     """One row per distinct non-NULL message value: first offset, copies and key fields.
 
     Messages are grouped by the SHA-256 digest of their value bytes (equal
@@ -79,8 +80,11 @@ def deduplicated_messages(messages: DataFrame) -> DataFrame:
     and four decoded fields rather than the whole message. The answer does
     not depend on how the stream is cut into batches, and a batch replayed
     after a restart finds its messages already in the state.
+
+    With ``keep_digest``, ``digest`` comes first. A stream in update mode then
+    passes on only the messages seen in each batch, and
+    :func:`deduplicated_totals` turns the stored updates into the answer.
     """
-    fields = ["vendor_id", "tpep_pickup_datetime", "payment_type", "total_amount"]
     decoded = decode_messages(
         messages.where(F.col("value").isNotNull()).withColumn("digest", F.unhex(F.sha2(F.col("value"), 256))),
         "value",
@@ -89,9 +93,24 @@ def deduplicated_messages(messages: DataFrame) -> DataFrame:
     firsts = decoded.groupBy("digest").agg(
         F.min("msg_offset").alias("msg_offset"),
         F.count(F.lit(1)).alias("copies"),
-        F.first(F.struct(*fields)).alias("fields"),
+        F.first(F.struct(*DEDUPLICATED_FIELDS)).alias("fields"),
+    )
+    key = ["digest"] if keep_digest else []
+    return firsts.select(*key, "msg_offset", "copies", *[F.col(f"fields.{f}").alias(f) for f in DEDUPLICATED_FIELDS])
+
+
+def deduplicated_totals(updates: DataFrame) -> DataFrame:
+    """One row per distinct message from all stored updates of one stream.
+
+    From one update to the next the first offset only falls and the copies only
+    grow; the fields stay the same.
+    """
+    latest = updates.groupBy("digest").agg(
+        F.min("msg_offset").alias("msg_offset"),
+        F.max("copies").alias("copies"),
+        F.first(F.struct(*DEDUPLICATED_FIELDS)).alias("fields"),
     )
-    return firsts.select("msg_offset", "copies", *[F.col(f"fields.{f}").alias(f) for f in fields])
+    return latest.select("msg_offset", "copies", "fields.*")
 
 
 def wall_clock_instant(c: str) -> Column:

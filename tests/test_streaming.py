@@ -178,6 +178,23 @@ def test_dedup_resumes_without_emitting_twice(spark, scratch):
     assert got.groupBy("msg_offset").count().where("count > 1").isEmpty()
 
 
+def test_dedup_updates_add_up_to_the_batch_result(spark, scratch):
+    from tablecraft.streaming import deduplicated_totals
+
+    messages = load_table(spark, tables_dir("odd"), "trip_messages")
+    src, updates = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    _stage(messages, src, 3)
+    for _ in range(2):  # the second run resumes and finds only the same messages, delivered once more
+        stream = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        firsts = deduplicated_messages(stream, keep_digest=True)
+        writer = archive_batches(firsts, updates, "parquet").outputMode("update")
+        start_stream(writer, os.path.join(scratch, "ckpt"), available_now=True).awaitTermination()
+        got = deduplicated_totals(read_archive(spark, updates, firsts.schema, "parquet"))
+        assert same_multiset(spark_rows(got), spark_rows(deduplicated_messages(messages)))
+        messages.write.mode("append").parquet(src)
+        messages = messages.unionByName(messages)
+
+
 def test_status_counts_resume_losing_and_doubling_nothing(spark, scratch):
     logs = load_table(spark, tables_dir("odd"), "web_logs")
     got = _two_part_run(spark, logs, status_counts, "complete", scratch)
