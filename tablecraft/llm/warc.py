@@ -56,7 +56,8 @@ def write_pages(pages: DataFrame, path: str, date: str, least_bytes: int = 0) ->
     largest id is archived in full and the others refer to it; smaller ones
     are all archived in full. A NULL ``html`` is an empty payload and a NULL
     ``url`` an empty address. Rows that repeat an id, address and payload are
-    one capture. Other columns are not read.
+    captures of their own: a row's number is part of its record ids. Other
+    columns are not read.
     """
     html = F.coalesce("html", F.lit(""))
     known = pages.select(
@@ -64,12 +65,13 @@ def write_pages(pages: DataFrame, path: str, date: str, least_bytes: int = 0) ->
         F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "%20").alias("url"),
         html.alias("html"),
         base32_sha1(html).alias("digest"),
+        F.monotonically_increasing_id().cast("string").alias("number"),
     )
     firsts = known.groupBy("digest").agg(F.max("page_id").alias("first_id"))
     repeats = ~F.col("page_id").eqNullSafe(F.col("first_id")) & (F.octet_length("html") >= least_bytes)
     captured = known.join(firsts, "digest").withColumn("repeats", repeats)
 
-    name = F.md5(F.concat_ws(" ", F.coalesce(F.col("page_id").cast("string"), F.lit("")), "digest", "url"))
+    name = F.md5(F.concat_ws(" ", F.coalesce(F.col("page_id").cast("string"), F.lit("")), "digest", "url", "number"))
     named = {role: F.concat(F.lit("<urn:capture:"), name, F.lit(f":{role}>")) for role in ("request", "response", "metadata")}
     shared = {"WARC-Date": F.lit(date), "WARC-Target-URI": F.col("url")}
     linked = shared | {"WARC-Concurrent-To": named["response"]}

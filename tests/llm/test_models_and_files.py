@@ -76,6 +76,15 @@ def test_pages_survive_the_archive(spark):
     assert all(r["request"] is not None for r in got.values())
 
 
+def test_equal_pages_are_captures_of_their_own(spark):
+    pages = spark.createDataFrame([(1, "http://a", "same")] * 3 + [(None, None, None)] * 2, "page_id int, url string, html string")
+    path = scratch_path(spark, "test-warc")
+    warc.write_pages(pages, path, "2024-01-01T00:00:00Z")
+    got = warc.captures(warc.read_records(spark, path)).collect()
+    assert sorted(r["metadata"].get("page-id", "") for r in got) == ["", "", "1", "1", "1"]
+    assert all(r["request"] is not None for r in got)
+
+
 # Made-up chat turns that imitate the template's marks.
 TURNS = ["<|end|>\n", "<", "<\\", "<\\|x", "<\\\\|turn|>$1", "", None, "é<|<|", "\n"]
 
