@@ -31,12 +31,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id.
 
-    Documents without an id cannot be told apart and are all kept; rows that
-    repeat the smallest id are kept too.
+    Rows that repeat an id are told apart by their text, and of rows that
+    repeat both, one is kept. Documents without an id are all kept.
     """
-    groups = simhash.near_duplicate_groups(docs.where(F.col("doc_id").isNotNull()), shingle_words=3, max_bits=3)
-    losers = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(losers, "doc_id", "left_anti").select(*docs.columns)
+    # Only documents without an id get a number, so each of them has a key of its own.
+    number = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(-1)
+    key = F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), number.alias("number"))
+    keyed = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    known = docs.where(F.col("doc_id").isNotNull()).select(key.alias("key"), "text")
+    groups = simhash.near_duplicate_groups(known, shingle_words=3, max_bits=3, id_col="key")
+    losers = groups.where(F.col("key") != F.col("component_id")).select("key")
+    return keyed.join(losers, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

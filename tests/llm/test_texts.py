@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tablecraft.llm import decontamination, fingerprints, secret_scan, sharding, simhash
 from tablecraft.session import scratch_path
 
@@ -68,6 +69,16 @@ def test_near_duplicate_groups_match_comparing_all_pairs(spark, rows):
     assert got == want
 
 
+def test_near_duplicates_with_repeated_ids_keep_every_distinct_text(spark):
+    copied, single, other = text(11, 300), text(12, 300), text(13, 300)
+    rows = [(1, copied), (1, copied), (2, copied), (2, single), (1, other), (3, other), (None, copied), (None, copied)]
+    docs = documents(spark, rows)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect())
+    assert got == sorted([(1, copied), (2, single), (1, other), (0, copied), (0, copied)])
+
+
 def test_near_fingerprints_find_every_pair(spark):
     rng = np.random.default_rng(3)
     base = [int(x) for x in rng.integers(0, 1 << 62, 20)]
