@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import bpe, chat, decontamination, secret_scan, sharding, simhash, token_files, toxicity, warc
+from tablecraft.llm import bpe, chat, decontamination, manifest, secret_scan, sharding, simhash, token_files, toxicity, warc
 from tablecraft.session import scratch_path
 from tablecraft.sources import load_table
 
@@ -158,3 +158,22 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     messages = conversations.select("conv_id", "turn", "role", chat.text_part("text").alias("parts"))
     chat.format_turns(messages).write.parquet(path)
     return chat.conversation_digests(chat.read_turns(spark.read.parquet(path)))
+
+
+def manifest_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """The Merkle proof of every document, and whether it still holds after some were tampered with.
+
+    A seventh of the documents, by a checksum of the id, get ``n_chars`` raised
+    by one before their proof is checked.
+    """
+    docs = load_table(spark, tables, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    length = F.when(tampered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaf = manifest.record_digest("doc_id", "source", "lang", "n_chars", "text")
+    found = F.when(tampered, manifest.record_digest("doc_id", "source", "lang", length, "text")).otherwise(leaf)
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), found.alias("found"))
+    return (
+        manifest.prove(leaves, "leaf", "doc_id", "lang")
+        .select("record.*", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), manifest.folded("record.found").alias("folded_root"))
+        .select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+    )
