@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import bpe, chat, decontamination, manifest, secret_scan, sharding, simhash, token_files, toxicity, warc
+from tablecraft.llm import bpe, chat, decontamination, manifest, repeats, secret_scan, sharding, simhash, token_files, toxicity, warc
 from tablecraft.session import scratch_path
 from tablecraft.sources import load_table
 
@@ -177,3 +177,11 @@ def manifest_from_tables(spark: SparkSession, tables: str) -> DataFrame:
         .select("record.*", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), manifest.folded("record.found").alias("folded_root"))
         .select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
     )
+
+
+def repeats_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document repeat 13 words of an earlier one, and a digest of what is left."""
+    cleaned = repeats.without_repeats(load_table(spark, tables, "documents"), window=13)
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), F.size("factors").cast("bigint").alias("n_factors")
+    )
