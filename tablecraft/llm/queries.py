@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import bpe, chat, decontamination, manifest, repeats, secret_scan, sharding, simhash, token_files, toxicity, warc
+from tablecraft.llm import alignment, bpe, chat, decontamination, manifest, repeats, secret_scan, sharding, simhash, token_files, toxicity, warc
 from tablecraft.session import scratch_path
 from tablecraft.sources import load_table
 
@@ -185,3 +185,13 @@ def repeats_from_tables(spark: SparkSession, tables: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), F.size("factors").cast("bigint").alias("n_factors")
     )
+
+
+def alignment_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer's tokens of every document lie over each other."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    aligned = alignment.align(load_table(spark, tables, "documents"), tokenizer_definition("byte_bpe_50k.json"), model)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"), "n_group_links"
+    )
