@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Characters of noted spans that are moved to the full list at once.
+NOTE_LENGTH = 4000
 LEDGER_SCHEMA = "blob string, scanned array<string>, findings array<struct<start:int,rank:int,end:int,rule:string>>"
 
 
@@ -25,6 +27,9 @@ class Rule:
 
     Matches are taken from left to right without overlap, before the length
     is checked. Raise ``version`` with every change of the rule.
+
+    ``quick`` is a cheap pattern that every text with such a secret has, with
+    ``{least}`` for the length. Texts without it are not searched in full.
     """
 
     kind: str
@@ -32,11 +37,16 @@ class Rule:
     least: int
     value: int = 0
     version: int = 1
+    quick: str = ""
 
     @property
     def name(self) -> str:
         return f"{self.kind}@{self.version}"
 
+    @property
+    def quick_test(self) -> str:
+        return (self.quick or self.pattern).replace("{least}", f"{{{self.least}}}")
+
 
 RULES = (
     Rule(
@@ -45,11 +55,9 @@ RULES = (
         least=8,
         value=2,
     ),
-    Rule("access", r"AKIA[A-Z0-9]+", least=16),
-    Rule("hex", r"[0-9a-f]+", least=32),
+    Rule("access", r"AKIA[A-Z0-9]+", least=16, quick="(?=AKIA)[A-Z0-9]{least}"),
+    Rule("hex", r"[0-9a-f]+", least=32, quick="[0-9a-f]{least}"),
 )
-# What a text must hold to be worth a rule's full search: a cheap test for most texts.
-HINTS = {"access": "AKIA[A-Z0-9]{12}", "hex": "[0-9a-f]{32}"}
 
 
 def address(text: str | Column) -> Column:
@@ -69,27 +77,29 @@ def matches(text: Column, rule: Rule, rank: int) -> Column:
         *[F.regexp_extract_all(text, F.lit(tied), F.lit(g)).alias(n) for g, n in
           ((0, "stretch"), (1, "match"), (1 + rule.value, "value"))]
     )
-    spans = F.lit(None).cast("array<struct<start:int,rank:int,end:int,rule:string,long:boolean>>")
-    walked = F.aggregate(
-        found,
-        F.struct(F.lit(0).alias("at"), F.coalesce(spans, F.array()).alias("spans")),
-        lambda had, m: F.struct(
-            (had["at"] + F.length(m["stretch"])).alias("at"),
-            F.concat(
-                had["spans"],
-                F.array(F.struct(
-                    (had["at"] + F.length(m["stretch"]) - F.length(m["match"])).alias("start"),
-                    F.lit(rank).alias("rank"),
-                    (had["at"] + F.length(m["stretch"])).alias("end"),
-                    F.lit(rule.name).alias("rule"),
-                    (F.length(m["value"]) >= rule.least).alias("long"),
-                )),
-            ).alias("spans"),
-        ),
-        lambda had: F.filter(had["spans"], lambda s: s["long"]),
+    def walk(had: Column, m: Column) -> Column:
+        end = had["at"] + F.length(m["stretch"])
+        # Most matches are too short to count. The others are noted as text, which is quick to add to.
+        span = F.when(F.length(m["value"]) >= rule.least, F.concat_ws(":", end - F.length(m["match"]), end)).otherwise("")
+        noted = F.concat_ws(",", F.nullif(had["noted"], F.lit("")), F.nullif(span, F.lit("")))
+        full = F.length(had["noted"]) > NOTE_LENGTH
+        return F.struct(
+            end.alias("at"),
+            F.when(full, F.concat_ws(",", F.nullif(had["spans"], F.lit("")), had["noted"])).otherwise(had["spans"]).alias("spans"),
+            F.when(full, span).otherwise(noted).alias("noted"),
+        )
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("spans"), F.lit("").alias("noted"))
+    walked = F.aggregate(found, start, walk, lambda had: F.split(F.concat_ws(",", had["spans"], had["noted"]), ","))
+
+    def bound(span: Column, at: int) -> Column:
+        return F.split_part(span, F.lit(":"), F.lit(at)).cast("int")
+
+    spans = F.transform(
+        F.filter(walked, lambda s: s != ""),
+        lambda s: F.struct(bound(s, 1).alias("start"), F.lit(rank).alias("rank"), bound(s, 2).alias("end"), F.lit(rule.name).alias("rule")),
     )
-    kept = F.transform(walked, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "end", "rule")]))
-    return F.when(text.rlike(HINTS.get(rule.kind, rule.pattern)), kept)
+    return F.when(text.rlike(rule.quick_test), spans)
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
