@@ -30,6 +30,8 @@ from tablecraft.llm.batches import pieces
 # Distinct fragments whose ids a worker remembers, about 200 bytes each.
 REMEMBERED = 800_000
 ASCII = [chr(b) for b in range(128)]
+# Combining marks, and the one letter whose lower case ends with such a mark.
+MARKS = re.compile("[\u0130%s]" % "".join(c for c in map(chr, range(0x300, 0x110000)) if unicodedata.category(c)[0] == "M"))
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -160,13 +162,19 @@ class FragmentEncoder:
         self.composes = normalizer is not None and normalizer.normalize_str("e\u0301") == "\u00e9"
         self.known: dict[str, bytes] = {}
 
-    def fragments(self, text: str) -> list[str]:
-        """The text in pieces that can be encoded on their own; one with special tokens stays whole."""
+    def fragments(self, text: str) -> list[str] | None:
+        """The text in pieces that can be encoded on their own, or None if only the whole can be.
+
+        That goes for special tokens, and for combining marks where the
+        tokenizer composes letters: marks also change places among themselves.
+        """
         if self.pattern is None or any(a in text for a in self.added):
-            return [text]
+            return None
         if self.composes and not text.isascii():
             # An accent must not be cut from the letter that it will join.
             text = unicodedata.normalize("NFC", text)
+            if MARKS.search(text):
+                return None
         return self.pattern.findall(text)
 
     def _learn(self, fragments: set[str]) -> None:
@@ -179,8 +187,7 @@ class FragmentEncoder:
         if words:
             self.known.update(zip(words, self.merger.encode([w.encode() for w in ready]), strict=True))
         others = list(fragments.difference(words))
-        for fragment, encoded in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False), strict=True):
-            self.known[fragment] = np.array(encoded.ids, np.uint32).tobytes()
+        self.known.update(zip(others, self._whole(others), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers."""
@@ -188,8 +195,15 @@ class FragmentEncoder:
             self.known.clear()
         split = [self.fragments(text) for text in texts]
         # Subtracting the keys instead would go through all that is known.
-        self._learn(set().union(*split).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, fragments)) for fragments in split]
+        self._learn(set().union(*filter(None, split)).difference(self.known))
+        return [
+            self._whole([text])[0] if fragments is None else b"".join(map(self.known.__getitem__, fragments))
+            for text, fragments in zip(texts, split, strict=True)
+        ]
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as the library gives them."""
+        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 def shared_encoder(sent: Broadcast) -> FragmentEncoder:
