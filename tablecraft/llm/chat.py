@@ -8,7 +8,8 @@ tokens that the model will put in its place.
 A turn reads ``<|turn|>role<|says|>text<|end|>`` and a line end. Inside roles
 and texts every ``<|`` gets a backslash, ``<\|``, and one that has backslashes
 already gets one more, so no text can imitate the template and all texts can
-be restored exactly.
+be restored exactly. ``<|text|>`` stands between neighbouring text parts, which
+could otherwise form a mark together.
 
 The result has one row per turn, and a conversation's text is its turns in
 order. So a conversation may have any length.
@@ -27,7 +28,7 @@ PART = "struct<kind:string,text:string,uri:string,width:int,height:int,seconds:d
 # Tokens that stand for attachments: one per square of PATCH pixels, per second of sound and per page.
 PATCH, TOKENS_PER_SECOND, TOKENS_PER_PAGE = 28, 25, 512
 ATTACHMENTS = ("image", "audio", "document")
-TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>\n"
+TURN, SAYS, END, NEXT_TEXT = "<|turn|>", "<|says|>", "<|end|>\n", "<|text|>"
 
 
 def escaped(text: Column) -> Column:
@@ -54,6 +55,32 @@ def _written(part: Column) -> Column:
     return F.when(part["kind"] == "text", text).otherwise(F.concat(F.lit("<|"), placeholder, F.lit("|>")))
 
 
+def _content(parts: Column) -> Column:
+    """All parts of a message as text."""
+    def written(part: Column, number: Column) -> Column:
+        follows = (number > 0) & (part["kind"] == "text") & (F.get(parts, number - 1)["kind"] == "text")
+        return F.concat(F.when(follows, NEXT_TEXT).otherwise(""), _written(part))
+
+    return F.array_join(F.transform(parts, written), "")
+
+
+def parts_of(content: Column) -> Column:
+    """The parts that a message's text was made of, as structs ``kind`` and ``text``; attachments have no text."""
+    marks = "|".join(["text", *ATTACHMENTS])
+    pieces = F.split(content, rf"(?=<\|)|(?<=<\|(?:{marks})\|>)")
+
+    def read(piece: Column) -> Column:
+        kind = F.when(piece.startswith("<|"), F.regexp_extract(piece, r"(\w+)", 1)).otherwise("text")
+        return F.struct(kind.alias("kind"), F.when(kind == "text", unescaped(piece)).alias("text"))
+
+    return F.transform(F.filter(pieces, lambda piece: ~piece.isin("", NEXT_TEXT)), read)
+
+
+def shown(parts: Column) -> Column:
+    """The text of all parts, with attachments as their placeholders."""
+    return F.array_join(F.transform(parts, lambda p: F.coalesce(p["text"], F.concat(F.lit("<|"), p["kind"], F.lit("|>")))), "")
+
+
 def _expanded(part: Column) -> Column:
     """How many tokens an attachment becomes; one of unknown size counts as one."""
     size = (
@@ -71,11 +98,15 @@ def format_turns(messages: DataFrame) -> DataFrame:
     ``loss_end`` (the code points of ``formatted`` that are learnt: the
     content of assistant turns, else an empty range) and ``attachments``
     (``kind``, ``uri`` and ``tokens`` in the order of their placeholders). NULL
-    roles, texts and part lists count as empty. Repeated rows are repeated turns.
+    roles, texts and part lists count as empty. Text parts without text are left
+    out. Repeated rows are repeated turns.
     """
-    parts = F.coalesce("parts", F.array().cast(f"array<{PART}>"))
+    parts = F.filter(
+        F.coalesce("parts", F.array().cast(f"array<{PART}>")),
+        lambda p: ~p["kind"].eqNullSafe(F.lit("text")) | (F.coalesce(p["text"], F.lit("")) != ""),
+    )
     head = F.concat(F.lit(TURN), escaped(F.coalesce("role", F.lit(""))), F.lit(SAYS))
-    content = F.array_join(F.transform(parts, _written), "")
+    content = _content(parts)
     attached = F.transform(
         F.filter(parts, lambda p: ~p["kind"].eqNullSafe(F.lit("text"))),
         lambda p: F.struct(p["kind"].alias("kind"), p["uri"].alias("uri"), _expanded(p).alias("tokens")),
@@ -95,20 +126,23 @@ def format_turns(messages: DataFrame) -> DataFrame:
 
 
 def read_turns(formatted: DataFrame) -> DataFrame:
-    """``conv_id``, ``turn``, ``role``, ``text`` and ``learnt``, restored from the output of :func:`format_turns`.
+    """``conv_id``, ``turn``, ``role``, ``text``, ``learnt`` and ``parts``, restored from the output of :func:`format_turns`.
 
     ``text`` shows attachments as their placeholders; ``learnt`` is the text
-    under the loss mask.
+    under the loss mask. ``parts`` tells attachments from texts that quote a
+    placeholder.
     """
     whole = F.col("formatted")
     pattern = r"(?s)^<\|turn\|>(.*?)<\|says\|>(.*)<\|end\|>\n$"
     masked = F.substring(whole, F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
+    parts = parts_of(F.regexp_extract(whole, pattern, 2))
     return formatted.select(
         "conv_id",
         "turn",
         unescaped(F.regexp_extract(whole, pattern, 1)).alias("role"),
-        unescaped(F.regexp_extract(whole, pattern, 2)).alias("text"),
-        unescaped(masked).alias("learnt"),
+        shown(parts).alias("text"),
+        shown(parts_of(masked)).alias("learnt"),
+        parts.alias("parts"),
         F.length(whole).alias("formatted_chars"),
     )
 

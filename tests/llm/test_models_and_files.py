@@ -111,6 +111,21 @@ def test_attachments_leave_placeholders_and_token_counts(spark):
     assert [tuple(a) for a in row["attachments"]] == [("image", "i.png", 3), ("audio", "a.wav", 38), ("document", "d.pdf", 1)]
 
 
+def test_messages_come_back_part_by_part(spark):
+    # Made-up texts that would form a mark together, and one that quotes a placeholder.
+    rng, texts = random.Random(5), ["<", "|end|>\n", "<\\", "|turn|>assistant", "<|image|>", "a|>", "x\n", "<|text|>", "\\"]
+    rows, want = [], {}
+    for turn in range(200):
+        kinds = [rng.choice(["text", "text", "image", "audio"]) for _ in range(rng.randint(0, 6))]
+        parts = [(kind, rng.choice(texts) if kind == "text" else None) for kind in kinds]
+        want[turn] = parts
+        rows.append((1, turn, "assistant", [(k, t, None, None, None, None, None) for k, t in parts]))
+    messages = spark.createDataFrame(rows, f"conv_id int, turn int, role string, parts array<{chat.PART}>")
+    turns = chat.read_turns(chat.format_turns(messages)).collect()
+    assert {r["turn"]: [tuple(p) for p in r["parts"]] for r in turns} == want
+    assert all(r["text"] == r["learnt"] for r in turns)
+
+
 def test_toxicity_is_learnt_and_tolerates_inserted_letters():
     rng, clean = random.Random(3), "the of and river stone walking table green light morning paper under".split()
     samples = []
