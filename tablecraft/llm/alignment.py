@@ -30,9 +30,9 @@ from tablecraft.llm.batches import pieces
 from tablecraft.llm.bpe import byte_letters
 from tablecraft.session import scratch_path, shuffle_partitions
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 # Bytes of text whose links are worked out together, unless one group is longer.
-STRETCH_BYTES = 1 << 19
+STRETCH_BYTES = 1 << 16
 # How byte-level vocabularies cut text into words before they merge bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MIX = 0x9E3779B1
@@ -111,16 +111,13 @@ class TokenPair:
         return bytes.fromhex(byte[1]) if byte else piece.replace("▁", " ").encode()
 
     def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Both tokenizers' ids of a text after a space; none where either does not keep its bytes."""
+        """Both tokenizers' ids of a text after a space; none where their tokens' bytes differ."""
         if not text:
             return [], []
-        first, second = self.first.encode_ordinary(" " + text), self.second.encode(text)
-        whole = b" " + text.encode()
-        same = all(
-            b"".join(map(tokens.__getitem__, ids)) == whole
-            for tokens, ids in ((self.first_bytes, first), (self.second_bytes, second))
-        )
-        return (first, second) if same else ([], [])
+        second = self.second.encode(text)
+        # Byte-level tokens always keep the bytes; the other tokenizer may prepare the text first.
+        same = b"".join(map(self.second_bytes.__getitem__, second)) == b" " + text.encode()
+        return (self.first.encode_ordinary(" " + text), second) if same else ([], [])
 
 
 class Aligned:
@@ -130,9 +127,13 @@ class Aligned:
         self.first, self.second = first, second
         self.sizes = first_sizes[first], second_sizes[second]
         ends = [np.cumsum(s) for s in self.sizes]
+        at_byte = np.zeros(ends[0][-1] + 1 if len(first) else 1, np.uint8)
+        for e in ends:
+            at_byte[e] += 1
         #: Bytes at which both tokenizers end a token. Documents end at one, so no group holds two of them.
-        self.cuts = np.intersect1d(*ends, assume_unique=True)
-        self.groups = [np.searchsorted(self.cuts, e) for e in ends]
+        self.cuts = np.flatnonzero(at_byte == 2)
+        closes = [at_byte[e] == 2 for e in ends]
+        self.groups = [np.cumsum(c) - c for c in closes]
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """Token numbers of every overlapping pair, in order."""
@@ -155,20 +156,22 @@ class Aligned:
         """How many pairs in a common group each token of the first tokenizer has."""
         return np.bincount(self.groups[1], minlength=len(self.cuts))[self.groups[0]]
 
-    def spelled(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every id of both, group by group, with the mark before it; and where the first tokenizer's tokens stand.
+    def spelled(self) -> np.ndarray:
+        """Every id of both, group by group, with the mark before it.
 
         The ids of a group are ``a1,a2|b1``, and groups are divided by ``;``.
         """
         first, second = self.groups
-        place = np.arange(len(first)) + np.searchsorted(second, first)
-        other = np.arange(len(second)) + np.searchsorted(first, second, side="right")
+        # Before a token stand those of its own tokenizer and the other's of all groups up to there.
+        ends = [np.append(0, np.cumsum(np.bincount(groups, minlength=len(self.cuts)))) for groups in self.groups]
+        place = np.arange(len(first)) + ends[1][first]
+        other = np.arange(len(second)) + ends[0][second + 1]
         texts = np.empty(len(first) + len(second), object)
         for at, ids, groups, mark in ((place, self.first, first, ";"), (other, self.second, second, "|")):
             opens = np.append(True, groups[1:] != groups[:-1])[: len(groups)]
             words = np.array([[f",{i}", f"{mark}{i}"] for i in range(int(ids.max(initial=-1)) + 1)], object).reshape(-1, 2)
             texts[at] = words[ids, opens.astype(int)]
-        return texts, place
+        return texts
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -176,6 +179,26 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first.astype(np.uint64) * np.uint64(MIX) & np.uint64(0xFFFFFFFF)) << np.uint64(32) | second.astype(np.uint64)
 
 
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys of all distinct pairs, the key number of each pair, and an order that brings equal pairs together."""
+    order = np.argsort(_narrow(second), kind="stable")
+    order = order[np.argsort(_narrow(first)[order], kind="stable")]
+    a, b = first[order], second[order]
+    new = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[: len(order)]
+    keys = pair_keys(a[new], b[new])
+    by_key = np.argsort(keys)
+    place = np.empty(len(keys), np.int64)
+    place[by_key] = np.arange(len(keys))
+    number = np.empty(len(order), np.int64)
+    number[order] = place[np.cumsum(new) - 1]
+    return keys[by_key], number, order
+
+
+def _narrow(ids: np.ndarray) -> np.ndarray:
+    """Ids as 16-bit numbers where they fit, which sort several times faster."""
+    return ids.astype(np.uint16) if ids.max(initial=0) < 1 << 16 else ids
+
+
 def totals_and_best(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Twice the total count of each key, plus 1 where no key with the same upper half has a higher one."""
     order, starts = exchange.runs(keys)
@@ -248,32 +271,28 @@ def align(
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, counts, *ids in zip(*batch.columns, strict=True):
+            for block_number, counts, *ids in zip(*batch.columns, strict=True):
                 block = read(*ids)
                 first, second = block.links()
                 owner = np.repeat(np.arange(len(counts)), counts.values)[first]
-                keys = pair_keys(block.first[first], block.second[second])
-                order, starts = exchange.runs(keys)
-                if len(order):
-                    # A document's links of one pair stand together and count once.
-                    again = np.append(False, owner[order][1:] == owner[order][:-1])
-                    again[starts] = False
-                    documents = np.add.reduceat((~again).astype(np.int64), starts)
-                    yield from exchange.slices(number.as_py(), keys[order[starts]], documents, ranges)
+                keys, number, order = distinct_pairs(block.first[first], block.second[second])
+                # A document's links of one pair stand together and count once.
+                number, owner = number[order], owner[order]
+                new = np.append(True, (number[1:] != number[:-1]) | (owner[1:] != owner[:-1]))[: len(order)]
+                documents = np.bincount(number[new], minlength=len(keys))
+                yield from exchange.slices(block_number.as_py(), keys, documents, ranges)
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = read(table["first"][0], table["second"][0])
         first, second = block.links()
-        order, starts = exchange.runs(pair_keys(block.first[first], block.second[second]))
-        found = exchange.spread(order, starts, exchange.answers(answers))
+        found = exchange.answers(answers)[distinct_pairs(block.first[first], block.second[second])[1]]
         a, b = (np.append(0, np.cumsum(table[c][0].values)) for c in ("first_counts", "second_counts"))
 
         def per_document(values: np.ndarray, limits: np.ndarray) -> np.ndarray:
             return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[limits])
 
         of_links = np.searchsorted(first, a)
-        texts, _ = block.spelled()
-        texts, both = texts.tolist(), (a + b).tolist()
+        texts, both = block.spelled().tolist(), (a + b).tolist()
         return pa.table(
             {
                 "id": table["ids"][0].values,
