@@ -30,7 +30,7 @@ from tablecraft.llm.batches import pieces
 from tablecraft.llm.bpe import byte_letters
 from tablecraft.session import scratch_path, shuffle_partitions
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 # Bytes of text whose links are worked out together, unless one group is longer.
 STRETCH_BYTES = 1 << 16
 # How byte-level vocabularies cut text into words before they merge bytes.
@@ -97,13 +97,10 @@ class TokenPair:
         # Ids follow the order of the merges, which is all that the encoder needs; special tokens are plain text to it.
         self.first = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=vocab, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces_model)
-        self.first_bytes = [b""] * (max(vocab.values()) + 1)
-        for token, number in vocab.items():
-            self.first_bytes[number] = token
         self.second_bytes = list(map(self._piece, range(self.second.get_piece_size())))
-        self.first_sizes, self.second_sizes = (
-            np.fromiter(map(len, tokens), np.int64, len(tokens)) for tokens in (self.first_bytes, self.second_bytes)
-        )
+        self.first_sizes = np.zeros(max(vocab.values()) + 1, np.int64)
+        self.first_sizes[list(vocab.values())] = list(map(len, vocab))
+        self.second_sizes = np.array(list(map(len, self.second_bytes)))
 
     def _piece(self, number: int) -> bytes:
         piece = self.second.id_to_piece(number)
