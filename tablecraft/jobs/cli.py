@@ -38,6 +38,7 @@ from tablecraft.streaming import (
 
 from tablecraft.streaming import messages as message_jobs
 from tablecraft.streaming.mart_merge import merge_stream
+from tablecraft.streaming.trip_table import load_stream
 
 # The access log as the jobs receive it: every column is text.
 LOG_SCHEMA = "ip string, timestamp string, method string, url string, response_code string, response_size string"
@@ -104,7 +105,7 @@ def _run(writer, a: argparse.Namespace) -> None:
 def table_questions() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every question that reads ``<tables>/<name>.parquet``, by name (its runner without ``_from_tables``)."""
     found = {}
-    for module in (flights, networks, models, weather, books, movies, weblogs, taxi, message_jobs):
+    for module in (flights, legs, networks, models, weather, books, movies, weblogs, taxi, message_jobs):
         for attr in dir(module):
             if attr.endswith("_from_tables"):
                 found[attr.removesuffix("_from_tables")] = getattr(module, attr)
@@ -177,6 +178,8 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("logs_csv")
     for name in ("weather-report", "books-report", "movies-report", "web-log-report"):
         sub.choices[name].add_argument("--output", help="also write each analysis as Parquet under this folder")
+    for name in ("books-report", "movies-report"):
+        sub.choices[name].add_argument("--multi-line", action="store_true", help="texts in the files may hold line breaks")
 
     p = sub.add_parser("taxi-mart", help="build the daily taxi mart from trip CSV files")
     p.add_argument("trips", help="folder or glob of trip CSV files with a header line")
@@ -203,9 +206,13 @@ def build_parser() -> argparse.ArgumentParser:
     _topic_source_args(p, "10 seconds")
     p.add_argument("--archive", required=True)
 
+    p = sub.add_parser("trip-load-stream", help="load the topic into a stored trips table, each trip once")
+    _topic_source_args(p, "1 minute")
+    p.add_argument("--table", required=True, help="folder of the trips table; several streams may share it")
+
     for name, help_text in (
         ("vendor-revenue-stream", "keep running trips and revenue per vendor and pickup day"),
-        ("dedup-stream", "keep one row per distinct message with its first offset and copies"),
+        ("dedup-stream", "send each distinct message's first offset and copies whenever they change"),
         ("zone-hourly-stream", "emit hourly pickups per zone once each hour closes"),
     ):
         p = sub.add_parser(name, help=help_text)
@@ -268,8 +275,8 @@ def main(argv: list[str]) -> int:
     elif a.job in ("weather-report", "books-report", "movies-report", "web-log-report"):
         report = {
             "weather-report": lambda: reports.weather_report(spark, a.weather_csv),
-            "books-report": lambda: reports.books_report(spark, a.books_csv, a.authors_csv),
-            "movies-report": lambda: reports.movies_report(spark, a.movies_csv, a.actors_csv, a.cast_csv),
+            "books-report": lambda: reports.books_report(spark, a.books_csv, a.authors_csv, a.multi_line),
+            "movies-report": lambda: reports.movies_report(spark, a.movies_csv, a.actors_csv, a.cast_csv, a.multi_line),
             "web-log-report": lambda: reports.web_log_report(spark, a.logs_csv),
         }[a.job]()
         if a.output:
@@ -308,8 +315,10 @@ def main(argv: list[str]) -> int:
         revenue = vendor_daily_revenue(decode_messages(_topic_records(spark, a)))
         _run(archive_batches(revenue, a.output, "parquet").outputMode("complete"), a)
     elif a.job == "dedup-stream":
-        firsts = deduplicated_messages(_topic_records(spark, a))
-        _run(archive_batches(firsts, a.output, "parquet").outputMode("complete"), a)
+        firsts = deduplicated_messages(_topic_records(spark, a), keep_digest=True)
+        _run(archive_batches(firsts, a.output, "parquet").outputMode("update"), a)
+    elif a.job == "trip-load-stream":
+        _run(load_stream(_topic_records(spark, a), a.table), a)
     elif a.job == "zone-hourly-stream":
         hours = zone_hourly_watermarked(decode_messages(_topic_records(spark, a)), a.lateness)
         _run(archive_batches(hours, a.output, "parquet").outputMode("append"), a)

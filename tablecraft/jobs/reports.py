@@ -30,10 +30,13 @@ def weather_report(spark: SparkSession, weather_csv: str) -> dict[str, DataFrame
     }
 
 
-def books_report(spark: SparkSession, books_csv: str, authors_csv: str) -> dict[str, DataFrame]:
-    """Top authors by revenue, books per genre, mean price per author and books since 2000."""
-    b = _ids(read_csv(spark, books_csv), ["book_id", "author_id"])
-    a = _ids(read_csv(spark, authors_csv), ["author_id"])
+def books_report(spark: SparkSession, books_csv: str, authors_csv: str, multi_line: bool = False) -> dict[str, DataFrame]:
+    """Top authors by revenue, books per genre, mean price per author and books since 2000.
+
+    ``multi_line`` is for titles and names with line breaks (see ``read_csv``).
+    """
+    b = _ids(read_csv(spark, books_csv, multi_line), ["book_id", "author_id"])
+    a = _ids(read_csv(spark, authors_csv, multi_line), ["author_id"])
     return {
         "top_authors_by_revenue": books.top_authors_by_revenue(b, a),
         "books_per_genre": books.books_per_genre(b),
@@ -42,10 +45,13 @@ def books_report(spark: SparkSession, books_csv: str, authors_csv: str) -> dict[
     }
 
 
-def movies_report(spark: SparkSession, movies_csv: str, actors_csv: str, cast_csv: str) -> dict[str, DataFrame]:
-    """The four SQL questions over the movies, actors and cast files."""
-    m = _ids(read_csv(spark, movies_csv), ["movie_id"])
-    a = _ids(read_csv(spark, actors_csv), ["actor_id"])
+def movies_report(spark: SparkSession, movies_csv: str, actors_csv: str, cast_csv: str, multi_line: bool = False) -> dict[str, DataFrame]:
+    """The four SQL questions over the movies, actors and cast files.
+
+    ``multi_line`` is for titles and names with line breaks (see ``read_csv``).
+    """
+    m = _ids(read_csv(spark, movies_csv, multi_line), ["movie_id"])
+    a = _ids(read_csv(spark, actors_csv, multi_line), ["actor_id"])
     c = _ids(read_csv(spark, cast_csv), ["movie_id", "actor_id"])
     return {
         "top_genres_by_movies": movies.top_genres_by_movies(spark, m),

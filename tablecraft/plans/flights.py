@@ -626,3 +626,46 @@ SELECT column_name, null_count FROM (
   ) ON COLUMNS(*) INTO NAME column_name VALUE null_count
 ) WHERE null_count > 0
 """
+
+
+# ---------------------------------------------------------------- worst routes
+
+
+def worst_routes_per_carrier_month(flights: DataFrame, k: int = 5) -> DataFrame:
+    """Per month and carrier, the ``k`` routes that lost the most minutes to late departures.
+
+    Early departures do not make up for late ones. Ties go to the first origin,
+    then destination, by name. Routes without a late departure are left out.
+
+    Flights are added up per route first. Spark then keeps at most ``k`` routes of a
+    group per task before it brings the group together.
+    """
+    late = F.when(F.col("DEPARTURE_DELAY") > 0, F.col("DEPARTURE_DELAY"))
+    routes = (
+        flights.groupBy("MONTH", "AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
+        .agg(F.sum(late).alias("delay_minutes"), F.count(F.lit(1)).alias("flights"))
+        .where(F.col("delay_minutes") > 0)
+    )
+    worst = Window.partitionBy("MONTH", "AIRLINE").orderBy(F.desc("delay_minutes"), "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
+    return (
+        routes.withColumn("rank", F.row_number().over(worst))
+        .where(F.col("rank") <= k)
+        .select("MONTH", "AIRLINE", "rank", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "delay_minutes", "flights")
+    )
+
+
+def worst_routes_per_carrier_month_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return worst_routes_per_carrier_month(load_table(spark, tables_dir, "flights"))
+
+
+WORST_ROUTES_PER_CARRIER_MONTH_SQL = """
+WITH routes AS (
+  SELECT MONTH, AIRLINE, ORIGIN_AIRPORT, DESTINATION_AIRPORT,
+         sum(DEPARTURE_DELAY) FILTER (WHERE DEPARTURE_DELAY > 0) AS late, count(*) AS flights
+  FROM flights GROUP BY ALL HAVING late > 0
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY MONTH, AIRLINE ORDER BY late DESC, ORIGIN_AIRPORT, DESTINATION_AIRPORT) AS r
+  FROM routes
+)
+SELECT MONTH, AIRLINE, r, ORIGIN_AIRPORT, DESTINATION_AIRPORT, late, flights FROM ranked WHERE r <= 5
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions import wall_clock_micros
-from tablecraft.operators import label_codes, top_k
+from tablecraft.operators import label_codes, next_points, top_k
 from tablecraft.sources import PAYMENT_CODES, RATE_CODES, VENDOR_CODES, code_table, load_table
 
 MART_KEYS = ("dt", "vendor_id", "payment_type", "ratecode_id")
@@ -185,6 +185,56 @@ def trip_quality_issues_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     return trip_quality_issues(load_table(spark, tables_dir, "trips"))
 
 
+def next_pickup_after_dropoff(trips: DataFrame) -> DataFrame:
+    """Per trip, the next pickup in the zone where it ended, and the minutes until then.
+
+    Both are NULL where no pickup follows.
+    """
+    ended = trips.select("tpep_pickup_datetime", "tpep_dropoff_datetime", "pulocation_id", "dolocation_id")
+    pickups = trips.select(F.col("pulocation_id").alias("dolocation_id"), F.col("tpep_pickup_datetime").alias("at"))
+    found = next_points(ended, pickups, "dolocation_id", "tpep_dropoff_datetime", "at", "next")
+    wait = (wall_clock_micros("next.at") - wall_clock_micros("tpep_dropoff_datetime")) / 60_000_000.0
+    return found.select(*ended.columns, F.col("next.at").alias("next_pickup"), wait.alias("wait_minutes"))
+
+
+def next_pickup_after_dropoff_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_pickup_after_dropoff(load_table(spark, tables_dir, "trips"))
+
+
+def taxi_revenue_subtotals(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and mean tip by pickup day, vendor and payment type, with subtotals and a grand total.
+
+    ``level`` names what a row adds up: ``detail``, ``day``, ``vendor``,
+    ``payment`` or ``total``. It alone tells a subtotal from the group of an
+    unknown vendor or payment type, as both have NULL there.
+
+    Trips are reduced to the detail rows first, and only those are added up
+    again for each level.
+    """
+    keys = ["dt", "vendor_id", "payment_type"]
+    detail = trips.groupBy(pickup_date().alias("dt"), *keys[1:]).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum("tip_amount").alias("tips"),
+        F.count("tip_amount").alias("tipped"),
+    )
+    levels = {"detail": keys, "day": ["dt"], "vendor": ["vendor_id"], "payment": ["payment_type"], "total": []}
+    # The grouping id has a bit for each key that a level leaves out.
+    numbers = {sum(4 >> i for i, k in enumerate(keys) if k not in kept): level for level, kept in levels.items()}
+    level = F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])
+    added = detail.groupingSets(list(levels.values()), *keys).agg(
+        F.grouping_id().cast("int").alias("number"),
+        F.sum("trips").alias("trips"),
+        F.sum("revenue").alias("revenue"),
+        F.try_divide(F.sum("tips"), F.sum("tipped")).alias("avg_tip"),
+    )
+    return added.select(level[F.col("number")].alias("level"), *keys, "trips", "revenue", "avg_tip")
+
+
+def taxi_revenue_subtotals_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return taxi_revenue_subtotals(load_table(spark, tables_dir, "trips"))
+
+
 # The same answers in DuckDB SQL, for the tests. The code tables are inlined as VALUES lists.
 PAYMENT_VALUES = "(VALUES " + ", ".join(f"({i}, '{n}')" for i, n in PAYMENT_CODES) + ") AS p(id, name)"
 RATE_VALUES = "(VALUES " + ", ".join(f"({i}, '{n}')" for i, n in RATE_CODES) + ") AS r(id, name)"
@@ -259,3 +309,18 @@ SELECT issue, trips FROM (
   ) ON COLUMNS(*) INTO NAME issue VALUE trips
 ) WHERE trips > 0
 """
+
+NEXT_PICKUP_AFTER_DROPOFF_SQL = """
+WITH pickups AS (SELECT DISTINCT pulocation_id AS zone, tpep_pickup_datetime AS at FROM trips)
+SELECT t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.pulocation_id, t.dolocation_id, p.at,
+       epoch_us(p.at - t.tpep_dropoff_datetime) / 60000000
+FROM trips t ASOF LEFT JOIN pickups p ON t.dolocation_id = p.zone AND t.tpep_dropoff_datetime <= p.at
+"""
+
+TAXI_REVENUE_SUBTOTALS_SQL = """
+WITH t AS (SELECT *, CAST(tpep_pickup_datetime AS DATE) AS dt FROM trips)
+SELECT CASE grouping_id(dt, vendor_id, payment_type)
+         WHEN 0 THEN 'detail' WHEN 3 THEN 'day' WHEN 5 THEN 'vendor' WHEN 6 THEN 'payment' ELSE 'total' END,
+       dt, vendor_id, payment_type, count(*), sum(total_amount), avg(tip_amount)
+FROM t GROUP BY GROUPING SETS ((dt, vendor_id, payment_type), (dt), (vendor_id), (payment_type), ())
+"""

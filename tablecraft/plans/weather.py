@@ -193,6 +193,40 @@ def station_daily_series_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return station_daily_series(load_table(spark, tables_dir, "weather"))
 
 
+def warm_spells(weather: DataFrame, excess: float = 5.0, least_days: int = 5) -> DataFrame:
+    """Runs of at least ``least_days`` days on which a station was ``excess`` degrees above normal.
+
+    Days come from :func:`station_daily_series`, filled ones included. A day's
+    normal is the station's mean over all days in the same month of the year.
+    Days that differ from the limit by rounding only count as warm.
+    """
+    series = station_daily_series(weather).withColumn("month", F.month("date"))
+    normals = series.groupBy("station_id", "month").agg(F.avg("temperature").alias("normal"))
+    warm = (
+        series.join(normals, ["station_id", "month"])
+        .withColumn("above", F.col("temperature") - F.col("normal"))
+        .where(F.col("above") >= excess - 1e-9)
+    )
+    # In a run of days, the date less the day's number among the warm ones stays the same.
+    number = F.row_number().over(Window.partitionBy("station_id").orderBy("date"))
+    return (
+        warm.withColumn("run", F.date_sub("date", number))
+        .groupBy("station_id", "run")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count(F.lit(1)).cast("int").alias("days"),
+            F.avg("above").alias("mean_excess"),
+        )
+        .where(F.col("days") >= least_days)
+        .drop("run")
+    )
+
+
+def warm_spells_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warm_spells(load_table(spark, tables_dir, "weather"))
+
+
 # The same answers in DuckDB SQL, for the tests: typed readings, shared by the statements below.
 WEATHER_TYPED_CTE = r"""
 typed AS (
@@ -347,3 +381,18 @@ ASOF JOIN days AS a ON a.station_id = c.station_id AND a.date <= c.date
 ASOF JOIN days AS b ON b.station_id = c.station_id AND b.date >= c.date
 """
 )
+
+WARM_SPELLS_SQL = (
+    "WITH series(station_id, date, readings, temperature) AS ("
+    + STATION_DAILY_SERIES_SQL
+    + """),
+compared AS (
+  SELECT station_id, date, temperature - avg(temperature) OVER (PARTITION BY station_id, month(date)) AS above FROM series
+),
+warm AS (
+  SELECT *, date - CAST(row_number() OVER (PARTITION BY station_id ORDER BY date) AS INTEGER) AS run
+  FROM compared WHERE above >= 5 - 1e-9
+)
+SELECT station_id, min(date), max(date), count(*), avg(above) FROM warm GROUP BY station_id, run HAVING count(*) >= 5
+"""
+)

@@ -4,9 +4,11 @@ from tablecraft.sources.codes import PAYMENT_CODES, RATE_CODES, VENDOR_CODES, co
 from tablecraft.sources.files import (
     load_table,
     read_csv,
+    read_csv_exact,
     read_csv_typed,
     read_parquet,
     write_csv,
+    write_csv_exact,
     write_json,
     write_parquet,
 )
@@ -20,9 +22,11 @@ __all__ = [
     "code_table",
     "load_table",
     "read_csv",
+    "read_csv_exact",
     "read_csv_typed",
     "read_parquet",
     "write_csv",
+    "write_csv_exact",
     "write_json",
     "write_parquet",
 ]

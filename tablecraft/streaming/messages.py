@@ -28,20 +28,25 @@ def wire_schema(schema: StructType) -> StructType:
 
 
 def decode_messages(
-    df: DataFrame, value_col: str = "value", keep: list[str] | None = None, schema: StructType = TRIP_SCHEMA
+    df: DataFrame,
+    value_col: str = "value",
+    keep: list[str] | None = None,
+    schema: StructType = TRIP_SCHEMA,
+    readable: str | None = None,
 ) -> DataFrame:
     """Typed columns of ``schema`` (the 18 trip fields by default) from a binary or text JSON ``value``.
 
     Absent fields, JSON nulls and values that do not fit a column are NULL; a
     number in a text column becomes its decimal text. A NULL value, text that
     is not one whole JSON object, or cut-off JSON gives a row of NULLs. Columns named
-    in ``keep`` are carried in front.
+    in ``keep`` are carried in front. ``readable`` names a further column that
+    tells messages that are a whole JSON object from all others.
     """
     # Read as the one element of a list, so text after the object or a second object spoils it.
     listed = F.concat(F.lit("["), F.col(value_col).cast("string"), F.lit("]"))
     objects = F.from_json(listed, ArrayType(wire_schema(schema)), {"mode": "PERMISSIVE"})
     parsed = df.select(*(keep or []), F.when((F.size(objects) == 1) & listed.rlike(r"\}\s*\]$"), F.get(objects, F.lit(0))).alias("m"))
-    cols: list[Column] = []
+    cols: list[Column] = [F.col("m").isNotNull().alias(readable)] if readable else []
     for f in schema.fields:
         c = F.col(f"m.{f.name}")
         if isinstance(f.dataType, TIME_TYPES):
