@@ -208,6 +208,7 @@ def test_topic_stream_jobs_from_a_message_folder(spark, scratch, job):
         decode_messages,
         decode_trip_messages,
         deduplicated_messages,
+        deduplicated_totals,
         latest_batch,
         payment_report,
         read_archive,
@@ -225,12 +226,14 @@ def test_topic_stream_jobs_from_a_message_folder(spark, scratch, job):
     assert main(args) == 0
     if job == "trip-archive-stream":
         got, want = read_archive(spark, out, decode_trip_messages(messages).schema), decode_trip_messages(messages)
+    elif job == "dedup-stream":
+        updates = deduplicated_messages(messages, keep_digest=True).schema
+        got, want = deduplicated_totals(read_archive(spark, out, updates, "parquet")), deduplicated_messages(messages)
     else:
         got = latest_batch(spark, out)
         want = {
             "payment-report-stream": lambda: payment_report(spark, decode_messages(messages), ordered=False),
             "vendor-revenue-stream": lambda: vendor_daily_revenue(decode_messages(messages)),
-            "dedup-stream": lambda: deduplicated_messages(messages),
         }[job]()
     assert same_multiset(spark_rows(got.select(*want.columns)), spark_rows(want))
 
@@ -260,6 +263,21 @@ def test_zone_hourly_stream_job_emits_closed_hours(spark, scratch):
         assert 0 < r["trips"] <= want[(r["hour_start"], r["pulocation_id"])]
 
 
+def test_trip_load_stream_job(spark, scratch):
+    from tablecraft.streaming import decode_trip_messages
+    from tablecraft.streaming.trip_table import read_trips
+
+    messages = load_table(spark, ODD, "trip_messages").where("msg_offset < 300")
+    folder, table = os.path.join(scratch, "messages"), os.path.join(scratch, "trips")
+    messages.repartition(2).write.parquet(folder)
+    for checkpoint in ("first", "second"):
+        args = ["trip-load-stream", "--source-folder", folder, "--checkpoint", os.path.join(scratch, checkpoint), "--available-now", "--table", table]
+        assert main(args) == 0
+    decoded = decode_trip_messages(messages.where("value IS NOT NULL").groupBy("value").agg(F.min("msg_offset").alias("msg_offset")))
+    want = decoded.where("tpep_pickup_datetime IS NOT NULL")
+    assert same_multiset(spark_rows(read_trips(spark, table).where("tpep_pickup_datetime IS NOT NULL")), spark_rows(want))
+
+
 def test_mart_merge_stream_job(spark, scratch):
     from tablecraft.streaming.mart_merge import read_mart
 
@@ -299,7 +317,7 @@ def test_every_command_has_help(capsys):
         "question", "busiest-aircraft", "busiest-routes", "airport-delay-stats", "flight-details", "airline-scorecard",
         "books-with-authors", "delay-model", "tip-model", "weather-report", "books-report", "movies-report",
         "web-log-report", "taxi-mart", "publish-trips", "payment-report-stream", "trip-archive-stream",
-        "vendor-revenue-stream", "dedup-stream", "zone-hourly-stream", "status-counts-stream", "mart-merge-stream",
+        "vendor-revenue-stream", "dedup-stream", "trip-load-stream", "zone-hourly-stream", "status-counts-stream", "mart-merge-stream",
     ]
     for name in commands:
         with pytest.raises(SystemExit) as stop:
@@ -330,7 +348,7 @@ def test_books_and_movies_report_jobs_print(spark, scratch, capsys):
     assert "== busiest_actor" in out and "== compatriot_casts" in out
 
 
-@pytest.mark.parametrize("name", ["airline_scorecard", "ip_sessions", "costar_pairs", "not_found_count"])
+@pytest.mark.parametrize("name", ["airline_scorecard", "ip_sessions", "costar_pairs", "not_found_count", "one_stop_itineraries"])
 def test_question_command_runs_any_table_question(spark, scratch, name):
     from tablecraft.jobs.cli import table_questions
 
