@@ -8,7 +8,7 @@ documents again; the last returns their tokens. ``run`` applies them to the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm import bpe, decontamination, secret_scan, simhash, toxicity
@@ -17,6 +17,13 @@ from tablecraft.session import scratch_path
 from tablecraft.sources import load_table
 
 TOXIC_FROM = 0.3
+# What a column of the documents is called while a stage adds one of the same name.
+ASIDE = "the documents' own"
+
+
+def _key(docs: DataFrame) -> Column:
+    """What tells documents apart: the id and the text, as rows may repeat an id."""
+    return F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -25,7 +32,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     A NULL text is scored as an empty one. Repeated rows are judged alike.
     """
     model = toxicity.train(docs, load_table(spark, tables, "labels"))
-    return toxicity.score(docs, model).where(F.col("toxicity") < TOXIC_FROM).drop("toxicity")
+    scored = toxicity.score(docs.withColumnRenamed("toxicity", ASIDE), model)
+    return scored.where(F.col("toxicity") < TOXIC_FROM).drop("toxicity").withColumnRenamed(ASIDE, "toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -47,11 +55,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that repeat no ten consecutive words of a ``benchmark`` item.
 
-    Every row with the id of a contaminated one goes. Documents without an id are kept.
+    Of rows that repeat an id, only those with a contaminated text go.
     """
-    judged = decontamination.contamination(docs, load_table(spark, tables, "benchmark"))
-    hit = judged.where(F.col("n_hit") > 0).select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.select(_key(docs).alias("key"), "text")
+    judged = decontamination.contamination(keyed, load_table(spark, tables, "benchmark"), id_col="key")
+    hit = judged.where(F.col("n_hit") > 0).select("key")
+    rows = docs.select(_key(docs).alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(hit, "key", "left_anti").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -60,9 +70,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
     secret_scan.start_ledger(spark, ledger)
     secret_scan.scan(docs, ledger)
     found = secret_scan.findings(secret_scan.read_ledger(spark, ledger))
-    marked = secret_scan.with_findings(docs, found).withColumn("text", secret_scan.redacted("text"))
+    marked = secret_scan.with_findings(docs.withColumnRenamed("findings", ASIDE), found)
+    marked = marked.withColumn("text", secret_scan.redacted("text"))
     length = F.when(F.size("findings") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return marked.withColumn("n_chars", length).select(*docs.columns)
+    return marked.withColumn("n_chars", length).drop("findings").withColumnRenamed(ASIDE, "findings")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
