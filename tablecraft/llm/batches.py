@@ -6,10 +6,20 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 PIECE_BYTES = 4 << 20
 
 
+def with_columns(rows: DataFrame, column: str, added: str) -> StructType:
+    """The schema of ``column`` of ``rows`` followed by the columns in the DDL text ``added``.
+
+    Field names inside ``column`` may hold any characters, which DDL text would not allow.
+    """
+    return StructType([rows.schema[column], *StructType.fromDDL(added).fields])
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: int = 1, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in runs of about ``size`` bytes of the text in ``column``.
 

@@ -25,13 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablecraft.llm.batches import pieces
+from tablecraft.llm.batches import pieces, with_columns
 
 # Distinct fragments whose ids a worker remembers, about 200 bytes each.
 REMEMBERED = 800_000
 ASCII = [chr(b) for b in range(128)]
-# Combining marks, and the one letter whose lower case ends with such a mark.
-MARKS = re.compile("[\u0130%s]" % "".join(c for c in map(chr, range(0x300, 0x110000)) if unicodedata.category(c)[0] == "M"))
+# The one letter whose lower case ends with a combining mark, all such marks, and a quick way past most other characters.
+DOTTED_I = "\u0130"
+MARKS = frozenset(c for c in map(chr, range(0x300, 0x110000)) if unicodedata.category(c)[0] == "M")
+BEYOND_LATIN = re.compile("[^\0-\u02ff]+")
+
+
+def has_marks(text: str) -> bool:
+    """Whether a text holds combining marks, or a letter that gets one in lower case."""
+    return DOTTED_I in text or not MARKS.isdisjoint("".join(BEYOND_LATIN.findall(text)))
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -173,7 +180,7 @@ class FragmentEncoder:
         if self.composes and not text.isascii():
             # An accent must not be cut from the letter that it will join.
             text = unicodedata.normalize("NFC", text)
-            if MARKS.search(text):
+            if has_marks(text):
                 return None
         return self.pattern.findall(text)
 
@@ -223,12 +230,12 @@ def encode(docs: DataFrame, definition: str, text_col: str = "text", ids_col: st
 
     ``definition`` is the text of a ``tokenizers`` JSON file. Special tokens
     are not added, but recognised where a text spells them. A NULL or empty
-    text has no tokens. All other columns are kept.
+    text has no tokens. All other columns are kept; one named ``ids_col`` is replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    others = [c for c in docs.columns if c != text_col]
+    others = [c for c in docs.columns if c not in (text_col, ids_col)]
     rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), F.col(text_col).alias("text"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>"
+    schema = with_columns(rows, "row", "ids array<int>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(sent)
@@ -265,11 +272,12 @@ def decoder(definition: str) -> Callable[[Sequence[int]], str]:
 def decode(tokens: DataFrame, definition: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """``tokens`` with a column ``text_col`` holding the decoded ``ids_col``; special tokens are spelled out.
 
-    NULL or empty ids give an empty text.
+    NULL or empty ids give an empty text. A column named ``text_col`` is replaced.
     """
     sent = tokens.sparkSession.sparkContext.broadcast(definition)
-    rows = tokens.select(F.struct(*tokens.columns).alias("row"), F.col(ids_col).alias("ids"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, text string"
+    kept = [c for c in tokens.columns if c != text_col]
+    rows = tokens.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), F.col(ids_col).alias("ids"))
+    schema = with_columns(rows, "row", "text string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode_one = decoder(sent.value)
@@ -279,4 +287,4 @@ def decode(tokens: DataFrame, definition: str, ids_col: str = "ids", text_col: s
                 texts = [decode_one(ids.values.to_numpy() if ids.is_valid else []) for ids in some.column(1)]
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array(texts, pa.string())], names=["row", "text"])
 
-    return rows.mapInArrow(run, schema).select("row.*", F.col("text").alias(text_col))
+    return rows.mapInArrow(run, schema).select(*[F.col("row")[c].alias(c) for c in kept], F.col("text").alias(text_col))

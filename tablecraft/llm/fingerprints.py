@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.llm.batches import pieces
+from tablecraft.llm.batches import pieces, with_columns
 
 EXACT, LIKE = 8, 256
 BYTES = 8 * EXACT + 4 * LIKE
@@ -88,7 +88,7 @@ def compare_texts(rows: DataFrame, text_col: str, *others: str) -> DataFrame:
     kept = [c for c in rows.columns if c not in names]
     split = rows.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), *[F.col(n).alias(f"t{i}") for i, n in enumerate(names)])
     outputs = [f"f{i} binary" for i in range(len(names))] + [f"l{i} double" for i in range(1, len(names))]
-    schema = ", ".join([f"row {split.schema['row'].dataType.simpleString()}", *outputs])
+    schema = with_columns(split, "row", ", ".join(outputs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecraft.llm.batches import with_columns
 from tablecraft.session import scratch_path
 
 LEVELS = 12
@@ -202,8 +203,8 @@ def _proofs(nodes: DataFrame, largest: int) -> DataFrame:
             ends = np.arange(len(places) + 1, dtype=np.int32) * len(columns)
             sides[name] = pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.string()))
         roots = pa.array([above["root"][0].as_py()] * len(places), pa.string())
-        return pa.table({"group": table["group"], "position": table["position"], "record": table["record"], **sides, "root": roots})
+        return pa.table({"record": table["record"], "group": table["group"], "position": table["position"], **sides, "root": roots})
 
-    schema = f"group string, position bigint, record {nodes.schema['record'].dataType.simpleString()}, left array<string>, right array<string>, root string"
+    schema = with_columns(nodes, "record", "group string, position bigint, left array<string>, right array<string>, root string")
     arrays = _slots(nodes).groupBy("group", "slot")
     return arrays.cogroup(above.groupBy("group", "position")).applyInArrow(run, schema)

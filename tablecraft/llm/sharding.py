@@ -46,7 +46,7 @@ def read_map(spark: SparkSession, path: str, version: int | None = None) -> Data
 def rebalance(records: DataFrame, path: str, shards: int) -> None:
     """Append a version of the map at ``path`` that gives ``shards`` shards near-equal bytes.
 
-    ``records`` has ``slot`` and ``size``. Slots are taken from the largest
+    ``records`` has ``slot`` and ``size``; a NULL size counts nothing. Slots are taken from the largest
     down. A slot stays where it is while its shard has room below the mean;
     otherwise it goes to the shard with the fewest bytes so far.
     """
@@ -86,15 +86,17 @@ def assign(records: DataFrame, slot_map: DataFrame, *order: str) -> DataFrame:
     ``records`` has ``slot``. Positions follow the slots and, inside a slot,
     the columns ``order``. No task sees more than one slot's records: a
     slot's first position comes from the record counts of the slots before it.
+    Repeated rows get positions of their own, and an empty table gives an
+    empty one. Columns named ``shard`` or ``position`` are not allowed.
     """
     held = slot_map.select("slot", "shard")
     counts = records.groupBy("slot").agg(F.count(F.lit(1)).alias("count")).join(held, "slot")
     before = Window.partitionBy("shard").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("slot", "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    starts = counts.select("slot", "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start"))
     inside = F.row_number().over(Window.partitionBy("slot").orderBy(*order)) - 1
     return (
-        records.withColumn("inside", inside)
+        records.withColumn("__inside", inside)
         .join(F.broadcast(starts), "slot")
-        .withColumn("position", F.col("start") + F.col("inside"))
-        .drop("start", "inside")
+        .withColumn("position", F.col("__start") + F.col("__inside"))
+        .drop("__start", "__inside")
     )

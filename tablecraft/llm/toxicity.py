@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.llm.batches import pieces
+from tablecraft.llm.batches import pieces, with_columns
 
 # A subsequence has four letters out of at most SPAN; each letter skipped costs the factor DECAY.
 SPAN, DECAY = 6, 0.7
@@ -247,7 +247,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
     sent = docs.sparkSession.sparkContext.broadcast((model.table, model.slope, model.offset))
     kept = [c for c in docs.columns if c != "toxicity"]
     rows = docs.select(F.struct(*kept).alias("row"), F.col(text_col).alias("text"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, toxicity double"
+    schema = with_columns(rows, "row", "toxicity double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = ToxicityModel(*sent.value)
