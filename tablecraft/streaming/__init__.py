@@ -8,6 +8,7 @@ in checks.
 
 from tablecraft.streaming.messages import decode_messages, decode_trip_messages, encode_trips
 from tablecraft.streaming.reports import (
+    closed_sessions,
     deduplicated_messages,
     deduplicated_totals,
     from_topic,
@@ -31,6 +32,7 @@ from tablecraft.streaming.sinks import (
 
 __all__ = [
     "archive_batches",
+    "closed_sessions",
     "decode_messages",
     "decode_trip_messages",
     "deduplicated_messages",

@@ -8,14 +8,14 @@ tip stays exact across batches.
 
 Layout under ``mart_path``:
 
-* ``version=N/`` – the whole mart after the N-th merge (Parquet);
+* ``version=N/`` – the days that the N-th merge changed, each in full (Parquet);
 * ``_batches/`` – one row per merged batch of a stream and the version it produced.
 
 A merge writes the next version first and records the batch last. A
 batch already recorded for its stream is skipped, and a version without a record (a
 merge cut short) is simply rewritten, so retries and replays change nothing.
-The mart has a few rows per day, so rewriting it per batch stays cheap next
-to the trips it summarises.
+A day's rows are those of the latest version that has the day, so a batch
+costs as much as the days of its trips, however long the mart's history is.
 """
 
 from __future__ import annotations
@@ -65,9 +65,13 @@ def current_version(spark: SparkSession, mart_path: str) -> int:
 
 
 def _stored(spark: SparkSession, mart_path: str, version: int) -> DataFrame:
+    """The mart's rows after ``version`` merges."""
     if version == 0:
         return spark.createDataFrame([], STORED_SCHEMA)
-    return spark.read.schema(STORED_SCHEMA).parquet(f"{mart_path}/version={version}")
+    rows = spark.read.schema(f"{STORED_SCHEMA}, version bigint").option("basePath", mart_path).parquet(f"{mart_path}/version=*")
+    rows = rows.where(F.col("version") <= version)
+    latest = rows.groupBy(F.col("dt").alias("day")).agg(F.max("version").alias("newest"))
+    return rows.join(latest, rows["dt"].eqNullSafe(latest["day"]) & (rows["version"] == latest["newest"]), "left_semi").drop("version")
 
 
 def merge_batch(spark: SparkSession, trips: DataFrame, batch_id: int, mart_path: str, stream: str = "none") -> bool:
@@ -77,9 +81,11 @@ def merge_batch(spark: SparkSession, trips: DataFrame, batch_id: int, mart_path:
     if not log.where((F.col("batch_id") == batch_id) & (F.col("stream") == stream)).isEmpty():
         return False
     version = current_version(spark, mart_path)
+    fresh = batch_aggregate(trips)
+    days, stored = fresh.select(F.col("dt").alias("day")).distinct(), _stored(spark, mart_path, version)
     merged = (
-        _stored(spark, mart_path, version)
-        .unionByName(batch_aggregate(trips))
+        stored.join(days, stored["dt"].eqNullSafe(days["day"]), "left_semi")
+        .unionByName(fresh)
         .groupBy(*MART_KEYS)
         .agg(
             F.sum("trips").cast("bigint").alias("trips"),

@@ -71,6 +71,30 @@ def status_counts(logs: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("requests"))
 
 
+def closed_sessions(logs: DataFrame, gap_minutes: int = 30, lateness: str = "1 hour") -> DataFrame:
+    """Visits per known address, each sent once when no request can join it any more.
+
+    ``logs`` is a stream of the access log, run in append mode. The columns are
+    those of :func:`tablecraft.plans.weblogs.ip_sessions`, whose sessions these
+    equal as long as no request comes later than ``lateness``. A late request may join two
+    visits; their state is merged. What an address asked for is kept only while
+    its visit is open.
+    """
+    known = logs.where(F.col("ip").isNotNull() & (F.col("ip") != "-")).withColumn("ts", local_timestamp("timestamp"))
+    timed = known.where(F.col("ts").isNotNull()).withColumn("event_time", wall_clock_instant("ts"))
+    # A pause of exactly the gap continues a visit, while Spark's windows end there.
+    visit = F.session_window("event_time", f"{gap_minutes} minutes 1 microsecond")
+    sessions = timed.withWatermark("event_time", lateness).groupBy(visit, "ip").agg(
+        F.min("ts").alias("session_start"),
+        F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("requests"),
+        F.collect_set("url").alias("urls"),
+    )
+    return sessions.select(
+        "ip", "session_start", "session_end", "requests", F.size("urls").cast("bigint").alias("distinct_paths")
+    )
+
+
 def deduplicated_messages(messages: DataFrame, keep_digest: bool = False) -> DataFrame:
     """One row per distinct non-NULL message value: first offset, copies and key fields.
 

@@ -140,6 +140,23 @@ def test_archive_survives_replayed_batch(spark, scratch):
     assert same_multiset(spark_rows(back), spark_rows(decode_trip_messages(messages)))
 
 
+def test_mart_merge_writes_only_the_days_of_a_batch(spark, scratch):
+    from datetime import datetime as dtm
+
+    schema = "tpep_pickup_datetime timestamp_ntz, vendor_id string, payment_type int, ratecode_id int, total_amount double, tip_amount double"
+
+    def trips(*days):
+        return spark.createDataFrame([(dtm(2020, 4, d) if d else None, "1", 1, None, 2.0, 1.0) for d in days], schema)
+
+    mart = os.path.join(scratch, "mart")
+    merge_batch(spark, trips(1, 2, None), 0, mart)
+    merge_batch(spark, trips(2, 2, 3), 1, mart)
+    merge_batch(spark, trips(None), 2, mart)
+    written = spark.read.parquet(os.path.join(mart, "version=2"))
+    assert sorted(r["dt"].day for r in written.collect()) == [2, 3]
+    assert {(r["dt"].day if r["dt"] else None): r["trips"] for r in read_mart(spark, mart).collect()} == {1: 1, 2: 3, 3: 1, None: 2}
+
+
 def test_mart_merge_is_idempotent(spark, scratch):
     trips = load_table(spark, tables_dir("odd"), "trips")
     a, b = trips.randomSplit([0.5, 0.5], seed=7)

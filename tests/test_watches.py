@@ -7,7 +7,7 @@ from bisect import bisect_right
 
 import pytest
 
-from tablecraft.streaming import archive_batches, read_archive, start_stream, trip_table, watches
+from tablecraft.streaming import archive_batches, closed_sessions, read_archive, start_stream, trip_table, watches
 from tests.helpers import same_multiset, spark_rows
 
 START = dt.datetime(2024, 3, 1)
@@ -157,6 +157,15 @@ def test_errors_find_the_next_success_whichever_stream_is_ahead(spark, scratch):
     assert same_multiset(spark_rows(got), want) and any(w[3] for w in want) and not all(w[3] for w in want)
 
 
+def test_closed_visits_merge_late_requests(spark, scratch):
+    source = Source(spark, f"{scratch}/in", LOG)
+    # Made-up requests: the one at 25 comes late and joins two visits; 55 is exactly 30 minutes after it.
+    for minutes in ([0, 50], [25, 55], [400], [401]):
+        source.add([("a", at(m).isoformat(), f"/{m % 2}", "200") for m in minutes])
+    got = spark_rows(drain(closed_sessions(source.stream()), "append", scratch))
+    assert got == [("a", at(0), at(55), 4, 2)]
+
+
 def test_late_pickups_join_busy_spells(spark, scratch):
     schema = "pulocation_id int, tpep_pickup_datetime timestamp_ntz, came timestamp_ntz"
     source = Source(spark, f"{scratch}/in", schema)
