@@ -6,9 +6,11 @@ request and the metadata name the response in ``WARC-Concurrent-To``. Reading
 joins the records of a transaction through that identifier into one nested
 row.
 
-Archives are plain WARC/1.1 files, gzip-compressed, written by Spark's own
-text writer: a record is one value, and the two line ends that close it are
-the separator.
+Archives are WARC/1.1 files in which each record is compressed on its own, as
+readers expect that start in the middle of a file. A file holds whole
+transactions up to a number of bytes. Spark's text writer commits the files, so
+a lost task leaves none behind. It names them ``.txt``; rename them to ``.warc.gz``
+for tools that go by the name.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CRLF = "\r\n"
-# A page makes three records, so that a file holds at most 10,000 pages.
-RECORDS_PER_FILE = 30_000
+# Compressed bytes of one file, unless a single page is larger.
+FILE_BYTES = 32 << 20
 RECORD_SCHEMA = (
     "type string, record_id string, concurrent_to string, fields map<string,string>, "
     "block_fields map<string,string>, payload binary"
@@ -57,7 +59,8 @@ def write_pages(pages: DataFrame, path: str, date: str, least_bytes: int = 0) ->
     are all archived in full. A NULL ``html`` is an empty payload and a NULL
     ``url`` an empty address. Rows that repeat an id, address and payload are
     captures of their own: a row's number is part of its record ids. Other
-    columns are not read.
+    columns are not read. ``pages`` must give the same rows in the same order each time
+    it is read, as tables in files do.
     """
     html = F.coalesce("html", F.lit(""))
     known = pages.select(
@@ -67,16 +70,25 @@ def write_pages(pages: DataFrame, path: str, date: str, least_bytes: int = 0) ->
         base32_sha1(html).alias("digest"),
         F.monotonically_increasing_id().cast("string").alias("number"),
     )
-    firsts = known.groupBy("digest").agg(F.max("page_id").alias("first_id"))
-    repeats = ~F.col("page_id").eqNullSafe(F.col("first_id")) & (F.octet_length("html") >= least_bytes)
+    firsts = known.groupBy("digest").agg(F.max(F.struct("page_id", "number", "url")).alias("first"))
+    repeats = ~F.col("page_id").eqNullSafe(F.col("first.page_id")) & (F.octet_length("html") >= least_bytes)
     captured = known.join(firsts, "digest").withColumn("repeats", repeats)
 
-    name = F.md5(F.concat_ws(" ", F.coalesce(F.col("page_id").cast("string"), F.lit("")), "digest", "url", "number"))
-    named = {role: F.concat(F.lit("<urn:capture:"), name, F.lit(f":{role}>")) for role in ("request", "response", "metadata")}
+    def record_id(role: str, row: str = "") -> Column:
+        page = F.coalesce(F.col(f"{row}page_id").cast("string"), F.lit(""))
+        name = F.md5(F.concat_ws(" ", page, "digest", f"{row}url", f"{row}number"))
+        return F.concat(F.lit("<urn:capture:"), name, F.lit(f":{role}>"))
+
+    named = {role: record_id(role) for role in ("request", "response", "metadata")}
     shared = {"WARC-Date": F.lit(date), "WARC-Target-URI": F.col("url")}
     linked = shared | {"WARC-Concurrent-To": named["response"]}
     payload = {"WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest")}
-    profile = {"WARC-Profile": F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")}
+    original = {
+        "WARC-Profile": F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
+        "WARC-Refers-To": record_id("response", "first."),
+        "WARC-Refers-To-Target-URI": F.col("first.url"),
+        "WARC-Refers-To-Date": F.lit(date),
+    }
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
         F.octet_length("html").cast("string"),
@@ -85,18 +97,43 @@ def write_pages(pages: DataFrame, path: str, date: str, least_bytes: int = 0) ->
     get = F.concat(F.lit("GET "), "url", F.lit(f" HTTP/1.1{CRLF * 2}"))
     notes = F.concat(
         F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(CRLF)), F.lit("")),
-        F.coalesce(F.when(F.col("repeats"), F.concat(F.lit("repeats-page: "), F.col("first_id").cast("string"), F.lit(CRLF))), F.lit("")),
+        F.coalesce(F.when(F.col("repeats"), F.concat(F.lit("repeats-page: "), F.col("first.page_id").cast("string"), F.lit(CRLF))), F.lit("")),
     )
     answer = "application/http; msgtype=response"
     records = F.array(
-        F.when(F.col("repeats"), _record("revisit", named["response"], shared | payload | profile, answer, http)).otherwise(
+        F.when(F.col("repeats"), _record("revisit", named["response"], shared | payload | original, answer, http)).otherwise(
             _record("response", named["response"], shared | payload, answer, F.concat(http, "html"))
         ),
         _record("request", named["request"], linked, "application/http; msgtype=request", get),
         _record("metadata", named["metadata"], linked, "application/warc-fields", notes),
     )
-    writer = captured.select(F.explode(records).alias("value")).write
-    writer.option("lineSep", CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    archives = captured.select(records.alias("records")).mapInArrow(_compressed, "archive binary")
+    # The writer ends each file with a separator, which gives back the byte that an archive lacks.
+    writer = archives.select(F.col("archive").cast("string").alias("value")).write
+    writer.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path)
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Archives of up to ``FILE_BYTES``, each without its last byte.
+
+    A compressed record ends with the four bytes of its length, the highest
+    last. That one is zero for the short metadata record that ends every transaction.
+    """
+    members, size = [], 0
+
+    def archive() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"archive": pa.array([b"".join(members)[:-1]], pa.binary())})
+
+    for batch in batches:
+        for records in batch.column(0):
+            for record in records.as_py():
+                members.append(gzip.compress(f"{record}{CRLF * 2}".encode(), 6, mtime=0))
+                size += len(members[-1])
+            if size >= FILE_BYTES:
+                yield archive()
+                members, size = [], 0
+    if members:
+        yield archive()
 
 
 def _fields(stream: io.BufferedIOBase) -> dict[str, str]:
@@ -137,7 +174,10 @@ def _row(fields: dict[str, str], block_fields: dict[str, str], payload: bytes) -
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the gzip-compressed archives at ``path``; field names are in lower case."""
+    """Every record of the gzip-compressed archives at ``path``; field names are in lower case.
+
+    A file is one value, which Spark limits to 2 GB; those written here are far smaller.
+    """
     texts = pa.map_(pa.string(), pa.string())
     schema = pa.schema(
         [("type", pa.string()), ("record_id", pa.string()), ("concurrent_to", pa.string())]

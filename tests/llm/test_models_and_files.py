@@ -1,6 +1,10 @@
 """Tokens, archives, conversations and toxicity on small tables made for the tests."""
 
+import base64
+import hashlib
+import io
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -76,6 +80,30 @@ def test_pages_survive_the_archive(spark):
     assert all(r["request"] is not None for r in got.values())
 
 
+def test_archives_are_cut_by_size_and_read_from_any_record(spark, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 3000)
+    pages = [(i, f"http://a/{i}", random.Random(i % 30).randbytes(300).hex()) for i in range(40)]
+    path = scratch_path(spark, "test-warc")
+    warc.write_pages(spark.createDataFrame(pages, "page_id int, url string, html string").coalesce(1), path, "2024-01-01T00:00:00Z")
+    files = [bytes(r["content"]) for r in spark.read.format("binaryFile").load(path).collect()]
+    assert len(files) > 5 and max(map(len, files)) < 6000
+    records = {}
+    for content in files:
+        while content:
+            member = zlib.decompressobj(wbits=31)
+            (record,) = warc.parse_records(io.BytesIO(member.decompress(content)))
+            assert member.eof
+            content, records[record["record_id"]] = member.unused_data, record
+    assert len(records) == 3 * len(pages)
+    revisits = [dict(r["fields"]) for r in records.values() if r["type"] == "revisit"]
+    assert len(revisits) == 10
+    for fields in revisits:
+        original = records[fields["warc-refers-to"]]
+        digest = base64.b32encode(hashlib.sha1(original["payload"]).digest()).decode()
+        assert original["type"] == "response" and fields["warc-payload-digest"] == f"sha1:{digest}"
+        assert dict(original["fields"])["warc-target-uri"] == fields["warc-refers-to-target-uri"]
+
+
 def test_equal_pages_are_captures_of_their_own(spark):
     pages = spark.createDataFrame([(1, "http://a", "same")] * 3 + [(None, None, None)] * 2, "page_id int, url string, html string")
     path = scratch_path(spark, "test-warc")
