@@ -9,7 +9,7 @@ from tablecraft.operators.graph import (
     shared_group_pairs,
     shortest_hops,
 )
-from tablecraft.operators.intervals import daily_peaks, next_points
+from tablecraft.operators.intervals import daily_peaks, least_from, next_points
 from tablecraft.operators.relational import count_by, join_dimension, label_codes, latest_year, top_k
 from tablecraft.operators.sessions import session_starts
 from tablecraft.operators.sql import run_sql
@@ -26,6 +26,7 @@ __all__ = [
     "join_dimension",
     "label_codes",
     "latest_year",
+    "least_from",
     "next_points",
     "null_profile",
     "pagerank",
