@@ -12,7 +12,6 @@ other; these counts come from the whole corpus.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,21 +19,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.llm import exchange
 from tablecraft.llm.batches import pieces
-from tablecraft.llm.bpe import byte_letters
+from tablecraft.llm.bpe import ByteLevelEncoder
 from tablecraft.session import scratch_path, shuffle_partitions
 
 BLOCK_BYTES = 1 << 20
 # Bytes of text whose links are worked out together, unless one group is longer.
 STRETCH_BYTES = 1 << 16
-# How byte-level vocabularies cut text into words before they merge bytes.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MIX = 0x9E3779B1
 
 
@@ -90,14 +86,10 @@ class TokenPair:
     """Two tokenizers: a byte-level one from its JSON text (A) and a sentencepiece model (B)."""
 
     def __init__(self, byte_level: str, pieces_model: bytes):
-        definition = json.loads(byte_level)
-        added = {token["content"] for token in definition["added_tokens"]}
-        values = {letter: byte for byte, letter in enumerate(byte_letters())}
-        vocab = {bytes(map(values.__getitem__, t)): i for t, i in definition["model"]["vocab"].items() if t not in added}
-        # Ids follow the order of the merges, which is all that the encoder needs; special tokens are plain text to it.
-        self.first = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=vocab, special_tokens={})
+        self.first = ByteLevelEncoder(byte_level, special=False)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces_model)
         self.second_bytes = list(map(self._piece, range(self.second.get_piece_size())))
+        vocab = self.first.vocab
         self.first_sizes = np.zeros(max(vocab.values()) + 1, np.int64)
         self.first_sizes[list(vocab.values())] = list(map(len, vocab))
         self.second_sizes = np.array(list(map(len, self.second_bytes)))
@@ -107,14 +99,14 @@ class TokenPair:
         byte = re.fullmatch("<0x(..)>", piece) if self.second.is_byte(number) else None
         return bytes.fromhex(byte[1]) if byte else piece.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
+    def encode(self, text: str) -> tuple[np.ndarray | list[int], list[int]]:
         """Both tokenizers' ids of a text after a space; none where their tokens' bytes differ."""
         if not text:
             return [], []
         second = self.second.encode(text)
         # Byte-level tokens always keep the bytes; the other tokenizer may prepare the text first.
         same = b"".join(map(self.second_bytes.__getitem__, second)) == b" " + text.encode()
-        return (self.first.encode_ordinary(" " + text), second) if same else ([], [])
+        return (self.first.ids(" " + text), second) if same else ([], [])
 
 
 class Aligned:

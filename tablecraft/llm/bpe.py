@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from tablecraft.llm.batches import pieces, with_columns
 # Distinct fragments whose ids a worker remembers, about 200 bytes each.
 REMEMBERED = 800_000
 ASCII = [chr(b) for b in range(128)]
+# How byte-level vocabularies cut text into words before they merge bytes.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The one letter whose lower case ends with a combining mark, all such marks, and a quick way past most other characters.
 DOTTED_I = "\u0130"
 MARKS = frozenset(c for c in map(chr, range(0x300, 0x110000)) if unicodedata.category(c)[0] == "M")
@@ -213,7 +216,49 @@ class FragmentEncoder:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-def shared_encoder(sent: Broadcast) -> FragmentEncoder:
+class ByteLevelEncoder:
+    """Encodes whole texts with a byte-level vocabulary, which prepares nothing and so needs no fragments.
+
+    ``tiktoken`` merges the bytes, several times faster than the ``tokenizers``
+    library and with the same result. That library takes the texts with special
+    tokens in them; with ``special`` off, those are ordinary text.
+    """
+
+    def __init__(self, definition: str, special: bool = True):
+        parsed = json.loads(definition)
+        added = [token["content"] for token in parsed["added_tokens"]]
+        values = {letter: byte for byte, letter in enumerate(byte_letters())}
+        self.vocab = {bytes(map(values.__getitem__, t)): i for t, i in parsed["model"]["vocab"].items() if t not in added}
+        self.special = added if special else []
+        self.tokenizer = load_tokenizer(definition)
+        self.tokenizer.encode_special_tokens = not special
+        # Ids follow the order of the merges, which is all that the encoding needs.
+        self.encoding = tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=self.vocab, special_tokens={})
+
+    @staticmethod
+    def suits(definition: str) -> bool:
+        """Whether the text of a JSON file defines such a vocabulary, with the usual way to cut words."""
+        parsed = json.loads(definition)
+        words, model = parsed["pre_tokenizer"] or {}, parsed["model"]
+        plain = not any(model.get(k) for k in ("dropout", "end_of_word_suffix", "continuing_subword_prefix", "ignore_merges"))
+        byte_level = words.get("type") == "ByteLevel" and words.get("use_regex", True) and not words["add_prefix_space"]
+        return byte_level and plain and parsed["normalizer"] is None
+
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of one text as unsigned 32-bit integers."""
+        if not any(token in text for token in self.special):
+            try:
+                return self.encoding.encode_to_numpy(text, disallowed_special=())
+            except ValueError:
+                pass  # Its search for words gives up on white space of hundreds of thousands of characters.
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's token ids as little-endian unsigned 32-bit integers."""
+        return [self.ids(text).tobytes() for text in texts]
+
+
+def shared_encoder(sent: Broadcast) -> FragmentEncoder | ByteLevelEncoder:
     """The encoder for a broadcast ``{"definition": text}``.
 
     A Python worker keeps broadcast values from task to task, so the encoder
@@ -221,7 +266,8 @@ def shared_encoder(sent: Broadcast) -> FragmentEncoder:
     """
     held = sent.value
     if "encoder" not in held:
-        held["encoder"] = FragmentEncoder(held["definition"])
+        kind = ByteLevelEncoder if ByteLevelEncoder.suits(held["definition"]) else FragmentEncoder
+        held["encoder"] = kind(held["definition"])
     return held["encoder"]
 
 

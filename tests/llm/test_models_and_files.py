@@ -30,6 +30,19 @@ def test_fragments_encode_like_whole_texts(name):
         assert decode(ids) == whole.decode(ids, skip_special_tokens=False)
 
 
+def test_byte_level_texts_encode_like_the_library():
+    definition, rng = tokenizer_definition("byte_bpe_50k.json"), random.Random(2)
+    whole, encoder, plain = bpe.load_tokenizer(definition), bpe.ByteLevelEncoder(definition), bpe.ByteLevelEncoder(definition, special=False)
+    assert bpe.ByteLevelEncoder.suits(definition) and not bpe.ByteLevelEncoder.suits(tokenizer_definition("word_bpe_49k.json"))
+    letters = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(rng.choices(PIECES + rng.choices(letters, k=20), k=rng.randint(0, 12))) for _ in range(3000)]
+    texts.append("a" + " " * 1_000_000 + "b")  # Too long for the quick way.
+    for special, found in ((True, encoder.encode(texts)), (False, plain.encode(texts))):
+        whole.encode_special_tokens = not special
+        want = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+        assert [np.frombuffer(ids, np.uint32).tolist() for ids in found] == want
+
+
 TEXTS = [(2, "Hello  world"), (1, None), (3, ""), (None, "x"), (5, "long words " * 20_000), (2, "Hello  world")]
 
 
