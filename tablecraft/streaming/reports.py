@@ -76,9 +76,9 @@ def closed_sessions(logs: DataFrame, gap_minutes: int = 30, lateness: str = "1 h
 
     ``logs`` is a stream of the access log, run in append mode. The columns are
     those of :func:`tablecraft.plans.weblogs.ip_sessions`, whose sessions these
-    equal as long as no request comes later than ``lateness``. A late request may join two
-    visits; their state is merged. What an address asked for is kept only while
-    its visit is open.
+    equal as long as no request comes later than ``lateness``. A late request may
+    join two visits; their state is merged. What an address asked for is kept
+    only while its visit is open.
     """
     known = logs.where(F.col("ip").isNotNull() & (F.col("ip") != "-")).withColumn("ts", local_timestamp("timestamp"))
     timed = known.where(F.col("ts").isNotNull()).withColumn("event_time", wall_clock_instant("ts"))

@@ -64,7 +64,8 @@ def _finished(spark: SparkSession, path: str, part: str, schema: str) -> DataFra
 def load_batch(messages: DataFrame, batch: int, path: str, stream: str = "none") -> bool:
     """Add one batch of topic messages (``msg_offset``, ``value``) to the table; False if ``stream`` finished it before.
 
-    Repeated rows add nothing. NULL values are unreadable messages. Messages without an offset count as later than all others.
+    Repeated rows add nothing. NULL values are unreadable messages. Messages
+    without an offset count as later than all others.
     """
     spark, path = messages.sparkSession, path.rstrip("/")
     commits = _stored(spark, f"{path}/commits", COMMITS)

@@ -65,10 +65,10 @@ def error_burst_alerts(logs: DataFrame, requests: int = 3, quiet_days: int = 7)
     """One row per run of at least ``requests`` failed requests of one client, as soon as it is that long.
 
     ``logs`` is a stream in order of ``timestamp``; batches may be cut anywhere
-    between different times. Statuses 400 to 599 fail. Requests of a client at one time are one, which fails
-    if all of them do. A run ends with a request that does not fail or a pause
-    of more than ``quiet_days``. Returns ``ip``, ``first_error_at`` and
-    ``alerted_at``. Run it in append mode.
+    between different times. Statuses 400 to 599 fail. Requests of a client at
+    one time are one, which fails if all of them do. A run ends with a request
+    that does not fail or a pause of more than ``quiet_days``. Returns ``ip``,
+    ``first_error_at`` and ``alerted_at``. Run it in append mode.
     """
     longest = quiet_days * DAY
 
