@@ -145,8 +145,8 @@ class Aligned:
         """How many pairs in a common group each token of the first tokenizer has."""
         return np.bincount(self.groups[1], minlength=len(self.cuts))[self.groups[0]]
 
-    def spelled(self) -> np.ndarray:
-        """Every id of both, group by group, with the mark before it.
+    def spelled(self, first_marked: np.ndarray, second_marked: np.ndarray) -> np.ndarray:
+        """Every id of both, group by group, with the mark before it, as :func:`marked_ids` spells them.
 
         The ids of a group are ``a1,a2|b1``, and groups are divided by ``;``.
         """
@@ -156,13 +156,17 @@ class Aligned:
         place = np.arange(len(first)) + ends[1][first]
         other = np.arange(len(second)) + ends[0][second + 1]
         texts = np.empty(len(first) + len(second), object)
-        for at, ids, groups, mark in ((place, self.first, first, ";"), (other, self.second, second, "|")):
+        for at, ids, groups, marked in ((place, self.first, first, first_marked), (other, self.second, second, second_marked)):
             opens = np.append(True, groups[1:] != groups[:-1])[: len(groups)]
-            words = np.array([[f",{i}", f"{mark}{i}"] for i in range(int(ids.max(initial=-1)) + 1)], object).reshape(-1, 2)
-            texts[at] = words[ids, opens.astype(int)]
+            texts[at] = marked[ids, opens.astype(int)]
         return texts
 
 
+def marked_ids(count: int, mark: str) -> np.ndarray:
+    """The first ``count`` ids as text, after a comma and after the ``mark`` that opens their side of a group."""
+    return np.array([[f",{i}", f"{mark}{i}"] for i in range(count)], object)
+
+
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A 64-bit number for each pair of ids. All pairs of one first id share the upper half, which is spread evenly."""
     return (first.astype(np.uint64) * np.uint64(MIX) & np.uint64(0xFFFFFFFF)) << np.uint64(32) | second.astype(np.uint64)
@@ -251,12 +255,15 @@ def align(
     write_tokens(docs, path, byte_level, pieces_model, id_col, text_col)
     blocks = spark.read.parquet(path)
     pair = TokenPair(byte_level, pieces_model)
-    sizes = spark.sparkContext.broadcast((pair.first_sizes, pair.second_sizes))
+    sizes = pair.first_sizes, pair.second_sizes
+    # Built once, as workers keep broadcast values from block to block.
+    marked = [marked_ids(len(s), mark) for s, mark in zip(sizes, ";|", strict=True)]
+    tables = spark.sparkContext.broadcast((sizes, marked))
     ranges = 4 * shuffle_partitions(spark)
     id_type = blocks.schema["ids"].dataType.elementType.simpleString()
 
     def read(first: pa.Scalar, second: pa.Scalar) -> Aligned:
-        return Aligned(*[exchange.unpack(ids.as_py(), np.int32) for ids in (first, second)], *sizes.value)
+        return Aligned(*[exchange.unpack(ids.as_py(), np.int32) for ids in (first, second)], *tables.value[0])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -281,7 +288,7 @@ def align(
             return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[limits])
 
         of_links = np.searchsorted(first, a)
-        texts, both = block.spelled().tolist(), (a + b).tolist()
+        texts, both = block.spelled(*tables.value[1]).tolist(), (a + b).tolist()
         return pa.table(
             {
                 "id": table["ids"][0].values,
