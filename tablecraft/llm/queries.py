@@ -135,7 +135,7 @@ def web_archive_from_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Payload size, digest and record type of every page after archiving all pages and reading them back."""
     path = scratch_path(spark, "web-archive")
     warc.write_pages(load_table(spark, tables, "pages"), path, date="2024-01-01T00:00:00Z")
-    captures = warc.captures(warc.read_records(spark, path))
+    captures = warc.captures(warc.read_records(spark, path), payload=False)
 
     def noted(name: str) -> Column:
         return F.try_element_at("metadata", F.lit(name)).cast("bigint")

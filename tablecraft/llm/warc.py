@@ -199,7 +199,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, RECORD_SCHEMA)
 
 
-def captures(records: DataFrame) -> DataFrame:
+def captures(records: DataFrame, payload: bool = True) -> DataFrame:
     """One row per capture, joined from its request, response and metadata records.
 
     ``response`` is a struct of ``type`` (``response`` or ``revisit``),
@@ -207,7 +207,8 @@ def captures(records: DataFrame) -> DataFrame:
     ``payload_bytes`` and ``payload_digest``. For a revisit, whose payload is
     not stored, length and digest come from its fields. ``request`` holds the
     request's header fields and ``metadata`` the notes; both are NULL where
-    the archive has no such record. A record stored twice counts once.
+    the archive has no such record. A record stored twice counts once. Without
+    ``payload`` the contents are measured where they are read and not sent on.
     """
     known = records.withColumns({
         "payload_bytes": F.when(F.col("type") == "revisit", F.try_element_at("block_fields", F.lit("content-length")).cast("bigint"))
@@ -216,7 +217,7 @@ def captures(records: DataFrame) -> DataFrame:
             F.col("type") == "revisit", F.regexp_replace(F.try_element_at("fields", F.lit("warc-payload-digest")), "^sha1:", "")
         ).otherwise(base32_sha1("payload")),
     })
-    columns = ["type", "fields", F.col("block_fields").alias("http"), "payload", "payload_bytes", "payload_digest"]
+    columns = ["type", "fields", F.col("block_fields").alias("http"), *["payload"][:payload], "payload_bytes", "payload_digest"]
     responses = known.where(F.col("type").isin("response", "revisit")).dropDuplicates(["record_id"])
     responses = responses.select("record_id", F.struct(*columns).alias("response"))
 
