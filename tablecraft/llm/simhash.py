@@ -90,6 +90,9 @@ def near_fingerprints(distinct: DataFrame, max_bits: int, segments: int = 2) ->
     Looking up a mask with an odd number of bits turns a segment value of odd
     parity into one of even parity. Only values of odd parity look those
     masks up, so each such match is found from one side.
+
+    Every fingerprint makes dozens of lookups, which size estimates leave out.
+    The join is therefore told to shuffle both sides and broadcast neither.
     """
     width, radius = BITS // segments, max_bits // segments
     masks = hamming_ball(width, radius)
@@ -110,7 +113,7 @@ def near_fingerprints(distinct: DataFrame, max_bits: int, segments: int = 2) ->
     ).select("probe", "probe_segment", F.col("own").bitwiseXOR(F.col("mask")).alias("probe_value"))
     close = F.bit_count(F.col("probe").bitwiseXOR(F.col("fingerprint"))) <= max_bits
     return probes.join(
-        table,
+        table.hint("merge"),
         (F.col("probe_value") == F.col("value"))
         & (F.col("probe_segment") == F.col("segment"))
         & (F.col("probe") != F.col("fingerprint"))
@@ -139,12 +142,12 @@ def near_duplicate_groups(
     links = _written(near_fingerprints(firsts.select("fingerprint"), max_bits))
     linked = links.select(F.explode(F.array("a", "b")).alias("node"), F.xxhash64("a", "b").alias("group"))
     groups = connected_components(linked)
-    named = firsts.join(groups, firsts["fingerprint"] == groups["node"], "left").select(
+    named = firsts.join(groups.hint("merge"), firsts["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = named.select("fingerprint", "component").join(least, "component").select("fingerprint", "component_id")
-    return marked.join(labels, "fingerprint").select(
+    labels = named.select("fingerprint", "component").join(least.hint("merge"), "component").select("fingerprint", "component_id")
+    return marked.join(labels.hint("merge"), "fingerprint").select(
         id_col, F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 

@@ -173,7 +173,8 @@ def connected_components(memberships: DataFrame, max_rounds: int = 10_000) -> Da
     when it is lower, and every improved node then jumps to its new label's
     own label. Later rounds therefore touch only the shrinking part of the
     graph that still changes. Aggregates combine map-side, so a node in very
-    many groups, or a very large group, is not a hot task.
+    many groups, or a very large group, is not a hot task. Nodes may be as many
+    as the rows of a large table, so no join sends them through the driver.
     """
     checkpoint_root(memberships.sparkSession)
     m = _cut(memberships.select("node", "group").where(F.col("node").isNotNull()).distinct())
@@ -181,28 +182,28 @@ def connected_components(memberships: DataFrame, max_rounds: int = 10_000) -> Da
     changed = labels
     for _ in range(max_rounds):
         group_min = (
-            m.join(changed, ["node"])
+            m.join(changed.hint("merge"), ["node"])
             .groupBy("group")
             .agg(F.min("label").alias("group_label"))
         )
         offered = (
-            m.join(group_min, ["group"])
+            m.join(group_min.hint("merge"), ["group"])
             .groupBy("node")
             .agg(F.min("group_label").alias("offer"))
         )
         improved = (
-            offered.join(labels, ["node"])
+            offered.join(labels.hint("merge"), ["node"])
             .where(F.col("offer") < F.col("label"))
             .select("node", F.col("offer").alias("label"))
         )
         hop = labels.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
-        improved = improved.join(hop, improved["label"] == hop["via"], "left").select(
+        improved = improved.join(hop.hint("merge"), improved["label"] == hop["via"], "left").select(
             "node", F.least("label", F.coalesce("via_label", "label")).alias("label")
         )
         improved = _cut(improved)
         if improved.isEmpty():
             break
-        labels = _cut(labels.join(improved, ["node"], "left_anti").unionByName(improved))
+        labels = _cut(labels.join(improved.hint("merge"), ["node"], "left_anti").unionByName(improved))
         changed = improved
     else:
         raise _unfinished(max_rounds)

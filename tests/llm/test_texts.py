@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from tablecraft.llm import decontamination, fingerprints, secret_scan, sharding, simhash
 from tablecraft.session import scratch_path
+from tests.test_plans import plan_of
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
 
@@ -89,6 +90,13 @@ def test_near_fingerprints_find_every_pair(spark):
     assert got == near
 
 
+def test_no_lookup_of_fingerprints_goes_through_one_machine(spark):
+    near = simhash.near_fingerprints(spark.range(1000).withColumnRenamed("id", "fingerprint"), 3)
+    groups = simhash.near_duplicate_groups(documents(spark, ODD))
+    for rows in (near, groups):
+        assert "Broadcast" not in plan_of(rows)
+
+
 def test_contamination_matches_a_plain_search(spark):
     item, short = text(9, 30), "rare words"
     rows = [*ODD, (20, f"{text(3, 50)} {item[:90]} {text(4, 9)}"), (21, f"{item.upper()}! {short}"), (22, "words rare")]
