@@ -49,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     known = docs.where(F.col("doc_id").isNotNull()).select(key.alias("key"), "text")
     groups = simhash.near_duplicate_groups(known, shingle_words=3, max_bits=3, id_col="key")
     losers = groups.where(F.col("key") != F.col("component_id")).select("key")
-    return keyed.join(losers, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
+    return keyed.join(losers.hint("merge"), "key", "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from tablecraft.llm import bpe
 from tablecraft.llm.queries import tokenizer_definition
+from tests.test_plans import plan_of
 
 # Columns with the names that the stages' operators use for their own.
 EXTRA = ["toxicity", "findings", "key", "row", "component_id", "fingerprint", "ids_used", "blob"]
@@ -60,6 +61,11 @@ def test_stages_take_empty_tables(spark, tables, stage):
     assert kept(stage, spark, tables, []) == []
 
 
+def test_near_duplicates_are_taken_out_without_broadcasts(spark, tables):
+    kept_rows = corpus_pipeline.drop_near_duplicates(spark, documents(spark, [(i, prose(i)) for i in range(9)]), tables)
+    assert "Broadcast" not in plan_of(kept_rows)
+
+
 def test_toxic_documents_go(spark, tables):
     learnt = [(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{tables}/documents.parquet").collect()]
     odd = [(1001, None), (1002, ""), (None, prose(3)), (1003, "you nitwit " + prose(4, 5)), (1, prose(5))]
