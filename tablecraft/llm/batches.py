@@ -1,4 +1,4 @@
-"""Cutting Arrow batches of texts into pieces whose Python objects fit in a small worker."""
+"""Handling many texts at once in little memory: pieces of Arrow batches, and Parquet files with large rows."""
 
 from __future__ import annotations
 
@@ -10,6 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 PIECE_BYTES = 4 << 20
+ROW_GROUP_BYTES = 16 << 20
+
+
+def write_wide_rows(rows: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write ``rows`` of up to a few megabytes each as Parquet at ``path``.
+
+    Parquet's writer looks at the size of what it holds only once in a hundred
+    rows, and its readers take in a whole row group. Here it looks after every
+    row and closes a group early, so memory does not grow with the table.
+    """
+    writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    for kind in ("block", "page"):
+        writer = writer.option(f"parquet.{kind}.size.row.check.min", 1).option(f"parquet.{kind}.size.row.check.max", 1)
+    writer.parquet(path, compression=compression)
 
 
 def with_columns(rows: DataFrame, column: str, added: str) -> StructType:

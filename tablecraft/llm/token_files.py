@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablecraft.llm.batches import pieces
+from tablecraft.llm.batches import pieces, write_wide_rows
 from tablecraft.llm.bpe import shared_encoder
 from tablecraft.session import scratch_path, shuffle_partitions
 
@@ -64,13 +64,13 @@ def write_tokens(
     """
     spark = docs.sparkSession
     encoded = scratch_path(spark, "token-ids")
-    _encoded_blocks(docs, definition, end_id, id_col, text_col).write.option("compression", "zstd").parquet(encoded)
+    write_wide_rows(_encoded_blocks(docs, definition, end_id, id_col, text_col), encoded, "zstd")
     blocks = spark.read.parquet(encoded)
     by_count = _token_counts(blocks).orderBy(F.desc("count"), "token").select("token")
     # One row per token of the vocabulary, so the order fits on the driver.
     order = np.array([row["token"] for row in by_count.collect()], np.int64)
     spark.createDataFrame([(order.tolist(),)], "tokens array<int>").coalesce(1).write.parquet(f"{path}/ranks")
-    _ranked_blocks(blocks, order).write.option("compression", "zstd").parquet(f"{path}/blocks")
+    write_wide_rows(_ranked_blocks(blocks, order), f"{path}/blocks", "zstd")
 
 
 def _encoded_blocks(docs: DataFrame, definition: str, end_id: int, id_col: str, text_col: str) -> DataFrame:

@@ -7,9 +7,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tablecraft.llm import bpe, chat, token_files, toxicity, warc
+from tablecraft.llm import batches, bpe, chat, token_files, toxicity, warc
 from tablecraft.llm.queries import tokenizer_definition
 from tablecraft.session import scratch_path
 
@@ -30,6 +32,16 @@ def test_fragments_encode_like_whole_texts(name):
         assert decode(ids) == whole.decode(ids, skip_special_tokens=False)
 
 
+def test_large_rows_are_written_in_small_row_groups(spark, scratch):
+    digests = F.expr("transform(sequence(1, 20000), i -> sha2(concat(id, '-', i), 512))")
+    rows = spark.range(0, 40, numPartitions=1).withColumn("data", F.array_join(digests, "").cast("binary"))
+    batches.write_wide_rows(rows, f"{scratch}/wide")
+    found = pq.ParquetDataset(f"{scratch}/wide").fragments[0].metadata
+    assert found.num_rows == 40
+    # Each row has 2.5 MB, half of which is left after compression.
+    assert max(found.row_group(i).num_rows for i in range(found.num_row_groups)) < 20
+
+
 def test_byte_level_texts_encode_like_the_library():
     definition, rng = tokenizer_definition("byte_bpe_50k.json"), random.Random(2)
     whole, encoder, plain = bpe.load_tokenizer(definition), bpe.ByteLevelEncoder(definition), bpe.ByteLevelEncoder(definition, special=False)
