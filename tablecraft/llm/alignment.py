@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.llm import exchange
-from tablecraft.llm.batches import pieces
+from tablecraft.llm.batches import pieces, write_wide_rows
 from tablecraft.llm.bpe import ByteLevelEncoder
 from tablecraft.session import scratch_path, shuffle_partitions
 
@@ -227,7 +227,7 @@ def write_tokens(docs: DataFrame, path: str, byte_level: str, pieces_model: byte
             )
 
     schema = f"block bigint, ids array<{id_type}>, first_counts array<int>, second_counts array<int>, first binary, second binary"
-    rows.mapInArrow(run, schema).write.parquet(path)
+    write_wide_rows(rows.mapInArrow(run, schema), path)
 
 
 def align(

@@ -26,10 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.llm import exchange
-from tablecraft.llm.batches import pieces
+from tablecraft.llm.batches import pieces, write_wide_rows
 from tablecraft.session import scratch_path, shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
+# A range of keys is looked up in one go, so it holds no more of them than so many blocks do.
+BLOCKS_PER_RANGE = 4
 MULTIPLIER = 0x9E3779B97F4A7C15
 RESULT = "id {id}, n_words bigint, n_removed bigint, factors array<struct<start:int,end:int,source:bigint>>, kept string"
 
@@ -52,7 +54,7 @@ def write_blocks(docs: DataFrame, path: str, id_col: str, text_col: str) -> None
                 }
             )
 
-    rows.mapInArrow(run, "block bigint, ids array<bigint>, sizes array<int>, texts binary").write.parquet(path)
+    write_wide_rows(rows.mapInArrow(run, "block bigint, ids array<bigint>, sizes array<int>, texts binary"), path)
 
 
 class Block:
@@ -136,7 +138,7 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "text-blocks")
     write_blocks(docs, path, id_col, text_col)
     blocks = spark.read.parquet(path)
-    ranges = 4 * shuffle_partitions(spark)
+    ranges = key_ranges(blocks)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,6 +155,11 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     return known.unionByName(_without_id(docs, id_col, text_col)).withColumnRenamed("id", id_col)
 
 
+def key_ranges(blocks: DataFrame) -> int:
+    """How many ranges the keys of all ``blocks`` are cut into, so that none outgrows a worker's memory."""
+    return max(4 * shuffle_partitions(blocks.sparkSession), blocks.count() // BLOCKS_PER_RANGE)
+
+
 def steps_to_smallest(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """How far each key's id lies above the smallest id that comes with the same key, as a number below 0 or 0."""
     order, starts = exchange.runs(keys)

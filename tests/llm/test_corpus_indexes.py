@@ -114,6 +114,11 @@ def test_repeated_passages_go(spark, monkeypatch, block_bytes):
     assert repeats.without_repeats(table.limit(0)).count() == 0
 
 
+def test_ranges_of_keys_grow_in_number_with_the_corpus(spark):
+    few, many = (repeats.key_ranges(spark.range(n)) for n in (10, 100 * repeats.BLOCKS_PER_RANGE))
+    assert few < many == 100
+
+
 def test_packed_numbers_and_slices_are_restored():
     rng = np.random.default_rng(1)
     for count in (0, 1, 1000):
