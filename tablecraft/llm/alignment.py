@@ -31,6 +31,8 @@ from tablecraft.session import scratch_path, shuffle_partitions
 BLOCK_BYTES = 1 << 20
 # Bytes of text whose links are worked out together, unless one group is longer.
 STRETCH_BYTES = 1 << 16
+# A long group links each of its tokens to all others, so these links are never held all at once.
+LINKS_AT_ONCE = 1 << 20
 MIX = 0x9E3779B1
 
 
@@ -136,14 +138,15 @@ class Aligned:
             found.append((row + a.start, column + b.start))
         return tuple(np.concatenate(side) for side in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 2
 
-    def group_links(self) -> tuple[np.ndarray, np.ndarray]:
-        """Token numbers of every pair in a common group, in order."""
+    def group_links(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Token numbers of every pair in a common group, in order, about ``LINKS_AT_ONCE`` at a time."""
         first, second = map(Csr.single, self.groups)
-        return first.times(second.transposed(len(self.cuts)), len(self.second))
-
-    def group_link_counts(self) -> np.ndarray:
-        """How many pairs in a common group each token of the first tokenizer has."""
-        return np.bincount(self.groups[1], minlength=len(self.cuts))[self.groups[0]]
+        others = second.transposed(len(self.cuts))
+        before = np.cumsum(np.append(0, others.sizes()[first.columns]))
+        limits = np.unique(np.append(np.searchsorted(before, np.arange(0, before[-1], LINKS_AT_ONCE)), len(self.first)))
+        for start, end in zip(limits, limits[1:], strict=False):
+            row, column = Csr.single(first.columns[start:end]).times(others, len(self.second))
+            yield row + start, column
 
     def spelled(self, first_marked: np.ndarray, second_marked: np.ndarray) -> np.ndarray:
         """Every id of both, group by group, with the mark before it, as :func:`marked_ids` spells them.
@@ -288,6 +291,9 @@ def align(
             return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[limits])
 
         of_links = np.searchsorted(first, a)
+        in_groups = np.zeros(len(block.first), np.int64)
+        for linked, _ in block.group_links():
+            in_groups += np.bincount(linked, minlength=len(in_groups))
         texts, both = block.spelled(*tables.value[1]).tolist(), (a + b).tolist()
         return pa.table(
             {
@@ -297,7 +303,7 @@ def align(
                 "n_b": np.diff(b),
                 "n_groups": np.diff(np.append(block.groups[0], len(block.cuts))[a]),
                 "n_links": np.diff(of_links),
-                "n_group_links": per_document(block.group_link_counts(), a),
+                "n_group_links": per_document(in_groups, a),
                 "n_best": per_document(found & 1, of_links),
                 "count_sum": per_document(found >> 1, of_links),
             }

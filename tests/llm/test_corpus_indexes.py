@@ -139,6 +139,19 @@ def test_matrix_products_equal_dense_ones():
         assert first.reached(second.transposed(9)) == dense.sum()
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 1000])
+def test_all_tokens_of_a_group_are_linked_a_few_at_a_time(monkeypatch, at_once):
+    monkeypatch.setattr(alignment, "LINKS_AT_ONCE", at_once)
+    # Made-up tokens by their lengths: groups end after 2, 9 and 12 bytes.
+    sizes = np.arange(9)
+    block = alignment.Aligned(np.array([2, 3, 4, 3]), np.array([1, 1, 2, 5, 1, 1, 1]), sizes, sizes)
+    parts = [list(zip(*map(np.ndarray.tolist, part), strict=True)) for part in block.group_links()]
+    assert sum(parts, []) == [(0, 0), (0, 1), (1, 2), (1, 3), (2, 2), (2, 3), (3, 4), (3, 5), (3, 6)]
+    assert max(map(len, parts)) < at_once + 3
+    none = alignment.Aligned(np.array([], int), np.array([], int), sizes, sizes)
+    assert list(none.group_links()) == []
+
+
 def tokens(text, first, second):
     """The ids and bytes of both tokenizers, or None where their bytes differ."""
     letters = {letter: byte for byte, letter in enumerate(bpe.byte_letters())}
