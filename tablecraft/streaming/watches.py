@@ -6,6 +6,9 @@ work out a batch's rows in arrays, and forget a key once nothing that may still
 come can touch it. State and offsets are restored from the checkpoint after a
 restart.
 
+Where clients are many and each sends little, a call for each would cost far more
+than its rows. There a state holds a bucket of clients, as a small Arrow table.
+
 Times in the state are wall-clock microseconds. The watermark only decides when
 to forget; it trails the streams by ``SLACK``, so no row in order is ever late.
 """
@@ -13,12 +16,11 @@ to forget; it trails the streams by ``SLACK``, so no row in order is ever late.
 from __future__ import annotations
 
 import sys
-from bisect import bisect_right
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ from tablecraft.streaming.reports import wall_clock_instant
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SLACK = "1 hour"
+BUCKETS = 256
 MINUTE, HOUR, DAY = 60_000_000, 3_600_000_000, 86_400_000_000
 
 
@@ -52,6 +55,22 @@ def _rows(frames: Iterator[pd.DataFrame], *columns: str) -> Iterator[tuple]:
         yield from zip(*(frame[c].tolist() for c in columns), strict=True)
 
 
+def _packed(rows: pd.DataFrame) -> bytes:
+    """``rows`` as bytes for a state."""
+    table, sink = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(held: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(bytes(held)).read_pandas()
+
+
+def _bucket(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).alias("bucket")
+
+
 def _requests(logs: DataFrame) -> DataFrame:
     """Requests of known clients with their time: ``ip``, ``url``, ``at``, ``event_time`` and ``status``."""
     timed = logs.where(F.col("ip").isNotNull() & (F.col("ip") != "-")).withColumn("time", local_timestamp("timestamp"))
@@ -113,51 +132,57 @@ def recovered_requests(errors: DataFrame, successes: DataFrame, within_hours: in
     error comes in and again when its success is found or an earlier one turns up.
     :func:`recovered_totals` turns the updates into one row per error.
 
-    State is kept per client and stretch of ``within_hours``. A success also
-    goes to the stretch before its own, where errors may wait for it. Both are
+    Rows of a client meet in stretches of ``within_hours``. A success also
+    goes to the stretch before its own, where errors may wait for it. Clients and
+    stretches share buckets, so a busy client is spread over many. Rows are
     forgotten when both streams have passed the end of the next stretch.
     """
     stretch = within_hours * HOUR
 
+    same, error_key = ["ip", "stretch"], ["ip", "stretch", "url", "at"]
+
+    def keep(errors: pd.DataFrame, successes: pd.DataFrame, state: GroupState) -> None:
+        passed = state.getCurrentWatermarkMs() * 1000 // stretch - 2
+        errors, successes = (rows[rows["stretch"] >= passed] for rows in (errors, successes))
+        if len(errors) or len(successes):
+            state.update((_packed(errors), _packed(successes)))
+            _forget_at(state, int(pd.concat([errors["stretch"], successes["stretch"]]).min() + 3) * stretch)
+        elif state.exists:
+            state.remove()
+
     def match(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
-            state.remove()
+            keep(*map(_unpacked, state.get), state)
             return
-        urls, times, copies, known = state.get if state.exists else ([], [], [], [])
-        errors = Counter(dict(zip(zip(urls, times, strict=True), copies, strict=True)))
-        fresh, found = set(), set(known)
-        for url, at, error in _rows(frames, "url", "at", "error"):
-            if error:
-                errors[url, at] += 1
-                fresh.add((url, at))
-            else:
-                found.add(at)
-        before, after = list(known), sorted(found)
-
-        def recovery(at: int, successes: list[int]) -> int:
-            following = successes[place] if (place := bisect_right(successes, at)) < len(successes) else at
-            return following if at < following <= at + stretch else -1
-
-        state.update((*map(list, zip(*errors, strict=True)), list(errors.values()), after) if errors else ([], [], [], after))
-        _forget_at(state, int(key[1] + 2) * stretch)
-        sent = [
-            (key[0], url, at, count, recovery(at, after))
-            for (url, at), count in errors.items()
-            if (url, at) in fresh or recovery(at, before) != recovery(at, after)
-        ]
-        yield pd.DataFrame(sent, columns=["ip", "url", "at", "copies", "recovered"])
+        rows = pd.concat(frames)
+        errors = rows[rows["error"]].groupby(error_key, as_index=False, dropna=False).size().rename(columns={"size": "copies"})
+        errors, successes = errors.assign(before=-2), rows.loc[~rows["error"], ["ip", "stretch", "at"]]
+        if state.exists:
+            known, found = map(_unpacked, state.get)
+            # A new copy of a known error is sent again, like a new error.
+            errors = pd.concat([known, errors]).groupby(error_key, as_index=False, dropna=False).agg({"copies": "sum", "before": "min"})
+            successes = pd.concat([found, successes])
+        successes = successes.drop_duplicates().sort_values("at")
+        errors = pd.merge_asof(
+            errors.sort_values("at"), successes.rename(columns={"at": "recovered"}), left_on="at", right_on="recovered",
+            by=same, direction="forward", allow_exact_matches=False, tolerance=stretch,
+        )
+        errors["recovered"] = errors["recovered"].fillna(-1).astype("int64")
+        keep(errors.drop(columns="before").rename(columns={"recovered": "before"}), successes, state)
+        yield errors.loc[errors["recovered"] != errors["before"], ["ip", "url", "at", "copies", "recovered"]]
 
     def prepared(logs: DataFrame, low: int, error: bool) -> DataFrame:
         rows = _requests(logs).where(F.col("status").between(low, low + 99)).withWatermark("event_time", SLACK)
         own = F.floor(F.col("at") / stretch)
         stretches = F.array(own) if error else F.array(own - 1, own)
         url = F.col("url") if error else F.lit(None).cast("string")
-        return rows.select("ip", url.alias("url"), "at", "event_time", F.lit(error).alias("error"), F.explode(stretches).alias("stretch"))
+        met = rows.select("ip", url.alias("url"), "at", "event_time", F.lit(error).alias("error"), F.explode(stretches).alias("stretch"))
+        return met.withColumn("bucket", _bucket("ip", "stretch"))
 
-    matched = prepared(errors, 500, True).union(prepared(successes, 200, False)).groupBy("ip", "stretch").applyInPandasWithState(
+    matched = prepared(errors, 500, True).union(prepared(successes, 200, False)).groupBy("bucket").applyInPandasWithState(
         match,
         "ip string, url string, at bigint, copies bigint, recovered bigint",
-        "urls array<string>, error_at array<bigint>, copies array<bigint>, success_at array<bigint>",
+        "errors binary, successes binary",
         "update",
         GroupStateTimeout.EventTimeTimeout,
     )
