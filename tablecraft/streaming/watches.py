@@ -49,12 +49,6 @@ def _forget_at(state: GroupState, micros: int) -> None:
     state.setTimeoutTimestamp(max(micros // 1000, state.getCurrentWatermarkMs()) + 1)
 
 
-def _rows(frames: Iterator[pd.DataFrame], *columns: str) -> Iterator[tuple]:
-    """The values of ``columns`` of every row that a key got."""
-    for frame in frames:
-        yield from zip(*(frame[c].tolist() for c in columns), strict=True)
-
-
 def _packed(rows: pd.DataFrame) -> bytes:
     """``rows`` as bytes for a state."""
     table, sink = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
@@ -91,34 +85,36 @@ def error_burst_alerts(logs: DataFrame, requests: int = 3, quiet_days: int = 7)
     """
     longest = quiet_days * DAY
 
-    def watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        moments: dict[int, bool] = {}
-        for at, failed in _rows(frames, "at", "failed"):
-            moments[at] = failed and moments.get(at, True)
-        first, last, count = state.get if state.exists else (0, 0, 0)
-        alerts = []
-        for at, failed in sorted(moments.items()):
-            if not failed:
-                count = 0
-                continue
-            if not count or at - last > longest:
-                first, count = at, 0
-            last, count = at, count + 1
-            if count == requests:
-                alerts.append((key[0], first, at))
-        if count:
-            state.update((first, last, count))
-            _forget_at(state, last + longest)
+    def keep(runs: pd.DataFrame, state: GroupState) -> None:
+        runs = runs[runs["at"] + longest >= state.getCurrentWatermarkMs() * 1000]
+        if len(runs):
+            state.update((_packed(runs),))
+            _forget_at(state, int(runs["at"].min()) + longest)
         elif state.exists:
             state.remove()
-        yield pd.DataFrame(alerts, columns=["ip", "first", "alerted"])
 
-    rows = _requests(logs).select("ip", "at", "event_time", F.coalesce(F.col("status").between(400, 599), F.lit(False)).alias("failed"))
-    alerts = rows.withWatermark("event_time", SLACK).groupBy("ip").applyInPandasWithState(
-        watch, "ip string, first bigint, alerted bigint", "first bigint, last bigint, count bigint", "append", GroupStateTimeout.EventTimeTimeout
+    def watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            keep(_unpacked(state.get[0]), state)
+            return
+        moments = pd.concat(frames).groupby(["ip", "at"], as_index=False)["failed"].all()
+        moments = moments.assign(first=moments["at"], count=1, held=False)
+        if state.exists:
+            moments = pd.concat([_unpacked(state.get[0]).assign(failed=True, held=True), moments])
+        moments = moments.sort_values(["ip", "at"], kind="stable", ignore_index=True)
+        both_failed = moments["failed"] & moments["failed"].shift(1, fill_value=False)
+        goes_on = both_failed & (moments["ip"] == moments["ip"].shift(1)) & (moments["at"].diff() <= longest)
+        runs = moments.groupby((~goes_on).cumsum())
+        moments["first"], moments["count"] = runs["first"].transform("first"), runs["count"].cumsum()
+        last = moments[moments["failed"] & (moments["ip"] != moments["ip"].shift(-1))]
+        keep(last[["ip", "first", "at", "count"]], state)
+        alerts = moments[moments["failed"] & ~moments["held"] & (moments["count"] == requests)]
+        yield alerts[["ip", "first", "at"]].rename(columns={"at": "alerted"})
+
+    failed = F.coalesce(F.col("status").between(400, 599), F.lit(False)).alias("failed")
+    rows = _requests(logs).select(_bucket("ip"), "ip", "at", "event_time", failed)
+    alerts = rows.withWatermark("event_time", SLACK).groupBy("bucket").applyInPandasWithState(
+        watch, "ip string, first bigint, alerted bigint", "runs binary", "append", GroupStateTimeout.EventTimeTimeout
     )
     return alerts.select("ip", _wall_clock("first").alias("first_error_at"), _wall_clock("alerted").alias("alerted_at"))
 
