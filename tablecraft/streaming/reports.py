@@ -146,9 +146,9 @@ def wall_clock_instant(c: str) -> Column:
     return F.timestamp_micros(wall_clock_micros(c))
 
 
-def hour_floor(c: str) -> Column:
+def hour_floor(c: str | Column) -> Column:
     """The ``timestamp_ntz`` start of the wall-clock hour of ``c``."""
-    t = F.col(c)
+    t = F.col(c) if isinstance(c, str) else c
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
@@ -201,14 +201,15 @@ def zone_pair_hourly(decoded: DataFrame, arrival: str, allowance_hours: int = 24
     later than its own arrival is kept under the hour it came in, so it cannot
     close other hours early.
     """
-    hour, came = hour_floor("tpep_pickup_datetime"), F.col(arrival).cast("timestamp_ntz")
-    counted = decoded.where(came <= hour + F.make_dt_interval(hours=F.lit(allowance_hours + 1))).withColumn(
-        "event", F.least("tpep_pickup_datetime", came)
-    )
+    pickup, came = F.col("tpep_pickup_datetime"), F.col(arrival).cast("timestamp_ntz")
+    first_open = hour_floor(came - F.make_dt_interval(hours=F.lit(allowance_hours), secs=F.lit(0.000001)))
+    timed = decoded.withColumns({"event": F.when(pickup > came, came).otherwise(pickup), "first_open": first_open})
     return (
-        counted.withColumn("event_time", wall_clock_instant("event"))
+        timed.withColumns({"event_time": wall_clock_instant("event"), "first_open": wall_clock_instant("first_open")})
         # Closed an hour later than the rule above needs, so it never drops a trip that counts.
         .withWatermark("event_time", f"{allowance_hours + 1} hours")
+        # Asked of the event time, as Spark would move a filter on the pickup below the decoding and repeat that.
+        .where(F.col("event_time") >= F.col("first_open"))
         .groupBy(
             F.window("event_time", "1 hour").alias("w"),
             F.to_date("tpep_pickup_datetime").alias("pickup_date"),

@@ -22,6 +22,7 @@ from tablecraft.streaming import (
 from tablecraft.streaming.mart_merge import merge_batch, read_mart
 from tablecraft.streaming.messages import DECODE_TRIP_MESSAGES_SQL
 from tests.helpers import assert_matches_sql, norm_row, same_multiset, spark_rows, tables_dir
+from tests.test_plans import plan_of
 
 
 def _stage(df, folder, files):
@@ -380,3 +381,12 @@ def test_zone_pairs_count_by_arrival_alone(spark, scratch):
     start_stream(writer, os.path.join(scratch, "ckpt"), available_now=True).awaitTermination()
     got = zone_pair_totals(read_archive(spark, updates, counts.schema, "parquet")).collect()
     assert sorted((r["pickup_date"].year, r["pickup_hour"], r["trips"]) for r in got) == [(2020, 1, 2), (2021, 1, 2)]
+
+
+def test_zone_pairs_decode_each_message_once(spark, scratch):
+    from tablecraft.streaming import zone_pair_hourly
+
+    messages = spark.readStream.schema("msg_offset bigint, value binary, received_at timestamp_ntz").parquet(scratch)
+    counted = zone_pair_hourly(decode_messages(messages, keep=["received_at"]), arrival="received_at")
+    filters = [line for line in plan_of(counted).splitlines() if line.startswith("Condition")]
+    assert filters and not any("from_json" in line for line in filters)
