@@ -39,6 +39,8 @@ SPACED_LETTERS = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
 LANDMARKS = 256
 PASSES = 5
 EDGE, PADDING = "{", "\0" * SPAN
+# Strings whose subsequences are held at once: each letter stands in ten of them, so they take far more room than the text.
+AT_ONCE = 2000
 
 
 def stretches(text: str | None) -> list[str]:
@@ -93,11 +95,13 @@ class ToxicityModel:
 
     def margins(self, strings: list[str]) -> np.ndarray:
         """The machine's output for each string; -1, as for a clean one, if it is too short to have subsequences."""
-        if not strings:
-            return np.empty(0)
-        owner, code, weight = subsequences(strings)
-        output = np.bincount(owner, self.table[code] * weight, len(strings))
-        return np.where(np.bincount(owner, minlength=len(strings)) > 0, output, -1.0)
+        outputs = np.empty(len(strings))
+        for first in range(0, len(strings), AT_ONCE):
+            some = strings[first : first + AT_ONCE]
+            owner, code, weight = subsequences(some)
+            sums = np.bincount(owner, self.table[code] * weight, len(some))
+            outputs[first : first + AT_ONCE] = np.where(np.bincount(owner, minlength=len(some)) > 0, sums, -1.0)
+        return outputs
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         """Probability that each text is toxic; an empty text is judged as an empty stretch."""
@@ -150,7 +154,7 @@ def fit(texts: Iterable[tuple[str | None, int]], toxic_share: float) -> Toxicity
         cost = np.append(np.ones(len(evidence)), np.sqrt(share[1][seen]))
         table = landmarks.fold(_train(landmarks.features([strings[i] for i in examples]), target, cost))
         model = ToxicityModel(table, 1.0, 0.0)
-        margin = np.concatenate([model.margins(strings[i : i + 50_000]) for i in range(0, len(strings), 50_000)])
+        margin = model.margins(strings)
     worst = margin[_worst_members(margin, members, starts)]
     weight = np.where(toxic, prior / toxic.mean(), (1 - prior) / (1 - toxic.mean()))
     return ToxicityModel(table, *_calibrate(worst, toxic, weight))

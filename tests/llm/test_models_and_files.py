@@ -4,6 +4,7 @@ import base64
 import hashlib
 import io
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -197,6 +198,19 @@ def test_toxicity_is_learnt_and_tolerates_inserted_letters():
     assert min(plain, inserted, spaced) > 0.3 > max(fine, none)
 
 
+def test_toxicity_of_many_words_needs_little_memory():
+    rng = np.random.default_rng(7)
+    model = toxicity.ToxicityModel(rng.normal(size=toxicity.TABLE_SIZE).astype(np.float32), 1.0, 0.0)
+    words = ["".join(letters) for letters in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (50_000, 9))] + ["", "a"]
+    tracemalloc.start()
+    margins = model.margins(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 << 20
+    assert margins[::997].tolist() == [model.margins([w])[0] for w in words[::997]]
+    assert len(margins) == len(words) and margins[-2] == -1 and len(model.margins([])) == 0
+
+
 def test_toxicity_with_one_class_gives_the_prior():
     assert toxicity.fit([("a b", 0)], 0.1).scores(["x", ""]).round(3).tolist() == [0.1, 0.1]
 
