@@ -34,6 +34,10 @@ STRETCH_BYTES = 1 << 16
 # A long group links each of its tokens to all others, so these links are never held all at once.
 LINKS_AT_ONCE = 1 << 20
 MIX = 0x9E3779B1
+# A space after something else than white space begins a part: neither tokenizer has a token that goes on across it.
+PARTS, WHOLE = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*"), re.compile(r"(?s).+")
+# Text whose ids a worker remembers, with 50 bytes for each part.
+REMEMBERED_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -95,20 +99,59 @@ class TokenPair:
         self.first_sizes = np.zeros(max(vocab.values()) + 1, np.int64)
         self.first_sizes[list(vocab.values())] = list(map(len, vocab))
         self.second_sizes = np.array(list(map(len, self.second_bytes)))
+        # Where a token goes on after a space inside it, only whole texts can be encoded.
+        whole = any(b" " in token.lstrip(b" ") for token in self.second_bytes)
+        self.parts = WHOLE if whole else PARTS
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.held = 0
 
     def _piece(self, number: int) -> bytes:
         piece = self.second.id_to_piece(number)
         byte = re.fullmatch("<0x(..)>", piece) if self.second.is_byte(number) else None
         return bytes.fromhex(byte[1]) if byte else piece.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> tuple[np.ndarray | list[int], list[int]]:
-        """Both tokenizers' ids of a text after a space; none where their tokens' bytes differ."""
-        if not text:
-            return [], []
-        second = self.second.encode(text)
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """Both tokenizers' ids of each text after a space, as 32-bit integers; none where their tokens' bytes differ.
+
+        Every distinct part of the texts is encoded once.
+        """
+        split = [self.parts.findall(f" {text}") if text else [] for text in texts]
+        new = set().union(*split).difference(self.known)
+        if self.held > REMEMBERED_BYTES:
+            self.known, self.held = {}, 0
+            new = set().union(*split)
+        self._learn(list(new))
+        found = [[self.known[part] for part in parts] for parts in split]
+        found = [[] if None in ids else ids for ids in found]
+        return tuple([b"".join([ids[side] for ids in text]) for text in found] for side in (0, 1))
+
+    def _learn(self, parts: list[str]) -> None:
+        """Remember both tokenizers' ids of new parts; None where the tokens' bytes differ."""
+        # A part that ends with white space may not stand before another, and neither may a whole text.
+        together = [part for part in parts if self.parts is PARTS and not part[-1].isspace()]
+        alone = set(parts).difference(together) if self._learn_joined(together) else parts
+        for part in alone:
+            self._learn_joined([part])
+        self.held += sum(map(len, parts)) + 50 * len(parts)
+
+    def _learn_joined(self, parts: list[str]) -> bool:
+        """Encode parts one after another and cut the ids; False if the bytes of several parts and their tokens differ."""
+        # The other tokenizer adds a space to the first part only, and none to an empty text.
+        joined = [" a", *parts] if self.parts is PARTS else parts
+        text = "".join(joined)
+        second = self.second.encode(text[1:])
         # Byte-level tokens always keep the bytes; the other tokenizer may prepare the text first.
-        same = b"".join(map(self.second_bytes.__getitem__, second)) == b" " + text.encode()
-        return (self.first.ids(" " + text), second) if same else ([], [])
+        if b"".join(map(self.second_bytes.__getitem__, second)) != text.encode():
+            self.known.update(dict.fromkeys(parts) if len(parts) == 1 else {})
+            return len(parts) == 1
+        ends = np.cumsum([len(part.encode()) for part in joined])
+        sides = []
+        for ids, sizes in ((self.first.ids(text), self.first_sizes), (np.array(second, np.int64), self.second_sizes)):
+            cuts = [0, *(4 * np.searchsorted(np.cumsum(sizes[ids]), ends, "right")).tolist()]
+            packed = ids.astype(np.int32).tobytes()
+            sides.append([packed[i:j] for i, j in zip(cuts, cuts[1:], strict=False)])
+        self.known.update(zip(joined, zip(*sides, strict=True), strict=True))
+        return True
 
 
 class Aligned:
@@ -116,11 +159,13 @@ class Aligned:
 
     def __init__(self, first: np.ndarray, second: np.ndarray, first_sizes: np.ndarray, second_sizes: np.ndarray):
         self.first, self.second = first, second
-        self.sizes = first_sizes[first], second_sizes[second]
-        ends = [np.cumsum(s) for s in self.sizes]
+        ends = [np.cumsum(sizes[ids]) for sizes, ids in ((first_sizes, first), (second_sizes, second))]
         at_byte = np.zeros(ends[0][-1] + 1 if len(first) else 1, np.uint8)
         for e in ends:
             at_byte[e] += 1
+        # Bytes between which no token ends lie in the same tokens, so one column stands for all of them.
+        columns = np.cumsum(at_byte > 0)
+        self.sizes = [np.diff(columns[e], prepend=0) for e in ends]
         #: Bytes at which both tokenizers end a token. Documents end at one, so no group holds two of them.
         self.cuts = np.flatnonzero(at_byte == 2)
         closes = [at_byte[e] == 2 for e in ends]
@@ -207,24 +252,24 @@ def totals_and_best(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def write_tokens(docs: DataFrame, path: str, byte_level: str, pieces_model: bytes, id_col: str, text_col: str) -> None:
     """Encode every text of ``docs`` with both tokenizers and write the ids as Parquet at ``path``, many documents to a row."""
-    sent = docs.sparkSession.sparkContext.broadcast((byte_level, pieces_model))
+    sent = docs.sparkSession.sparkContext.broadcast({"models": (byte_level, pieces_model)})
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, first = TokenPair(*sent.value), TaskContext.get().partitionId() << 32
+        # A worker keeps broadcast values from task to task, and so what the tokenizers remember.
+        if "pair" not in sent.value:
+            sent.value["pair"] = TokenPair(*sent.value["models"])
+        pair, first = sent.value["pair"], TaskContext.get().partitionId() << 32
         for number, piece in enumerate(pieces(batches, size=BLOCK_BYTES)):
-            counts, ids = ([], []), ([], [])
-            for text in piece.column(1):
-                for side, found in enumerate(pair.encode(text.as_py())):
-                    counts[side].append(len(found))
-                    ids[side].append(np.array(found, np.int32))
+            ids = pair.encode(piece.column(1).to_pylist())
+            counts = [[len(i) // 4 for i in side] for side in ids]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([first + number]),
                     pa.ListArray.from_arrays(pa.array([0, piece.num_rows], pa.int32()), piece.column(0)),
                     *[pa.array([c], pa.list_(pa.int32())) for c in counts],
-                    *[pa.array([exchange.pack(np.concatenate(side))]) for side in ids],
+                    *[pa.array([exchange.pack(np.frombuffer(b"".join(side), np.int32))]) for side in ids],
                 ],
                 names=["block", "ids", "first_counts", "second_counts", "first", "second"],
             )

@@ -1,6 +1,7 @@
 """The Merkle manifest, repeated passages and token alignment against plain Python."""
 
 import hashlib
+import io
 import os
 import random
 from collections import Counter
@@ -162,6 +163,33 @@ def tokens(text, first, second):
     return (a, b, np.cumsum([0, *map(len, a_bytes)]), np.cumsum([0, *map(len, b_bytes)])) if text and same else None
 
 
+def test_token_pairs_encode_distinct_parts_once(monkeypatch):
+    byte_level, trained, rng = tokenizer_definition("byte_bpe_50k.json"), io.BytesIO(), random.Random(8)
+    # A vocabulary with tokens that go on after a space.
+    sentences = [f"of the {w} in the {w}" for w in ("house", "street", "garden")] * 20
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(sentences), model_writer=trained, vocab_size=60, model_type="bpe", split_by_whitespace=False,
+        normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False, minloglevel=2,
+    )
+    words = ["of the", " house", " in", " the", "garden", " ", "  ", "\n", "\t", "é", "▁", "'s", "</s>", "中文"]
+    texts = ["".join(rng.choices(words[: rng.choice([5, 9, 14])], k=rng.randint(0, 9))) for _ in range(2000)]
+    for model in (Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes(), trained.getvalue()):
+        pair, plain = alignment.TokenPair(byte_level, model), sentencepiece.SentencePieceProcessor(model_proto=model)
+        assert (pair.parts is alignment.WHOLE) == (model == trained.getvalue())
+        for some in (texts[:1000], texts[1000:]):
+            for text, first, second in zip(some, *pair.encode(some), strict=True):
+                ids = plain.encode(text)
+                same = text and b"".join(map(pair.second_bytes.__getitem__, ids)) == f" {text}".encode()
+                assert np.frombuffer(second, np.int32).tolist() == (ids if same else []), text
+                assert np.frombuffer(first, np.int32).tolist() == (pair.first.ids(f" {text}").tolist() if same else []), text
+            pair.held = alignment.REMEMBERED_BYTES + 1  # The next texts start with nothing remembered.
+    pair, given = alignment.TokenPair(byte_level, Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()), []
+    ids = pair.first.ids
+    monkeypatch.setattr(pair.first, "ids", lambda text: given.append(len(text)) or ids(text))
+    pair.encode(["the house in the garden " * 1000])
+    assert sum(given) < 100
+
+
 def test_alignment_equals_comparing_all_token_pairs(spark, monkeypatch):
     monkeypatch.setattr(alignment, "STRETCH_BYTES", 20)
     rng, folder = random.Random(5), os.environ["TOKENIZER_DIR"]
