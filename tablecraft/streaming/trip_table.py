@@ -41,6 +41,7 @@ TRIPS = f"digest binary, msg_offset bigint, {', '.join(f'{f.name} {f.dataType.si
 UNREADABLE = f"msg_offset bigint, value binary, {PARTS}"
 # A batch with more pickup days than this is compared with the whole table.
 DAYS_LOOKED_UP = 400
+DAY = "coalesce(CAST(to_date(tpep_pickup_datetime) AS string), 'none') AS day"
 
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -83,13 +84,18 @@ def load_batch(messages: DataFrame, batch: int, path: str, stream: str = "none")
     return True
 
 
+def _pickup_days(decoded: DataFrame) -> DataFrame:
+    """The pickup days of decoded messages, taken from all deliveries so that no trip is shuffled to find them."""
+    return decoded.selectExpr(DAY).distinct()
+
+
 def _add_trips(decoded: DataFrame, path: str, stream: str, batch: int) -> None:
     offset = F.coalesce("msg_offset", F.lit(2**63 - 1))
     trips = decoded.groupBy("digest").agg(F.min(offset).alias("msg_offset"), F.first(F.struct(*TRIP_COLUMNS)).alias("trip"))
-    trips = trips.select("digest", "msg_offset", "trip.*", F.coalesce(F.to_date("trip.tpep_pickup_datetime").cast("string"), F.lit("none")).alias("day"))
+    trips = trips.select("digest", "msg_offset", "trip.*").selectExpr("*", DAY)
     stored = _finished(decoded.sparkSession, path, "trips", TRIPS)
     # Equal values have equal pickup days, so other days need not be read.
-    days = [r["day"] for r in trips.select("day").distinct().limit(DAYS_LOOKED_UP + 1).collect()]
+    days = [r["day"] for r in _pickup_days(decoded).limit(DAYS_LOOKED_UP + 1).collect()]
     if len(days) <= DAYS_LOOKED_UP:
         stored = stored.where(F.col("day").isin(days))
     known = stored.select(F.col("digest").alias("known"), F.col("msg_offset").alias("known_offset"))

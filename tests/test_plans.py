@@ -1,11 +1,13 @@
 """Plan checks: column pruning, filter pushdown, top-k without a sort, broadcasts, no Python."""
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
 
 from tablecraft.plans import books, flights, movies, taxi, weather, weblogs
+from tablecraft.streaming import trip_table
 from tests.helpers import tables_dir
 
 BATCH = [
@@ -118,3 +120,11 @@ def test_facts_are_aggregated_before_the_first_join(spark, run):
     joins = [i for i, line in enumerate(tree) if "Join" in line]
     assert joins
     assert "HashAggregate" in tree[joins[-1] + 1]
+
+
+def test_pickup_days_of_a_batch_are_found_without_shuffling_its_trips(spark):
+    rows = [(b"1", dt.datetime(2024, 3, 1, 23, 59)), (b"1", dt.datetime(2024, 3, 1, 23, 59)), (b"2", None)]
+    days = trip_table._pickup_days(spark.createDataFrame(rows, "digest binary, tpep_pickup_datetime timestamp_ntz"))
+    assert sorted(r["day"] for r in days.collect()) == ["2024-03-01", "none"]
+    shuffles = [line for line in plan_of(days).splitlines() if "hashpartitioning" in line]
+    assert shuffles and all("hashpartitioning(day" in line for line in shuffles)
