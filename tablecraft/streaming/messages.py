@@ -45,7 +45,9 @@ def decode_messages(
     # Read as the one element of a list, so text after the object or a second object spoils it.
     listed = F.concat(F.lit("["), F.col(value_col).cast("string"), F.lit("]"))
     objects = F.from_json(listed, ArrayType(wire_schema(schema)), {"mode": "PERMISSIVE"})
-    parsed = df.select(*(keep or []), F.when((F.size(objects) == 1) & listed.rlike(r"\}\s*\]$"), F.get(objects, F.lit(0))).alias("m"))
+    # A step of its own: used both in a condition and in its outcome, the text would be parsed twice.
+    read = df.select(*(keep or []), objects.alias("__objects"), listed.rlike(r"\}\s*\]$").alias("__ended"))
+    parsed = read.select(*(keep or []), F.when((F.size("__objects") == 1) & F.col("__ended"), F.get("__objects", F.lit(0))).alias("m"))
     cols: list[Column] = [F.col("m").isNotNull().alias(readable)] if readable else []
     for f in schema.fields:
         c = F.col(f"m.{f.name}")

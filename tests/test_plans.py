@@ -7,7 +7,7 @@ import io
 import pytest
 
 from tablecraft.plans import books, flights, movies, taxi, weather, weblogs
-from tablecraft.streaming import trip_table
+from tablecraft.streaming import decode_trip_messages, trip_table
 from tests.helpers import tables_dir
 
 BATCH = [
@@ -128,3 +128,11 @@ def test_pickup_days_of_a_batch_are_found_without_shuffling_its_trips(spark):
     assert sorted(r["day"] for r in days.collect()) == ["2024-03-01", "none"]
     shuffles = [line for line in plan_of(days).splitlines() if "hashpartitioning" in line]
     assert shuffles and all("hashpartitioning(day" in line for line in shuffles)
+
+
+def test_a_message_is_parsed_once(spark):
+    # Made-up messages: a trip, one that is cut off, two in one, none.
+    values = [b'{"vendor_id": 1}', b'{"vendor_id": 2', b'{"vendor_id": 3} {"vendor_id": 4}', b"", None]
+    decoded = decode_trip_messages(spark.createDataFrame(list(enumerate(values)), "msg_offset bigint, value binary"))
+    assert plan_of(decoded).count("from_json(") == 1
+    assert [r["vendor_id"] for r in decoded.orderBy("msg_offset").collect()] == ["1", None, None, None, None]
