Bring each quiet client's requests together in one shuffle (ip_sessions)

Symptom: Finding visits shuffled every request several times, so that one very busy client never fills a task, although nearly all clients send few requests.
Evidence: Over 652,604 requests the run shuffles 118 MB in six exchanges: requests and their short form by client and time bucket, bucket summaries twice, and distinct paths twice.
Fix: A bounded list of frequent clients is found first and broadcast; it has at most ten entries for each shuffle partition. Only these clients take the time buckets. All others are shuffled once by client, and windows and counts use that partitioning.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 459 -> 377 s, shuffle 1.20 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.43 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 386 MB; at 6 GB of input CPU 1346 -> 799 s, shuffle 6.99 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 2.61 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 805 -> 1040 MB; with hot keys, at 1 GB of input CPU 336 -> 384 s, shuffle 1.10 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.39 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 352 MB.

@@ -5,6 +5,9 @@ sending a third of all requests) into a single task. Here every window is
 partitioned by the key *and* a time bucket, so a task holds at most one
 bucket of one key. Sessions that cross a bucket edge are stitched together
 from a summary with one row per key and bucket.
+
+That takes several shuffles. Keys with few events need one, so
+:func:`busy_keys` tells for which keys the buckets are worth it.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions import wall_clock_micros
+from tablecraft.session import shuffle_partitions
 
 
 def _gap_exceeds(earlier: str | Column, later: str | Column, gap_seconds: int) -> Column:
@@ -21,15 +25,32 @@ def _gap_exceeds(earlier: str | Column, later: str | Column, gap_seconds: int) -
     return wall_clock_micros(later) - wall_clock_micros(earlier) > gap_seconds * 1_000_000
 
 
-def session_starts(events: DataFrame, key: str, ts: str, gap_seconds: int, bucket_minutes: int = 10) -> DataFrame:
+def busy_keys(events: DataFrame, key: str) -> DataFrame:
+    """Every value of ``key`` that has over a tenth of an average shuffle partition's rows, and maybe some rarer ones.
+
+    However large ``events`` is, these are at most ten times as many as shuffle partitions.
+    """
+    share = max(1e-4, 0.1 / shuffle_partitions(events.sparkSession))
+    return events.freqItems([key], share).select(F.explode(f"{key}_freqItems").alias(key))
+
+
+def session_starts(events: DataFrame, key: str, ts: str, gap_seconds: int, bucket_minutes: int | None = 10) -> DataFrame:
     """``events`` with a ``session_start`` column: the time of the first event of its session.
 
     A session starts at a key's first event and again at each event more than
     ``gap_seconds`` after the previous one; a gap of exactly ``gap_seconds``
     continues it. Windows cover ``bucket_minutes`` of wall-clock time, counted
     from the date, hour and minute of ``ts`` so that no time zone is involved;
-    smaller buckets bound the rows of a burst from one key per task.
+    smaller buckets bound the rows of a burst from one key per task. With
+    None, all events of a key are in one task, and the result stays
+    partitioned by the key. Events without a key or time are left out.
     """
+    if bucket_minutes is None:
+        in_order = Window.partitionBy(key).orderBy(ts)
+        rows = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn("__prev", F.lag(ts).over(in_order))
+        starts = F.col("__prev").isNull() | _gap_exceeds("__prev", ts, gap_seconds)
+        # As below, events with the same time share one start.
+        return rows.withColumn("session_start", F.max(F.when(starts, F.col(ts))).over(in_order)).drop("__prev")
     minutes = (F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)) * 60 + F.minute(ts)
     rows = events.withColumn("__bucket", F.floor(minutes / bucket_minutes))
     in_bucket = Window.partitionBy(key, "__bucket").orderBy(ts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions import approx_distinct, local_timestamp, strict_integer, url_path
 from tablecraft.operators import top_k
-from tablecraft.operators.sessions import session_starts
+from tablecraft.operators.sessions import busy_keys, session_starts
 from tablecraft.sources import load_table
 
 
@@ -152,13 +152,20 @@ def ip_sessions(logs: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 10
     """Visits per known address: requests split into sessions at gaps over ``gap_minutes``.
 
     One row per session with its first and last request time, requests and
-    distinct URLs. Sessions are found with time-bucketed windows, so one very
-    busy address never lands in a single task.
+    distinct URLs. Most addresses send few requests, which one shuffle brings
+    together. Those of busy addresses are found with time-bucketed windows, so
+    one very busy address never lands in a single task.
     """
     events = logs.select("ip", local_timestamp("timestamp").alias("ts"), "url").where(
         F.col("ip").isNotNull() & (F.col("ip") != "-") & F.col("ts").isNotNull()
     )
-    marked = session_starts(events, "ip", "ts", gap_minutes * 60, bucket_minutes)
+    busy = F.broadcast(busy_keys(logs.select(known_ip().alias("ip")).dropna(), "ip"))
+    quiet = session_starts(events.join(busy, "ip", "left_anti"), "ip", "ts", gap_minutes * 60, None)
+    bucketed = session_starts(events.join(busy, "ip", "left_semi"), "ip", "ts", gap_minutes * 60, bucket_minutes)
+    return _session_totals(quiet).union(_session_totals(bucketed))
+
+
+def _session_totals(marked: DataFrame) -> DataFrame:
     return marked.groupBy("ip", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("requests"),

@@ -62,7 +62,7 @@ def test_sessions_cross_bucket_edges(spark):
     rows = [("a", dtm.fromisoformat(t)) for t in times] + [("b", dtm.fromisoformat(times[0]))]
     df = spark.createDataFrame(rows, "k string, ts timestamp_ntz")
     got = sorted((r["k"], str(r["ts"]), str(r["session_start"])) for r in session_starts(df, "k", "ts", 1800).collect())
-    for width in (1, 7, 1440):
+    for width in (1, 7, 1440, None):
         other = session_starts(df, "k", "ts", 1800, bucket_minutes=width).collect()
         assert sorted((r["k"], str(r["ts"]), str(r["session_start"])) for r in other) == got
     starts = {"2024-01-01 00:50:00": "2024-01-01 00:50:00", "2024-01-01 01:20:00": "2024-01-01 00:50:00",

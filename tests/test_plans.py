@@ -5,7 +5,9 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablecraft.operators.sessions import busy_keys, session_starts
 from tablecraft.plans import books, flights, movies, taxi, weather, weblogs
 from tablecraft.streaming import decode_trip_messages, trip_table
 from tests.helpers import tables_dir
@@ -88,6 +90,27 @@ def test_sessions_shuffle_requests_by_address_and_time_bucket(spark):
     assert "CartesianProduct" not in plan
 
 
+def test_sessions_of_quiet_addresses_take_one_shuffle(spark):
+    # Made-up requests: one address sends a third of them, the others two each; some lack an address or a time.
+    start = dt.datetime(2024, 1, 1)
+    rows = [("busy", start + dt.timedelta(minutes=20 * n), f"/{n % 3}") for n in range(500)]
+    rows += [(f"quiet {n % 500}", start + dt.timedelta(minutes=n), "/") for n in range(1000)]
+    rows += [("quiet 1", start + dt.timedelta(minutes=1), None), (None, start, "/"), ("-", start, "/"), ("quiet 2", None, "/")]
+    logs = spark.createDataFrame(rows, "ip string, timestamp timestamp_ntz, url string")
+    assert "busy" in [r["ip"] for r in busy_keys(logs.dropna(), "ip").collect()]
+    assert busy_keys(logs.limit(0), "ip").collect() == []
+
+    marked = session_starts(logs, "ip", "timestamp", 1800, None)
+    shuffles = [line for line in plan_of(weblogs._session_totals(marked.withColumnRenamed("timestamp", "ts"))).splitlines() if "hashpartitioning(" in line]
+    assert len(shuffles) == 1, shuffles
+
+    found = weblogs.ip_sessions(logs.withColumn("timestamp", F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss"))).collect()
+    by_ip = {r["ip"]: r for r in found if r["session_start"] < start + dt.timedelta(minutes=500)}
+    assert len(found) == 1001 and set(by_ip) == {"busy", *(f"quiet {n}" for n in range(500))}
+    assert tuple(by_ip["busy"]) == ("busy", start, start + dt.timedelta(minutes=20 * 499), 500, 3)
+    assert tuple(by_ip["quiet 1"]) == ("quiet 1", start + dt.timedelta(minutes=1), start + dt.timedelta(minutes=1), 2, 1)
+
+
 def _tree(plan: str) -> list[str]:
     return plan.split("\n\n")[0].splitlines()
 
