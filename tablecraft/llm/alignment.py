@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +100,7 @@ class TokenPair:
         self.first_sizes = np.zeros(max(vocab.values()) + 1, np.int64)
         self.first_sizes[list(vocab.values())] = list(map(len, vocab))
         self.second_sizes = np.array(list(map(len, self.second_bytes)))
+        self.sizes = self.first_sizes, self.second_sizes
         # Where a token goes on after a space inside it, only whole texts can be encoded.
         whole = any(b" " in token.lstrip(b" ") for token in self.second_bytes)
         self.parts = WHOLE if whole else PARTS
@@ -250,6 +252,16 @@ def totals_and_best(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return exchange.spread(order, starts, 2 * totals + (totals == best))
 
 
+def pack_ids(ids: bytes, count: int) -> bytes:
+    """32-bit ids below ``count`` in few bytes. Each takes as many as the largest needs, and repeated words are written once."""
+    return zstandard.compress(np.frombuffer(ids, np.int32).astype(np.min_scalar_type(count)), 5)
+
+
+def unpack_ids(packed: bytes, count: int) -> np.ndarray:
+    """The ids that :func:`pack_ids` was given."""
+    return np.frombuffer(zstandard.decompress(packed), np.min_scalar_type(count)).astype(np.int32)
+
+
 def write_tokens(docs: DataFrame, path: str, byte_level: str, pieces_model: bytes, id_col: str, text_col: str) -> None:
     """Encode every text of ``docs`` with both tokenizers and write the ids as Parquet at ``path``, many documents to a row."""
     sent = docs.sparkSession.sparkContext.broadcast({"models": (byte_level, pieces_model)})
@@ -269,7 +281,7 @@ def write_tokens(docs: DataFrame, path: str, byte_level: str, pieces_model: byte
                     pa.array([first + number]),
                     pa.ListArray.from_arrays(pa.array([0, piece.num_rows], pa.int32()), piece.column(0)),
                     *[pa.array([c], pa.list_(pa.int32())) for c in counts],
-                    *[pa.array([exchange.pack(np.frombuffer(b"".join(side), np.int32))]) for side in ids],
+                    *[pa.array([pack_ids(b"".join(side), len(sizes))]) for side, sizes in zip(ids, pair.sizes, strict=True)],
                 ],
                 names=["block", "ids", "first_counts", "second_counts", "first", "second"],
             )
@@ -302,8 +314,7 @@ def align(
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "token-pairs")
     write_tokens(docs, path, byte_level, pieces_model, id_col, text_col)
     blocks = spark.read.parquet(path)
-    pair = TokenPair(byte_level, pieces_model)
-    sizes = pair.first_sizes, pair.second_sizes
+    sizes = TokenPair(byte_level, pieces_model).sizes
     # Built once, as workers keep broadcast values from block to block.
     marked = [marked_ids(len(s), mark) for s, mark in zip(sizes, ";|", strict=True)]
     tables = spark.sparkContext.broadcast((sizes, marked))
@@ -311,7 +322,8 @@ def align(
     id_type = blocks.schema["ids"].dataType.elementType.simpleString()
 
     def read(first: pa.Scalar, second: pa.Scalar) -> Aligned:
-        return Aligned(*[exchange.unpack(ids.as_py(), np.int32) for ids in (first, second)], *tables.value[0])
+        sizes = tables.value[0]
+        return Aligned(*[unpack_ids(ids.as_py(), len(s)) for ids, s in zip((first, second), sizes, strict=True)], *sizes)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

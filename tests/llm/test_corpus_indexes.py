@@ -190,6 +190,16 @@ def test_token_pairs_encode_distinct_parts_once(monkeypatch):
     assert sum(given) < 100
 
 
+def test_packed_ids_write_repeated_words_once():
+    rng = random.Random(3)
+    words = [rng.choices(range(50_000), k=rng.randint(1, 5)) for _ in range(3000)]
+    ids = np.array([i for _ in range(30_000) for i in rng.choice(words)], np.int32)
+    for count in (50_000, 70_000):
+        assert (alignment.unpack_ids(alignment.pack_ids(ids.tobytes(), count), count) == ids).all()
+        assert alignment.unpack_ids(alignment.pack_ids(b"", count), count).tolist() == []
+    assert len(alignment.pack_ids(ids.tobytes(), 50_000)) < 0.8 * len(exchange.pack(ids))
+
+
 def test_alignment_equals_comparing_all_token_pairs(spark, monkeypatch):
     monkeypatch.setattr(alignment, "STRETCH_BYTES", 20)
     rng, folder = random.Random(5), os.environ["TOKENIZER_DIR"]
