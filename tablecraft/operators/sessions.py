Find busy clients by their exact share of requests (ip_sessions)

Symptom: The list of frequent clients came from a sketch that also names rare ones, and one task merged the sketches of all others, which grows with the number of tasks.
Evidence: Of 652,604 requests 133,296 took the time buckets with their several shuffles, though only one client sends more than a few thousand.
Fix: Requests are counted per client, and clients above a tenth of a shuffle partition are busy. There are at most ten of these for each partition. The total uses the same counts, in one shared shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 459 -> 377 s, shuffle 1.20 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.43 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 386 MB; at 6 GB of input CPU 1346 -> 799 s, shuffle 6.99 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 2.61 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 805 -> 1040 MB; with hot keys, at 1 GB of input CPU 336 -> 384 s, shuffle 1.10 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.39 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 352 MB.

@@ -26,12 +26,13 @@ def _gap_exceeds(earlier: str | Column, later: str | Column, gap_seconds: int) -
 
 
 def busy_keys(events: DataFrame, key: str) -> DataFrame:
-    """Every value of ``key`` that has over a tenth of an average shuffle partition's rows, and maybe some rarer ones.
+    """Every value of ``key`` that has over a tenth of an average shuffle partition's rows.
 
     However large ``events`` is, these are at most ten times as many as shuffle partitions.
     """
-    share = max(1e-4, 0.1 / shuffle_partitions(events.sparkSession))
-    return events.freqItems([key], share).select(F.explode(f"{key}_freqItems").alias(key))
+    per_key = events.groupBy(key).agg(F.count(F.lit(1)).alias("__events"))
+    total = per_key.select(F.sum("__events")).scalar()
+    return per_key.where(F.col("__events") * (10 * shuffle_partitions(events.sparkSession)) > total).select(key)
 
 
 def session_starts(events: DataFrame, key: str, ts: str, gap_seconds: int, bucket_minutes: int | None = 10) -> DataFrame:

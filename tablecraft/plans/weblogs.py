@@ -156,10 +156,9 @@ def ip_sessions(logs: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 10
     together. Those of busy addresses are found with time-bucketed windows, so
     one very busy address never lands in a single task.
     """
-    events = logs.select("ip", local_timestamp("timestamp").alias("ts"), "url").where(
-        F.col("ip").isNotNull() & (F.col("ip") != "-") & F.col("ts").isNotNull()
-    )
-    busy = F.broadcast(busy_keys(logs.select(known_ip().alias("ip")).dropna(), "ip"))
+    known = logs.where(F.col("ip").isNotNull() & (F.col("ip") != "-"))
+    events = known.select("ip", local_timestamp("timestamp").alias("ts"), "url").where(F.col("ts").isNotNull())
+    busy = F.broadcast(busy_keys(known, "ip"))
     quiet = session_starts(events.join(busy, "ip", "left_anti"), "ip", "ts", gap_minutes * 60, None)
     bucketed = session_starts(events.join(busy, "ip", "left_semi"), "ip", "ts", gap_minutes * 60, bucket_minutes)
     return _session_totals(quiet).union(_session_totals(bucketed))
